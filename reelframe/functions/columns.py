@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 NULL_MARKER = "\\N"
 
 # Anchors are \A and \z: Java's "$" also matches before a final line
-# terminator, which would let "12\r" or "a\t\r" slip through.
-_INT_PATTERN = r"\A\s*[+-]?[0-9]+\s*\z"
-_DECIMAL_PATTERN = r"\A\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"
-_EDGE_SPACE = r"\A\s+|\s+\z"
+# terminator, which would let "a\t\r" lose its tab. White space is the ASCII
+# set space, tab, line feed, vertical tab, form feed and carriage return.
+_WS = r"[ \t\n\x0B\f\r]"
+_INT_PATTERN = rf"\A{_WS}*[+-]?[0-9]+{_WS}*\z"
+_DECIMAL_PATTERN = rf"\A{_WS}*[+-]?[0-9]+(\.[0-9]+)?{_WS}*\z"
+_EDGE_SPACE = rf"\A{_WS}+|{_WS}+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -84,11 +86,11 @@ def strip_edges(field: Column) -> Column:
 
 def is_integer_text(field: Column) -> Column:
     """Optional surrounding white space, optional sign, digits, 32-bit range."""
-    return field.rlike(_INT_PATTERN) & F.try_cast(strip_edges(field), "int").isNotNull()
+    return field.rlike(_INT_PATTERN) & strip_edges(field).try_cast("int").isNotNull()
 
 
 def parse_integer(field: Column) -> Column:
-    return F.try_cast(strip_edges(field), "int")
+    return strip_edges(field).try_cast("int")
 
 
 def is_rating_text(field: Column) -> Column:
@@ -97,7 +99,7 @@ def is_rating_text(field: Column) -> Column:
 
 
 def parse_rating(field: Column) -> Column:
-    return F.try_cast(strip_edges(field), "decimal(3,1)")
+    return strip_edges(field).try_cast("decimal(3,1)")
 
 
 def split_list(field: Column) -> Column:

@@ -8,10 +8,16 @@ what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import reports
+from reelframe import schemas
+from reelframe.plans import loading, reports
+from reelframe.session import job_dir
+from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
+from reelframe.sources.tables import CommittedTable
 
 
 def _cat(spark: SparkSession, catalog_dir: str) -> Catalog:
@@ -76,3 +82,79 @@ def person_title_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def prolific_crew_by_period(spark: SparkSession, catalog_dir: str) -> DataFrame:
     c = _cat(spark, catalog_dir)
     return reports.prolific_crew_by_period(c.title_basics, c.name_basics, c.title_crew)
+
+
+# --- loading, quarantine, export and merge --------------------------------
+
+
+def _dump_lines(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _cat(spark, catalog_dir).dump_lines
+
+
+def _load(spark: SparkSession, catalog_dir: str, table: str) -> DataFrame:
+    out = job_dir(spark, "load")
+    return loading.load_table(spark, _dump_lines(spark, catalog_dir), table, out, mode="quarantine")
+
+
+def load_title_basics(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _load(spark, catalog_dir, "title_basics")
+
+
+def load_title_ratings(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _load(spark, catalog_dir, "title_ratings")
+
+
+def load_title_crew(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _load(spark, catalog_dir, "title_crew")
+
+
+def load_name_basics(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _load(spark, catalog_dir, "name_basics")
+
+
+def quarantine_dump_lines(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return loading.quarantine(spark, _dump_lines(spark, catalog_dir), job_dir(spark, "load"))
+
+
+def dump_verdict_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return dumps.verdict_counts(_dump_lines(spark, catalog_dir))
+
+
+def _merge(spark: SparkSession, catalog_dir: str, table: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return loading.merge_job(spark, c.table(table), c.dump_lines, table, job_dir(spark, "merge"))
+
+
+def merge_title_basics(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _merge(spark, catalog_dir, "title_basics")
+
+
+def merge_title_ratings(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _merge(spark, catalog_dir, "title_ratings")
+
+
+def merge_title_crew(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _merge(spark, catalog_dir, "title_crew")
+
+
+def merge_name_basics(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _merge(spark, catalog_dir, "name_basics")
+
+
+def title_changes(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return loading.title_changes(c.title_basics, c.dump_lines)
+
+
+def rating_history(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    table = CommittedTable(spark, job_dir(spark, "history", "rating_history"))
+    table.replace(loading.rating_history(_dump_lines(spark, catalog_dir)))
+    return table.read()
+
+
+def export_catalog_tsv(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    lines = loading.export_lines({t: c.table(t) for t in schemas.CATALOG})
+    out = f"{job_dir(spark, 'export')}/run={uuid.uuid4().hex}"
+    loading.write_export(lines, out)
+    return loading.read_export(spark, out)
