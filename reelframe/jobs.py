@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe import schemas
-from reelframe.plans import loading, reports
+from reelframe.plans import analytics, loading, reports
 from reelframe.session import job_dir
 from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
@@ -158,3 +158,106 @@ def export_catalog_tsv(spark: SparkSession, catalog_dir: str) -> DataFrame:
     out = f"{job_dir(spark, 'export')}/run={uuid.uuid4().hex}"
     loading.write_export(lines, out)
     return loading.read_export(spark, out)
+
+
+# --- analytics ------------------------------------------------------------
+
+
+def namesake_groups(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.namesake_groups(_cat(spark, catalog_dir).name_basics)
+
+
+def dual_role_people(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.dual_role_people(_cat(spark, catalog_dir).title_crew)
+
+
+def profession_cohorts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.profession_cohorts(_cat(spark, catalog_dir).name_basics)
+
+
+def person_career_span(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.person_career_span(c.title_basics, c.title_crew)
+
+
+def directors_by_decade_top(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.directors_by_decade_top(c.title_basics, c.title_crew)
+
+
+def director_writer_pairs(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.director_writer_pairs(_cat(spark, catalog_dir).title_crew)
+
+
+def genre_cooccurrence(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.genre_cooccurrence(_cat(spark, catalog_dir).title_basics)
+
+
+def genre_decade_trend(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.genre_decade_trend(_cat(spark, catalog_dir).title_basics)
+
+
+def decade_type_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.decade_type_counts(_cat(spark, catalog_dir).title_basics)
+
+
+def runtime_by_decade(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.runtime_by_decade(_cat(spark, catalog_dir).title_basics)
+
+
+def genre_vote_share(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.genre_vote_share(c.title_basics, c.title_ratings)
+
+
+def genre_rating_rollup(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.genre_rating_rollup(c.title_basics, c.title_ratings)
+
+
+def rating_percentile_in_decade(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.rating_percentile_in_decade(c.title_basics, c.title_ratings)
+
+
+def rating_histogram(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.rating_histogram(c.title_basics, c.title_ratings)
+
+
+def unrated_titles_by_type(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.unrated_titles_by_type(c.title_basics, c.title_ratings)
+
+
+def top_titles_per_genre(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.top_titles_per_genre(c.title_basics, c.title_ratings)
+
+
+def title_genre_pairs(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.title_genre_pairs(_cat(spark, catalog_dir).title_basics)
+
+
+def title_credits(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return analytics.title_credits(_cat(spark, catalog_dir).title_crew)
+
+
+def rated_titles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.rated_titles(c.title_basics, c.title_ratings)
+
+
+def orphan_crew_ids(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.orphan_crew_ids(c.title_crew, c.name_basics)
+
+
+def orphan_title_refs(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.orphan_title_refs(c.title_basics, c.title_ratings, c.title_crew, c.name_basics)
+
+
+def duplicate_rows_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return analytics.duplicate_rows_report({t: c.table(t) for t in schemas.CATALOG})
