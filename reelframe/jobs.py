@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe import schemas
-from reelframe.plans import analytics, loading, reports
-from reelframe.session import job_dir
+from reelframe.plans import analytics, loading, network, reports, sketches
+from reelframe.session import job_dir, shared_dir
 from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
 from reelframe.sources.tables import CommittedTable
@@ -261,3 +261,38 @@ def orphan_title_refs(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def duplicate_rows_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
     c = _cat(spark, catalog_dir)
     return analytics.duplicate_rows_report({t: c.table(t) for t in schemas.CATALOG})
+
+
+# --- approximate ----------------------------------------------------------
+
+
+def approx_person_title_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return sketches.approx_person_title_counts(_cat(spark, catalog_dir).title_crew)
+
+
+def approx_distinct_people_by_decade(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return sketches.approx_distinct_people_by_decade(c.title_basics, c.title_crew)
+
+
+def approx_rating_quantiles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return sketches.approx_rating_quantiles(c.title_basics, c.title_ratings)
+
+
+# --- network --------------------------------------------------------------
+
+
+def collaboration_components(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return network.collaboration_components(_cat(spark, catalog_dir).title_crew)
+
+
+def separation_degrees(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return network.separation_degrees(_cat(spark, catalog_dir).title_crew)
+
+
+def person_rank(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return network.person_rank(_cat(spark, catalog_dir).title_crew)
