@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe import schemas
-from reelframe.plans import analytics, loading, network, reports, sketches
+from reelframe.plans import analytics, loading, model, network, reports, sketches
 from reelframe.session import job_dir, shared_dir
 from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
@@ -296,3 +296,11 @@ def separation_degrees(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def person_rank(spark: SparkSession, catalog_dir: str) -> DataFrame:
     shared_dir(spark)
     return network.person_rank(_cat(spark, catalog_dir).title_crew)
+
+
+# --- model ----------------------------------------------------------------
+
+
+def predict_title_rating(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return model.predict_title_rating(c.title_basics, c.title_ratings)
