@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe import schemas
-from reelframe.plans import analytics, loading, model, network, reports, sketches
+from reelframe.plans import analytics, loading, model, network, refresh, reports, sketches
 from reelframe.session import job_dir, shared_dir
 from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
@@ -304,3 +304,18 @@ def person_rank(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def predict_title_rating(spark: SparkSession, catalog_dir: str) -> DataFrame:
     c = _cat(spark, catalog_dir)
     return model.predict_title_rating(c.title_basics, c.title_ratings)
+
+
+# --- batch entry points ---------------------------------------------------
+
+
+def run_reports(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return refresh.run_reports(spark, {t: c.table(t) for t in schemas.CATALOG}, job_dir(spark, "reports"))
+
+
+def daily_refresh(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Merge every dump line into the catalog of catalog_dir and recompute the reports."""
+    c = _cat(spark, catalog_dir)
+    out = f"{job_dir(spark, 'refresh')}/{uuid.uuid4().hex}"
+    return refresh.daily_refresh(spark, {t: c.table(t) for t in schemas.CATALOG}, c.dump_lines, out)

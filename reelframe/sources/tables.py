@@ -115,3 +115,52 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType | None =
 
 def add_batch_column(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+
+
+class CommittedSet:
+    """Several tables published together: all become visible in one commit.
+
+    ``stage`` writes one table of the set to a fresh folder and returns it
+    read back (so later tables of the set can be computed from stored data
+    rather than recomputed); ``commit`` then appends one record naming every
+    staged table. Until then readers keep seeing the previous set.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self._attempt = uuid.uuid4().hex
+        self._staged: dict[str, tuple[str, str]] = {}
+
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_commits"
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/data/version={self._version}/attempt={self._attempt}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self._staged[name] = (path, df.schema.json())
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self) -> None:
+        record = (
+            self._version,
+            self._attempt,
+            "set",
+            json.dumps(self._staged),
+            "",
+            _dt.datetime.now(_dt.timezone.utc),
+        )
+        self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+
+    @staticmethod
+    def latest(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]:
+        """name -> (path, schema json) of the newest committed set, or {}."""
+        commits = CommittedTable(spark, root)._commits()
+        return json.loads(commits[-1].path) if commits else {}
+
+    @staticmethod
+    def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+        path, schema_json = CommittedSet.latest(spark, root)[name]
+        return spark.read.schema(T.StructType.fromJson(json.loads(schema_json))).parquet(path)
