@@ -63,15 +63,17 @@ def attach_names(stats: DataFrame, names: DataFrame, name_col: str, null_name: s
     With null_name None, people whose name is null are dropped; otherwise the
     null name is replaced by null_name. Ids without a person row are dropped.
     Stats are joined after aggregation, one row per id, so the join is not
-    skewed by heavily credited people.
+    skewed by heavily credited people. Identical repeated person rows are
+    collapsed after the join: the result is already partitioned by nconst, so
+    this costs no second shuffle of the people table.
     """
-    people = distinct_people(names)
+    people = names.select("nconst", "primaryName")
     if null_name is None:
         people = people.where(F.col("primaryName").isNotNull())
         named = F.col("primaryName")
     else:
         named = F.coalesce(F.col("primaryName"), F.lit(null_name))
-    return stats.join(people, "nconst", "inner").withColumn(name_col, named).drop("primaryName")
+    return stats.join(people, "nconst", "inner").withColumn(name_col, named).drop("primaryName").distinct()
 
 
 def rank_top(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:

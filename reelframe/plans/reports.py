@@ -12,6 +12,7 @@ are repeatable whatever the partitioning.
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -116,7 +117,10 @@ def nest_by_decade(flat: DataFrame) -> DataFrame:
 
 
 def _high_rated(ratings: DataFrame, rating_above: float, min_votes: int) -> DataFrame:
-    return ratings.where((F.col("averageRating") > F.lit(rating_above)) & (F.col("numVotes") >= min_votes)).select(
+    # A decimal literal keeps the comparison on the DECIMAL(3,1) column, so the
+    # threshold reaches the Parquet scan and prunes row groups by statistics.
+    threshold = F.lit(decimal.Decimal(str(rating_above)))
+    return ratings.where((F.col("averageRating") > threshold) & (F.col("numVotes") >= min_votes)).select(
         "tconst", "averageRating"
     )
 
