@@ -44,6 +44,12 @@ def genre_ratings_by_decade(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return reports.genre_ratings_by_decade(c.title_basics, c.title_ratings)
 
 
+def genre_ratings_by_decade_nested(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """One row per decade with its ranked list of (genre, weighted_rating)."""
+    c = _cat(spark, catalog_dir)
+    return reports.nest_by_decade(reports.genre_ratings_by_decade(c.title_basics, c.title_ratings))
+
+
 def decade_genre_weighted_rating(spark: SparkSession, catalog_dir: str) -> DataFrame:
     c = _cat(spark, catalog_dir)
     return reports.decade_genre_weighted_rating(c.title_basics, c.title_ratings)

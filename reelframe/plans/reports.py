@@ -368,3 +368,8 @@ r AS (
 )
 SELECT * FROM r WHERE rank <= 10
 """
+
+GENRE_RATINGS_BY_DECADE_NESTED_SQL = f"""
+SELECT decade, list({{'genre': genre, 'weighted_rating': weighted_rating}} ORDER BY rank) AS top_genres
+FROM ({GENRE_RATINGS_BY_DECADE_SQL}) GROUP BY decade
+"""

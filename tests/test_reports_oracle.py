@@ -14,6 +14,7 @@ CASES = [
     (jobs.genre_period_delta, reports.GENRE_PERIOD_DELTA_SQL),
     (jobs.genre_growth_by_type, reports.GENRE_GROWTH_BY_TYPE_SQL),
     (jobs.genre_ratings_by_decade, reports.GENRE_RATINGS_BY_DECADE_SQL),
+    (jobs.genre_ratings_by_decade_nested, reports.GENRE_RATINGS_BY_DECADE_NESTED_SQL),
     (jobs.decade_genre_weighted_rating, reports.DECADE_GENRE_WEIGHTED_RATING_SQL),
     (jobs.top_directors, reports.TOP_DIRECTORS_SQL),
     (jobs.top_writers, reports.TOP_WRITERS_SQL),
