@@ -17,9 +17,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+KNOWN_SCHEMAS = {**schemas.CATALOG, "dump_lines": schemas.DUMP_LINES}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table by name, e.g. read_table(spark, "/data/catalog", "title_basics")."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """One table by name, e.g. read_table(spark, "/data/catalog", "title_basics").
+
+    Known tables are read with their declared schema, which skips the job
+    that would otherwise open file footers to discover it.
+    """
+    reader = spark.read
+    if name in KNOWN_SCHEMAS:
+        reader = reader.schema(KNOWN_SCHEMAS[name])
+    return reader.parquet(table_path(base_dir, name))
 
 
 @dataclass(frozen=True)
