@@ -126,10 +126,13 @@ class CommittedSet:
     staged table. Until then readers keep seeing the previous set.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: str | None = None):
+        """version names a slice of an appended set (e.g. a micro-batch id);
+        without it the set is a new whole version."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self._kind = "set" if version is None else "slice"
+        self._version = version or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         self._attempt = uuid.uuid4().hex
         self._staged: dict[str, tuple[str, str]] = {}
 
@@ -147,7 +150,7 @@ class CommittedSet:
         record = (
             self._version,
             self._attempt,
-            "set",
+            self._kind,
             json.dumps(self._staged),
             "",
             _dt.datetime.now(_dt.timezone.utc),
@@ -156,10 +159,22 @@ class CommittedSet:
 
     @staticmethod
     def latest(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]:
-        """name -> (path, schema json) of the newest committed set, or {}."""
-        commits = CommittedTable(spark, root)._commits()
+        """name -> (path, schema json) of the newest committed whole set, or {}."""
+        commits = [c for c in CommittedTable(spark, root)._commits() if c.kind == "set"]
         return json.loads(commits[-1].path) if commits else {}
 
+    @staticmethod
+    def read_slices(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+        """Union of table `name` over all committed slices, one attempt per slice."""
+        latest: dict[str, dict] = {}
+        for c in CommittedTable(spark, root)._commits():
+            if c.kind == "slice":
+                latest[c.version] = json.loads(c.path)
+        paths = [staged[name][0] for staged in latest.values() if name in staged]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
     @staticmethod
     def read(spark: SparkSession, root: str, name: str) -> DataFrame:
         path, schema_json = CommittedSet.latest(spark, root)[name]

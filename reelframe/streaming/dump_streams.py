@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from reelframe import schemas
 from reelframe.operators import relational as R
 from reelframe.sources import dumps
-from reelframe.sources.tables import CommittedTable
+from reelframe.sources.tables import CommittedSet, CommittedTable
 
 WINNER_ORDER = ("snapshot_at", "line_no", "file")
 LATE_LIMIT = "16 days"
@@ -66,32 +66,61 @@ def _snapshot_date(c: str = "snapshot_at") -> F.Column:
 
 
 def load_dump(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Validate each arriving line; typed rows per source, invalid lines to quarantine."""
+    """Validate each arriving line; typed rows per source, invalid lines to quarantine.
+
+    Each micro-batch is split and checked once (persisted), and its six
+    outputs are published together as one slice of a commit-log set.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        version = _version(batch_id)
+        checked = dumps.with_fields(batch).withColumn("verdict", dumps.verdict()).persist()
+        ok = F.col("verdict") == F.lit(dumps.OK)
+        out = CommittedSet(batch.sparkSession, out_root, version=_version(batch_id))
         for table, source in schemas.SOURCE_OF_TABLE.items():
-            typed = dumps.parse_source(batch, source, "quarantine")
-            CommittedTable(spark, f"{out_root}/{table}").append(typed, version)
-        CommittedTable(spark, f"{out_root}/quarantine").append(dumps.quarantine_rows(batch), version)
-        counts = dumps.annotate(batch).groupBy("source", "verdict").agg(F.count(F.lit(1)).alias("lines"))
-        CommittedTable(spark, f"{out_root}/_routed").append(counts, version)
-        batch.unpersist()
+            typed = checked.where((F.col("source") == F.lit(source)) & ok).select("line_id", *dumps.typed_columns(source))
+            out.stage(table, typed)
+        bad = checked.where(~ok).select(
+            "line_id", "source", "file", "line_no", F.col("verdict").alias("reason"), "line"
+        )
+        out.stage("quarantine", bad)
+        out.stage("_routed", checked.groupBy("source", "verdict").agg(F.count(F.lit(1)).alias("lines")))
+        out.commit()
+        checked.unpersist()
 
     return _start(lines, handle, checkpoint, available_now=available_now)
 
 
+_ROUTED = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("verdict", T.StringType()),
+        T.StructField("lines", T.LongType()),
+    ]
+)
+_QUARANTINE = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+
 def read_load_dump_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """(source, verdict, lines): rows routed to each sink over the whole stream."""
-    routed = CommittedTable(spark, f"{out_root}/_routed").read()
+    routed = CommittedSet.read_slices(spark, out_root, "_routed", _ROUTED)
     return routed.groupBy("source", "verdict").agg(F.sum("lines").cast("long").alias("lines"))
 
 
 def read_load_dump_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """A typed sink ('title_basics', ...) or 'quarantine'."""
-    return CommittedTable(spark, f"{out_root}/{name}").read()
+    """A typed sink ('title_basics', ...) with line_id, or 'quarantine'."""
+    if name == "quarantine":
+        return CommittedSet.read_slices(spark, out_root, name, _QUARANTINE)
+    schema = T.StructType([T.StructField("line_id", T.LongType()), *schemas.CATALOG[name].fields])
+    return CommittedSet.read_slices(spark, out_root, name, schema)
 
 
 # --- latest_ratings -------------------------------------------------------
