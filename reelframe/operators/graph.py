@@ -77,14 +77,24 @@ def bfs_degrees(credits: DataFrame, start: str, max_rounds: int = MAX_ROUNDS) ->
     return visited
 
 
-def weighted_pagerank(credits: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def weighted_pagerank(
+    credits: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = MAX_ROUNDS, rounds_per_check: int = 5
+) -> DataFrame:
     """(nconst, score): PageRank of the co-credit graph, edge weight = shared titles.
 
     With x(u) = s(u) / W(u) for people with edges (W = total edge weight), a
-    person's incoming mass is sum over their titles of (sum of x on the title)
-    minus their own x per title: the weighted sum over neighbours, computed
-    without listing neighbour pairs. People without edges spread their score
-    evenly. Stops when no score changes by more than `tol` relative.
+    person's incoming mass is the sum over their titles of (sum of x on the
+    title) minus their own x per title: the weighted sum over neighbours,
+    computed without listing neighbour pairs.
+
+    People without edges are isolated: they receive only the teleport share
+    and the evenly spread mass of the isolated people themselves, so with m
+    of them among n people each has exactly c = (1 - d) / (n - d * m), and
+    every person gets the same base c. No global sum is needed per round.
+    Rounds run lazily; every `rounds_per_check` rounds the state is
+    checkpointed and the largest relative change of the last round is
+    compared with `tol`. The start is proportional to edge weight, the
+    solution of the walk without teleport.
     """
     credits = _checkpointed(credits.select("tconst", "nconst").distinct())
     sizes = credits.groupBy("tconst").agg(F.count(F.lit(1)).alias("k"))
@@ -94,28 +104,36 @@ def weighted_pagerank(credits: DataFrame, damping: float = 0.85, tol: float = 1e
         .agg(F.sum(F.col("k") - 1).cast("double").alias("W"), F.count(F.lit(1)).cast("double").alias("T"))
     )
     nodes = _checkpointed(nodes)
-    n = nodes.count()
+    n, m, total_w = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("W") == 0, 1)), F.sum("W")).first()
     if n == 0:
         return nodes.select("nconst", F.lit(0.0).alias("score"))
-    state = _checkpointed(nodes.withColumn("s", F.lit(1.0 / n)))
-    dangling = state.agg(F.sum(F.when(F.col("W") == 0, F.col("s")))).first()[0] or 0.0
-    for _ in range(max_rounds):
-        x = state.select("nconst", F.when(F.col("W") > 0, F.col("s") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
-        per_title = credits.join(x, "nconst").groupBy("tconst").agg(F.sum("x").alias("S"))
-        incoming = credits.join(per_title, "tconst").groupBy("nconst").agg(F.sum("S").alias("sumS"))
-        nxt = (
-            state.join(incoming, "nconst", "left")
-            .withColumn("x", F.when(F.col("W") > 0, F.col("s") / F.col("W")).otherwise(F.lit(0.0)))
-            .withColumn("inflow", F.coalesce("sumS", F.lit(0.0)) - F.col("T") * F.col("x"))
-            .withColumn("s_next", F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("inflow") + F.lit(dangling / n)))
-            .select("nconst", "W", "T", F.col("s_next").alias("s"), (F.abs(F.col("s_next") - F.col("s")) / F.col("s_next")).alias("delta"))
-        )
-        nxt = _checkpointed(nxt)
-        worst, dangling = nxt.agg(F.max("delta"), F.sum(F.when(F.col("W") == 0, F.col("s")))).first()
-        dangling = dangling or 0.0
-        state = nxt.select("nconst", "W", "T", "s")
-        if worst < tol:
-            break
-    else:
-        raise RuntimeError(f"ranking did not converge in {max_rounds} rounds")
-    return state.select("nconst", F.col("s").alias("score"))
+    base = (1.0 - damping) / (n - damping * m)
+    linked_mass = 1.0 - base * m
+    start = F.when(F.col("W") > 0, F.lit(linked_mass) * F.col("W") / F.lit(total_w or 1.0)).otherwise(F.lit(base))
+    state = _checkpointed(nodes.withColumn("s", start).withColumn("s_prev", F.col("s")))
+    linked = credits.join(nodes.where(F.col("W") > 0).select("nconst"), "nconst", "left_semi")
+    linked = _checkpointed(linked)
+    rounds = 0
+    while rounds < max_rounds:
+        for _ in range(rounds_per_check):
+            x = state.where(F.col("W") > 0).select("nconst", (F.col("s") / F.col("W")).alias("x"))
+            per_title = linked.join(x, "nconst").groupBy("tconst").agg(F.sum("x").alias("S"))
+            incoming = linked.join(per_title, "tconst").groupBy("nconst").agg(F.sum("S").alias("sumS"))
+            state = state.join(incoming, "nconst", "left").select(
+                "nconst",
+                "W",
+                "T",
+                F.when(
+                    F.col("W") > 0,
+                    F.lit(base) + F.lit(damping) * (F.coalesce("sumS", F.lit(0.0)) - F.col("T") * F.col("s") / F.col("W")),
+                )
+                .otherwise(F.lit(base))
+                .alias("s"),
+                F.col("s").alias("s_prev"),
+            )
+            rounds += 1
+        state = _checkpointed(state)
+        worst = state.agg(F.max(F.abs(F.col("s") - F.col("s_prev")) / F.col("s"))).first()[0]
+        if worst is None or worst < tol:
+            return state.select("nconst", F.col("s").alias("score"))
+    raise RuntimeError(f"ranking did not converge in {max_rounds} rounds")

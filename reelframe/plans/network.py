@@ -31,6 +31,6 @@ def separation_degrees(crew: DataFrame, start: str = DEFAULT_START) -> DataFrame
     return G.bfs_degrees(R.credits(crew), start).select("nconst", F.col("degree").cast("int").alias("degree"))
 
 
-def person_rank(crew: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
+def person_rank(crew: DataFrame, damping: float = 0.85, tol: float = 1e-4) -> DataFrame:
     """(nconst, score): weighted PageRank of the shared-credit network; scores sum to 1."""
     return G.weighted_pagerank(R.credits(crew), damping=damping, tol=tol)

@@ -81,28 +81,33 @@ def test_degrees_match_bfs(spark, data_root, scale):
     assert got == expected
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_rank_matches_power_iteration(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     nodes, weights = _graph(folder)
     order = sorted(nodes)
     index = {n: i for i, n in enumerate(order)}
     n = len(order)
-    m = np.zeros((n, n))
-    dangling = np.zeros(n, dtype=bool)
-    for u in order:
-        total = sum(weights[u].values())
-        if total == 0:
-            dangling[index[u]] = True
-        for v, w in weights[u].items():
-            m[index[v], index[u]] = w / total
+    src, dst, w = [], [], []
+    total = np.zeros(n)
+    for u, nbrs in weights.items():
+        for v, c in nbrs.items():
+            src.append(index[u])
+            dst.append(index[v])
+            w.append(float(c))
+            total[index[u]] += c
+    src, dst, w = np.array(src, dtype=int), np.array(dst, dtype=int), np.array(w)
+    dangling = total == 0
     s = np.full(n, 1.0 / n)
-    for _ in range(2000):
-        nxt = 0.15 / n + 0.85 * (m @ s + s[dangling].sum() / n)
-        if np.abs(nxt - s).max() < 1e-15:
-            break
+    for _ in range(3000):
+        flow = np.zeros(n)
+        np.add.at(flow, dst, s[src] * w / total[src])
+        nxt = 0.15 / n + 0.85 * (flow + s[dangling].sum() / n)
+        done = np.abs(nxt - s).max() < 1e-16
         s = nxt
+        if done:
+            break
     got = {r.nconst: r.score for r in jobs.person_rank(spark, folder).collect()}
     assert set(got) == set(order)
-    for name, i in index.items():
-        assert abs(got[name] - s[i]) <= 1e-3 * s[i]
+    worst = max(abs(got[name] - s[i]) / s[i] for name, i in index.items())
+    assert worst <= 1e-3
