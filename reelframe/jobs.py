@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe import schemas
-from reelframe.plans import analytics, loading, model, network, refresh, reports, sketches
+from reelframe.plans import analytics, loading, model, network, refresh, reports, sketches, steps
 from reelframe.session import job_dir, shared_dir
 from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
@@ -325,3 +325,108 @@ def daily_refresh(spark: SparkSession, catalog_dir: str) -> DataFrame:
     c = _cat(spark, catalog_dir)
     out = f"{job_dir(spark, 'refresh')}/{uuid.uuid4().hex}"
     return refresh.daily_refresh(spark, {t: c.table(t) for t in schemas.CATALOG}, c.dump_lines, out)
+
+
+# --- report steps over whole tables ---------------------------------------
+
+
+def filter_title_types(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.filter_title_types(_cat(spark, catalog_dir).title_basics)
+
+
+def filter_year_range(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.filter_year_range(_cat(spark, catalog_dir).title_basics)
+
+
+def filter_year_periods(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.filter_year_periods(_cat(spark, catalog_dir).title_basics)
+
+
+def filter_high_rated(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.filter_high_rated(_cat(spark, catalog_dir).title_ratings)
+
+
+def filter_not_null(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Crew rows that list directors."""
+    return steps.filter_not_null(_cat(spark, catalog_dir).title_crew, "directors")
+
+
+def project_columns(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """People narrowed to (nconst, director) as the director report uses them."""
+    return steps.project_columns(_cat(spark, catalog_dir).name_basics, {"nconst": "nconst", "director": "primaryName"})
+
+
+def explode_genres(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.explode_genres(_cat(spark, catalog_dir).title_basics)
+
+
+def explode_directors(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.explode_directors(_cat(spark, catalog_dir).title_crew)
+
+
+def union_crew_roles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.union_crew_roles(_cat(spark, catalog_dir).title_crew)
+
+
+def join_title_ratings(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return steps.join_title_ratings(c.title_basics, c.title_ratings)
+
+
+def join_director_ratings(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return steps.join_director_ratings(c.title_ratings, c.title_crew)
+
+
+def join_person_names(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per-person in-period title counts with names (null names as '')."""
+    c = _cat(spark, catalog_dir)
+    counts = reports.person_title_counts(c.title_basics, c.title_crew)
+    return steps.join_person_names(counts, c.name_basics, "name", "")
+
+
+def semi_join_ratings(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Ratings of titles from 1900-2029 that have genres."""
+    c = _cat(spark, catalog_dir)
+    scope = steps.filter_not_null(steps.filter_year_range(c.title_basics), "genres")
+    return steps.semi_join_ratings(c.title_ratings, scope)
+
+
+def semi_join_crew(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Crew rows of titles from the three crew periods."""
+    c = _cat(spark, catalog_dir)
+    return steps.semi_join_crew(c.title_crew, steps.filter_year_periods(c.title_basics))
+
+
+def distinct_credits(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.distinct_credits(_cat(spark, catalog_dir).title_crew)
+
+
+def min_support(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Decade and genre groups with at least five rated contributions."""
+    c = _cat(spark, catalog_dir)
+    return steps.min_support(reports.decade_genre_weighted_rating(c.title_basics, c.title_ratings), 5)
+
+
+def decade_bucket(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.decade_bucket(_cat(spark, catalog_dir).title_basics)
+
+
+def period_weight(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.period_weight(_cat(spark, catalog_dir).title_basics)
+
+
+def coalesce_scalars(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.coalesce_scalars(_cat(spark, catalog_dir).name_basics)
+
+
+def coalesce_arrays(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.coalesce_arrays(_cat(spark, catalog_dir).title_crew)
+
+
+def null_marker_columns(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.dump_fields(_cat(spark, catalog_dir).dump_lines)
+
+
+def validate_records(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steps.validate_records(_cat(spark, catalog_dir).dump_lines)

@@ -116,13 +116,18 @@ def nest_by_decade(flat: DataFrame) -> DataFrame:
 # --- top directors and writers --------------------------------------------
 
 
-def _high_rated(ratings: DataFrame, rating_above: float, min_votes: int) -> DataFrame:
-    # A decimal literal keeps the comparison on the DECIMAL(3,1) column, so the
-    # threshold reaches the Parquet scan and prunes row groups by statistics.
+def high_rated_condition(rating_above: float = 8.5, min_votes: int = 10000) -> F.Column:
+    """averageRating > rating_above and numVotes >= min_votes.
+
+    A decimal literal keeps the comparison on the DECIMAL(3,1) column, so the
+    threshold reaches the Parquet scan and prunes row groups by statistics.
+    """
     threshold = F.lit(decimal.Decimal(str(rating_above)))
-    return ratings.where((F.col("averageRating") > threshold) & (F.col("numVotes") >= min_votes)).select(
-        "tconst", "averageRating"
-    )
+    return (F.col("averageRating") > threshold) & (F.col("numVotes") >= min_votes)
+
+
+def _high_rated(ratings: DataFrame, rating_above: float, min_votes: int) -> DataFrame:
+    return ratings.where(high_rated_condition(rating_above, min_votes)).select("tconst", "averageRating")
 
 
 def role_rating_stats(ratings: DataFrame, crew: DataFrame, role: str = "directors", rating_above: float = 8.5, min_votes: int = 10000) -> DataFrame:
