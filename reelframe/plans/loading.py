@@ -107,6 +107,47 @@ def winning_updates(lines: DataFrame, table: str) -> DataFrame:
     return R.latest_per_key(parsed, [key], WINNER_ORDER, columns[1:]).select(*columns)
 
 
+def winning_updates_with_order(lines: DataFrame, table: str) -> DataFrame:
+    """winning_updates plus the (snapshot_at, line_no, file) of each winning line."""
+    source = schemas.SOURCE_OF_TABLE[table]
+    columns = schemas.CATALOG[table].fieldNames()
+    parsed = dumps.parse_source(lines, source, "quarantine", keep=WINNER_ORDER)
+    return R.latest_per_key(parsed, [columns[0]], WINNER_ORDER, [*columns[1:], *WINNER_ORDER])
+
+
+def merge_incremental(target: DataFrame, versions: DataFrame | None, lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Merge one delivery into a table that was built by earlier merges.
+
+    `versions` holds (key, snapshot_at, line_no, file) of the line behind
+    every row merged so far (None before the first merge). An update is
+    applied only when its line beats the stored one in (snapshot_at, line_no,
+    file), so a late line of an older snapshot arriving in a later delivery
+    never replaces a newer value. Returns (merged table, new versions).
+    Merging deliveries one by one gives the same table as merging them all
+    at once.
+    """
+    key = key_of(table)
+    columns = schemas.CATALOG[table].fieldNames()
+    candidates = winning_updates_with_order(lines, table)
+    order = F.struct(*[F.col(c) for c in WINNER_ORDER])
+    if versions is None:
+        effective = candidates
+        kept_versions = None
+    else:
+        stored = versions.select(key, F.struct(*[F.col(c) for c in WINNER_ORDER]).alias("_stored"))
+        effective = (
+            candidates.join(stored, key, "left")
+            .where(F.col("_stored").isNull() | (order > F.col("_stored")))
+            .drop("_stored")
+        )
+        kept_versions = versions.join(effective.select(key), key, "left_anti")
+    merged = target.select(*columns).join(effective.select(key), key, "left_anti").unionByName(effective.select(*columns))
+    new_versions = effective.select(key, *WINNER_ORDER)
+    if kept_versions is not None:
+        new_versions = kept_versions.select(key, *WINNER_ORDER).unionByName(new_versions)
+    return merged, new_versions
+
+
 def merge(target: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     """Target rows whose key has no update, unchanged, plus one winning row per updated key."""
     key = key_of(table)

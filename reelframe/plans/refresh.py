@@ -58,19 +58,26 @@ def daily_refresh(spark: SparkSession, tables: dict[str, DataFrame], lines: Data
     """Merge the day's valid dump lines into the four tables, then recompute the reports.
 
     Takes the catalog of the previous refresh under out_root when there is
-    one, else `tables`. Publishes the merged tables, the day's quarantine and
-    the four reports as one set. Returns (table, rows) per published table.
+    one, else `tables`. Alongside each merged table it keeps the line behind
+    every merged row, so a late line of an older snapshot never replaces a
+    newer value merged on an earlier day. Publishes the merged tables, their
+    line versions, the day's quarantine and the four reports as one set.
+    Returns (table, rows) per published table.
     """
     previous = CommittedSet.latest(spark, out_root)
+    versions = {}
     if previous and all(t in previous for t in schemas.CATALOG):
         tables = {t: CommittedSet.read(spark, out_root, t) for t in schemas.CATALOG}
+        versions = {t: CommittedSet.read(spark, out_root, f"{t}_versions") for t in schemas.CATALOG}
     todays = lines if day is None else lines_received_on(lines, day)
     published = CommittedSet(spark, out_root)
     counts = {}
     merged = {}
     for table in schemas.CATALOG:
-        merged[table] = published.stage(table, loading.merge(tables[table], todays, table))
+        table_rows, table_versions = loading.merge_incremental(tables[table], versions.get(table), todays, table)
+        merged[table] = published.stage(table, table_rows)
         counts[table] = merged[table].count()
+        published.stage(f"{table}_versions", table_versions)
     counts["quarantine"] = published.stage("quarantine", dumps.quarantine_rows(todays)).count()
     for name, df in standard_reports(merged).items():
         counts[name] = published.stage(name, df).count()

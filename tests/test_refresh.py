@@ -46,3 +46,54 @@ def test_daily_refresh_merges_then_reports(spark, data_root, scratch):
     again = {r.table: r.rows for r in refresh.daily_refresh(spark, _tables(spark, folder), c.dump_lines, scratch).collect()}
     assert again == summary
     assert_same(CommittedSet.read(spark, scratch, "title_crew"), folder, loading.MERGE_TITLE_CREW_SQL)
+
+
+def test_refresh_day_by_day_equals_all_at_once(spark, data_root, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/odd"
+    c = Catalog(spark, folder)
+    days = sorted(r.d for r in c.dump_lines.select(F.to_date("received_at").alias("d")).distinct().collect())
+    daily_root = f"{scratch}/daily"
+    # Deliveries are grouped into a few multi-day batches to keep the test short.
+    step = max(1, len(days) // 4)
+    for i in range(0, len(days), step):
+        batch_days = days[i : i + step]
+        start = dt.datetime.combine(batch_days[0], dt.time(), tzinfo=dt.timezone.utc)
+        end = dt.datetime.combine(batch_days[-1], dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        batch = c.dump_lines.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+        refresh.daily_refresh(spark, _tables(spark, folder), batch, daily_root)
+    for table, sql in (
+        ("title_ratings", loading.MERGE_TITLE_RATINGS_SQL),
+        ("title_basics", loading.MERGE_TITLE_BASICS_SQL),
+        ("title_crew", loading.MERGE_TITLE_CREW_SQL),
+        ("name_basics", loading.MERGE_NAME_BASICS_SQL),
+    ):
+        assert_same(CommittedSet.read(spark, daily_root, table), folder, sql)
+
+
+def test_late_line_of_older_snapshot_does_not_override_next_day(spark, scratch):
+    import datetime as dt
+
+    from reelframe import schemas
+
+    # Made-up dump lines: day one brings the 5 October value, day two a late
+    # line of the older 3 October snapshot for the same title.
+    utc = dt.timezone.utc
+    oct3, oct5 = dt.datetime(2026, 10, 3, tzinfo=utc), dt.datetime(2026, 10, 5, tzinfo=utc)
+    day1, day2 = dt.datetime(2026, 10, 5, 6, tzinfo=utc), dt.datetime(2026, 10, 6, 6, tzinfo=utc)
+    lines = spark.createDataFrame(
+        [
+            (1, "title.ratings", "title.ratings.tsv/2026-10-05/chunk-0", oct5, day1, 1, "tt0000001\t8.0\t100"),
+            (2, "title.ratings", "title.ratings.tsv/2026-10-03/chunk-0", oct3, day2, 1, "tt0000001\t5.0\t50"),
+        ],
+        schemas.DUMP_LINES,
+    )
+    empty = {t: spark.createDataFrame([], schemas.CATALOG[t]) for t in schemas.CATALOG}
+    root = f"{scratch}/late"
+    refresh.daily_refresh(spark, empty, lines, root, day=day1.date())
+    refresh.daily_refresh(spark, empty, lines, root, day=day2.date())
+    rows = [(r.tconst, float(r.averageRating), r.numVotes) for r in CommittedSet.read(spark, root, "title_ratings").collect()]
+    assert rows == [("tt0000001", 8.0, 100)]
