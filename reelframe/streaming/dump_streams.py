@@ -316,10 +316,13 @@ def new_title_counts(lines: DataFrame, titles: DataFrame, out_root: str, checkpo
     """First snapshot day of each arriving title that the catalog lacks.
 
     A stream-static anti-join against the catalog, then a streaming min_by per
-    title keeps its earliest snapshot (highest line number within it).
+    title keeps its earliest snapshot (highest line number within it). The
+    catalog's distinct ids are materialized once as a reliable checkpoint
+    that keeps their hash partitioning by tconst, so each micro-batch
+    shuffles only its own rows instead of re-reading the catalog.
     """
     valid = dumps.parse_source(lines, "title.basics", "quarantine", keep=WINNER_ORDER)
-    known = titles.select("tconst").distinct()
+    known = titles.select("tconst").distinct().checkpoint(eager=True)
     new = valid.join(known, "tconst", "left_anti")
     first = new.groupBy("tconst").agg(
         F.min_by(
