@@ -358,13 +358,16 @@ def orphan_title_refs(titles: DataFrame, ratings: DataFrame, crew: DataFrame, na
         .unionByName(crew.select(F.lit("title_crew.tconst").alias("place"), "tconst"))
         .unionByName(names.select(F.lit("name_basics.knownForTitles").alias("place"), F.explode("knownForTitles").alias("tconst")))
     )
+    # References are counted per (place, tconst) first: a title that many
+    # rows point to becomes one row before the join with the title ids.
+    per_id = refs.groupBy("place", "tconst").agg(F.count(F.lit(1)).alias("c"))
     known = titles.select("tconst").distinct().withColumn("_known", F.lit(True))
-    marked = refs.join(known, "tconst", "left")
+    marked = per_id.join(known, "tconst", "left")
     missing = F.col("_known").isNull()
     return marked.groupBy("place").agg(
-        F.count(F.lit(1)).alias("refs"),
-        F.count(F.when(missing, 1)).alias("missing_refs"),
-        F.count_distinct(F.when(missing, F.col("tconst"))).alias("missing_ids"),
+        F.sum("c").cast("long").alias("refs"),
+        F.coalesce(F.sum(F.when(missing, F.col("c"))), F.lit(0)).cast("long").alias("missing_refs"),
+        F.count(F.when(missing, 1)).alias("missing_ids"),
     )
 
 
