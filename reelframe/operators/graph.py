@@ -8,8 +8,10 @@ aggregations are partial on the map side, so a heavily credited person does
 not gather all of their credits in one task.
 
 Rounds run until a fixed point, tested with one small aggregate per round.
-Lineage is cut every round with a reliable checkpoint to the shared
-checkpoint folder, so a lost executor recomputes at most one round.
+Lineage is cut with reliable checkpoints to the shared checkpoint folder,
+so a lost executor recomputes at most a few rounds. Joins of the credits with
+per-person values go through a HotKeySplit: a person credited on a large
+share of all titles is joined by broadcast instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -17,14 +19,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.operators.relational import HotKeySplit
+
 MAX_ROUNDS = 500
+# A person id is joined by broadcast once it holds this many credits (and
+# more than a thousandth of all credits); see HotKeySplit.
+HOT_MIN_ROWS = 1_000_000
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(credits: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(credits: DataFrame, max_rounds: int = MAX_ROUNDS, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
     """(nconst, component): the smallest person id reachable through shared titles.
 
     Min-label propagation over the bipartite graph, with label jumping (each
@@ -32,9 +39,10 @@ def connected_components(credits: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     logarithmically many rounds rather than one hop per round.
     """
     credits = _checkpointed(credits.select("tconst", "nconst").distinct())
+    by_person = HotKeySplit(credits, "nconst", min_rows=hot_min_rows)
     labels = _checkpointed(credits.select("nconst").distinct().withColumn("label", F.col("nconst")))
     for _ in range(max_rounds):
-        title_min = credits.join(labels, "nconst").groupBy("tconst").agg(F.min("label").alias("tl"))
+        title_min = by_person.join(labels).groupBy("tconst").agg(F.min("label").alias("tl"))
         spread = credits.join(title_min, "tconst").groupBy("nconst").agg(F.min("tl").alias("spread"))
         merged = labels.join(spread, "nconst", "left").select(
             "nconst", "label", F.least("label", F.coalesce("spread", "label")).alias("next")
@@ -53,10 +61,11 @@ def connected_components(credits: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def bfs_degrees(credits: DataFrame, start: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bfs_degrees(credits: DataFrame, start: str, max_rounds: int = MAX_ROUNDS, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
     """(nconst, degree): shortest number of shared-title links from `start`."""
     spark = credits.sparkSession
     credits = _checkpointed(credits.select("tconst", "nconst").distinct())
+    by_person = HotKeySplit(credits, "nconst", min_rows=hot_min_rows)
     frontier = credits.where(F.col("nconst") == F.lit(start)).select("nconst").distinct()
     frontier = _checkpointed(frontier.withColumn("degree", F.lit(0)))
     visited = frontier
@@ -66,7 +75,7 @@ def bfs_degrees(credits: DataFrame, start: str, max_rounds: int = MAX_ROUNDS) ->
         if degree >= max_rounds:
             raise RuntimeError(f"search did not finish in {max_rounds} rounds")
         degree += 1
-        titles = credits.join(frontier.select("nconst"), "nconst", "left_semi").select("tconst").distinct()
+        titles = by_person.join(frontier.select("nconst"), "left_semi").select("tconst").distinct()
         titles = titles.join(seen_titles, "tconst", "left_anti")
         titles = _checkpointed(titles)
         seen_titles = _checkpointed(seen_titles.unionByName(titles))
@@ -78,7 +87,12 @@ def bfs_degrees(credits: DataFrame, start: str, max_rounds: int = MAX_ROUNDS) ->
 
 
 def weighted_pagerank(
-    credits: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = MAX_ROUNDS, rounds_per_check: int = 5
+    credits: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-4,
+    max_rounds: int = MAX_ROUNDS,
+    rounds_per_check: int = 5,
+    hot_min_rows: int = HOT_MIN_ROWS,
 ) -> DataFrame:
     """(nconst, score): PageRank of the co-credit graph, edge weight = shared titles.
 
@@ -113,11 +127,12 @@ def weighted_pagerank(
     state = _checkpointed(nodes.withColumn("s", start).withColumn("s_prev", F.col("s")))
     linked = credits.join(nodes.where(F.col("W") > 0).select("nconst"), "nconst", "left_semi")
     linked = _checkpointed(linked)
+    by_person = HotKeySplit(linked, "nconst", min_rows=hot_min_rows)
     rounds = 0
     while rounds < max_rounds:
         for _ in range(rounds_per_check):
             x = state.where(F.col("W") > 0).select("nconst", (F.col("s") / F.col("W")).alias("x"))
-            per_title = linked.join(x, "nconst").groupBy("tconst").agg(F.sum("x").alias("S"))
+            per_title = by_person.join(x).groupBy("tconst").agg(F.sum("x").alias("S"))
             incoming = linked.join(per_title, "tconst").groupBy("nconst").agg(F.sum("S").alias("sumS"))
             state = state.join(incoming, "nconst", "left").select(
                 "nconst",

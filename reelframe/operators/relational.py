@@ -111,3 +111,39 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], valu
         .agg(F.max_by(payload, ordering).alias("_winner"))
         .select(*key, *[F.col(f"_winner.{c}").alias(c) for c in values])
     )
+
+
+class HotKeySplit:
+    """A large table split by how often its join key occurs, for repeated joins.
+
+    Keys holding more than 1/max_hot of all rows (and at least min_rows
+    rows) are hot; there can be at most max_hot of them, so their per-key
+    values have a proven size bound and are broadcast. Hot rows join against
+    that broadcast without a shuffle; the remaining rows take an ordinary
+    shuffled join, in which no key is heavy. When no key is hot the table
+    is joined as it is. The split is computed once and reused by every
+    join, as in the rounds of an iterative algorithm.
+    """
+
+    def __init__(self, big: DataFrame, key: str, max_hot: int = 1000, min_rows: int = 1_000_000):
+        self.key = key
+        self.big = big
+        total = big.count()
+        counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        hot = counts.where(
+            (F.col("_rows") * F.lit(max_hot) > F.lit(total)) & (F.col("_rows") >= F.lit(min_rows))
+        ).select(key)
+        self.hot = hot.checkpoint(eager=True)
+        self.has_hot = self.hot.limit(1).count() > 0
+        if self.has_hot:
+            self.hot_rows = big.join(F.broadcast(self.hot), key, "left_semi").checkpoint(eager=True)
+            self.cold_rows = big.join(F.broadcast(self.hot), key, "left_anti").checkpoint(eager=True)
+
+    def join(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """big joined with a table of at most one row per key."""
+        if not self.has_hot:
+            return self.big.join(per_key, self.key, how)
+        hot_values = per_key.join(F.broadcast(self.hot), self.key, "left_semi")
+        hot_part = self.hot_rows.join(F.broadcast(hot_values), self.key, how)
+        cold_part = self.cold_rows.join(per_key, self.key, how)
+        return hot_part.unionByName(cold_part)

@@ -111,3 +111,21 @@ def test_rank_matches_power_iteration(spark, data_root, scale):
     assert set(got) == set(order)
     worst = max(abs(got[name] - s[i]) / s[i] for name, i in index.items())
     assert worst <= 1e-3
+
+
+def test_graph_rounds_with_hot_people_split_out(spark, data_root):
+    """The same answers when heavily credited people are joined by broadcast."""
+    from reelframe.operators import graph as G
+    from reelframe.operators import relational as R
+    from reelframe.sources.catalog import Catalog
+
+    folder = f"{data_root}/sf0.001"
+    credits = R.credits(Catalog(spark, folder).title_crew)
+    plain = {r.nconst: r.component for r in G.connected_components(credits).collect()}
+    split = {r.nconst: r.component for r in G.connected_components(credits, hot_min_rows=1).collect()}
+    assert split == plain
+    start = "nm0000007"
+    assert sorted(G.bfs_degrees(credits, start, hot_min_rows=1).collect()) == sorted(G.bfs_degrees(credits, start).collect())
+    a = {r.nconst: r.score for r in G.weighted_pagerank(credits).collect()}
+    b = {r.nconst: r.score for r in G.weighted_pagerank(credits, hot_min_rows=1).collect()}
+    assert set(a) == set(b) and all(abs(a[k] - b[k]) <= 1e-9 * a[k] for k in a)
