@@ -125,15 +125,30 @@ class HotKeySplit:
     join, as in the rounds of an iterative algorithm.
     """
 
-    def __init__(self, big: DataFrame, key: str, max_hot: int = 1000, min_rows: int = 1_000_000):
-        self.key = key
+    def __init__(
+        self,
+        big: DataFrame,
+        key: str | Sequence[str],
+        max_hot: int = 1000,
+        min_rows: int = 1_000_000,
+        counts: DataFrame | None = None,
+    ):
+        """counts, if given, holds the rows per key as column `_rows` (one row per key)."""
+        from reelframe.session import shared_dir
+
+        shared_dir(big.sparkSession)
+        self.key = [key] if isinstance(key, str) else list(key)
+        key = self.key
         self.big = big
-        total = big.count()
-        counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        if counts is None:
+            counts = big.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+        counts = counts.persist()
+        total = counts.agg(F.sum("_rows")).first()[0] or 0
         hot = counts.where(
             (F.col("_rows") * F.lit(max_hot) > F.lit(total)) & (F.col("_rows") >= F.lit(min_rows))
-        ).select(key)
+        ).select(*key)
         self.hot = hot.checkpoint(eager=True)
+        counts.unpersist()
         self.has_hot = self.hot.limit(1).count() > 0
         if self.has_hot:
             self.hot_rows = big.join(F.broadcast(self.hot), key, "left_semi").checkpoint(eager=True)

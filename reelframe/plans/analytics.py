@@ -17,10 +17,14 @@ from reelframe.functions import columns as C
 from reelframe.operators import aggregates as A
 from reelframe.operators import relational as R
 from reelframe.plans.reports import DECADE_YEARS
+from reelframe.session import shared_dir
 
 # Columns of the decade pivot, in output order; any other type is 'other'.
 PIVOT_TYPES = ("movie", "tvSeries", "tvEpisode", "short")
 
+# Largest table joined by broadcast after an exact row count.
+BROADCAST_MAX_ROWS = 1_000_000
+
 # Unicode white space, for names whose surrounding blanks do not matter.
 _EDGE_UNICODE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -246,6 +250,7 @@ def rating_percentile_in_decade(titles: DataFrame, ratings: DataFrame) -> DataFr
     lower counts come from a per-group histogram of the distinct ratings (at
     most 1,999 DECIMAL(3,1) values), joined back by (group, rating).
     """
+    shared_dir(titles.sparkSession)
     t = (
         titles.where(F.col("titleType").isNotNull() & F.col("startYear").isNotNull())
         .select("tconst", "titleType", "startYear")
@@ -255,7 +260,7 @@ def rating_percentile_in_decade(titles: DataFrame, ratings: DataFrame) -> DataFr
         "tconst", "titleType", C.decade_of("startYear").alias("decade"), "averageRating", "numVotes"
     )
     group = ["titleType", "decade"]
-    hist = joined.groupBy(*group, "averageRating").agg(F.count(F.lit(1)).alias("c"))
+    hist = joined.groupBy(*group, "averageRating").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     w = Window.partitionBy(*group).orderBy("averageRating")
     ranks = hist.select(
         *group,
@@ -264,9 +269,15 @@ def rating_percentile_in_decade(titles: DataFrame, ratings: DataFrame) -> DataFr
         F.sum("c").over(Window.partitionBy(*group)).alias("n"),
     )
     pct = F.when(F.col("n") > 1, F.col("lower").cast("double") / (F.col("n") - 1).cast("double")).otherwise(F.lit(0.0))
-    return joined.join(ranks.select(*group, "averageRating", pct.alias("percentile")), [*group, "averageRating"], "inner").select(
-        "tconst", "titleType", "decade", "averageRating", "numVotes", "percentile"
-    )
+    per_rating = ranks.select(*group, "averageRating", pct.alias("percentile"))
+    # One (group, rating) may hold a large share of all titles. The table of
+    # percentiles has one row per (group, rating), counted exactly here, so
+    # it is broadcast when that count is small; beyond it the join shuffles
+    # and adaptive execution splits heavy keys.
+    if hist.count() <= BROADCAST_MAX_ROWS:
+        per_rating = F.broadcast(per_rating)
+    keyed = joined.join(per_rating, [*group, "averageRating"], "inner")
+    return keyed.select("tconst", "titleType", "decade", "averageRating", "numVotes", "percentile")
 
 
 def rating_histogram(titles: DataFrame, ratings: DataFrame) -> DataFrame:

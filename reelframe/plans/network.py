@@ -22,8 +22,10 @@ def collaboration_components(crew: DataFrame) -> DataFrame:
     giant component is one aggregate row, not one task holding its members.
     """
     labels = G.connected_components(R.credits(crew))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component", "inner").select("nconst", "component", "size")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint(eager=True)
+    # A giant component is one hot key: its size is joined by broadcast.
+    split = R.HotKeySplit(labels, "component", counts=sizes.withColumnRenamed("size", "_rows"))
+    return split.join(sizes).select("nconst", "component", "size")
 
 
 def separation_degrees(crew: DataFrame, start: str = DEFAULT_START) -> DataFrame:

@@ -27,3 +27,12 @@ def test_no_hot_key_joins_plainly(spark):
     split = HotKeySplit(big, "key", max_hot=10, min_rows=1)
     assert not split.has_hot
     assert split.join(per_key).count() == 100
+
+
+def test_split_on_two_columns(spark):
+    big = spark.createDataFrame([("a", 1, i) for i in range(300)] + [("b", 2, i) for i in range(5)], "g string, r int, v int")
+    per_key = spark.createDataFrame([("a", 1, 0.5), ("b", 2, 0.25)], "g string, r int, p double")
+    split = HotKeySplit(big, ["g", "r"], max_hot=10, min_rows=1)
+    assert [tuple(r) for r in split.hot.collect()] == [("a", 1)]
+    got = sorted(map(tuple, split.join(per_key).select("g", "r", "v", "p").collect()))
+    assert got == sorted(map(tuple, big.join(per_key, ["g", "r"]).select("g", "r", "v", "p").collect()))
