@@ -361,8 +361,8 @@ v AS (
   SELECT tconst, averageRating, numVotes, snapshot_at AS valid_from FROM c
   WHERE ps IS NULL OR pr IS DISTINCT FROM averageRating OR pv IS DISTINCT FROM numVotes
 )
-SELECT tconst, averageRating, numVotes, valid_from,
-       lead(valid_from) OVER (PARTITION BY tconst ORDER BY valid_from) AS valid_to
+SELECT tconst, averageRating, numVotes, timezone('UTC', valid_from) AS valid_from,
+       timezone('UTC', lead(valid_from) OVER (PARTITION BY tconst ORDER BY valid_from)) AS valid_to
 FROM v
 """
 
