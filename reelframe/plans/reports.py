@@ -165,9 +165,13 @@ def top_writers(names: DataFrame, ratings: DataFrame, crew: DataFrame, rating_ab
 
 def top_directors_by_genre(titles: DataFrame, names: DataFrame, ratings: DataFrame, crew: DataFrame, rating_above: float = 8.5, min_votes: int = 10000, min_titles: int = 3, k: int = 3) -> DataFrame:
     """(genre, rank, nconst, director, avg_rating): the k best named directors per genre."""
-    joined = _high_rated(ratings, rating_above, min_votes).join(crew.select("tconst", "directors"), "tconst", "inner")
+    qualifying = _high_rated(ratings, rating_above, min_votes)
+    joined = qualifying.join(crew.select("tconst", "directors"), "tconst", "inner")
     per_credit = R.explode_list(joined, "directors", "nconst", ["tconst", "averageRating"])
-    per_genre = per_credit.join(R.title_genres(titles), "tconst", "inner")
+    # Only the genres of qualifying titles are needed: a semi-join first keeps
+    # the distinct over (title, genre) to those few titles.
+    genres = R.title_genres(titles.join(qualifying.select("tconst"), "tconst", "left_semi"))
+    per_genre = per_credit.join(genres, "tconst", "inner")
     stats = A.plain_mean(per_genre, ["genre", "nconst"]).where(F.col("n") >= min_titles)
     named = R.attach_names(stats, names, "director", null_name=None)
     ranked = R.rank_within(named, ["genre"], [F.desc("avg_rating"), F.asc("director"), F.asc("nconst")], k)
@@ -208,8 +212,10 @@ def prolific_crew_by_period(titles: DataFrame, names: DataFrame, crew: DataFrame
         .where(F.col("period").isNotNull())
         .distinct()
     )
-    crew_credits = R.credits(crew)
-    per_period = crew_credits.join(scoped, "tconst", "inner")
+    # Crew rows meet their titles' periods before the lists are expanded, so
+    # one distinct over (period, person, title) removes every repeat.
+    ids = F.concat(C.nonempty_elements("directors"), C.nonempty_elements("writers"))
+    per_period = crew.join(scoped, "tconst", "inner").select("period", "tconst", F.explode(ids).alias("nconst"))
     counts = A.distinct_count(per_period, ["period", "nconst"], "tconst", "title_count")
     named = R.attach_names(counts, names, "name", null_name="")
     ranked = R.rank_within(named, ["period"], [F.desc("title_count"), F.asc("name"), F.asc("nconst")], k)
