@@ -307,8 +307,11 @@ def top_titles_per_genre(titles: DataFrame, ratings: DataFrame, min_votes: int =
         ("averageRating", "numVotes"),
         ["averageRating", "numVotes"],
     )
-    info = titles.groupBy("tconst").agg(F.min("primaryTitle").alias("primaryTitle"))
-    genres = R.title_genres(titles)
+    # Only titles with enough votes are ranked: a semi-join keeps the genre
+    # distinct and the title lookup to those titles.
+    candidates = titles.join(best.select("tconst"), "tconst", "left_semi")
+    info = candidates.groupBy("tconst").agg(F.min("primaryTitle").alias("primaryTitle"))
+    genres = R.title_genres(candidates)
     rows = best.join(genres, "tconst", "inner").join(info, "tconst", "inner")
     ranked = R.rank_within(rows, ["genre"], [F.desc("averageRating"), F.desc("numVotes"), F.asc("tconst")], k)
     return ranked.select("genre", "rank", "tconst", "primaryTitle", "averageRating", "numVotes")

@@ -175,7 +175,10 @@ def title_changes(titles: DataFrame, lines: DataFrame) -> DataFrame:
     """(tconst, change, changed_columns): each dumped title against the catalog."""
     columns = schemas.TITLE_BASICS.fieldNames()
     updates = winning_updates(lines, "title_basics")
-    current = titles.select(*columns).dropDuplicates(["tconst"])
+    # A delivery touches few titles of a large catalog: only those are
+    # de-duplicated and compared.
+    touched = titles.select(*columns).join(updates.select("tconst"), "tconst", "left_semi")
+    current = touched.dropDuplicates(["tconst"])
     old = current.select("tconst", *[F.col(c).alias(f"_old_{c}") for c in columns[1:]]).withColumn("_exists", F.lit(True))
     joined = updates.join(old, "tconst", "left")
     diffs = F.array_compact(
