@@ -34,16 +34,21 @@ _EDGE_UNICODE_SPACE = r"(?U)^\s+|\s+$"
 
 def namesake_groups(names: DataFrame) -> DataFrame:
     """(name_key, people, nconsts): ids sharing a name up to case and surrounding blanks."""
-    keyed = names.where(F.col("primaryName").isNotNull()).select(
-        F.lower(F.regexp_replace("primaryName", _EDGE_UNICODE_SPACE, "")).alias("name_key"), "nconst"
-    )
-    return (
-        keyed.where(F.col("name_key") != "")
+    keyed = (
+        names.where(F.col("primaryName").isNotNull())
+        .select(F.lower(F.regexp_replace("primaryName", _EDGE_UNICODE_SPACE, "")).alias("name_key"), "nconst")
+        .where(F.col("name_key") != "")
         .distinct()
+    )
+    # Most names are unique: count first (a partial aggregate), then build id
+    # lists only for the names that two or more people share.
+    shared = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("people")).where(F.col("people") >= 2)
+    lists = (
+        keyed.join(shared.select("name_key"), "name_key", "left_semi")
         .groupBy("name_key")
-        .agg(F.count(F.lit(1)).alias("people"), F.array_sort(F.collect_list("nconst")).alias("nconsts"))
-        .where(F.col("people") >= 2)
+        .agg(F.array_sort(F.collect_list("nconst")).alias("nconsts"))
     )
+    return shared.join(lists, "name_key", "inner").select("name_key", "people", "nconsts")
 
 
 def dual_role_people(crew: DataFrame) -> DataFrame:
