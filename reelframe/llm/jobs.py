@@ -6,10 +6,21 @@ compact digest of the result, one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import exact_dedup, line_quality, secret_scan
+from reelframe.llm import exact_dedup, line_quality, passage_dedup, secret_scan, simhash
+from reelframe.llm.byte_codec import ByteCodec
+from reelframe.llm.text import whole
+from reelframe.llm.token_counts import TokenCounter
+
+CONTEXT_TOKENS = 1024
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +50,39 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_scan.secret_spans(base), 256).alias("base_sha256"),
         secret_scan.secret_spans("_secrets").alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in three bits at most."""
+    found = simhash.near_duplicates(_documents(spark, folder), shingle=3, distance=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed the context length."""
+    counter = TokenCounter(spark, _vocabulary("byte_bpe_50k.json"))
+    return (
+        _documents(spark, folder)
+        .select(
+            "doc_id", F.octet_length(whole("text")).cast("long").alias("n_bytes"), counter.count("text").alias("n_tokens")
+        )
+        .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+    )
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    codec = ByteCodec(spark, _vocabulary("byte_bpe_50k.tiktoken"))
+    encoded = _documents(spark, folder).select("doc_id", codec.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat passages of earlier documents."""
+    cleaned = passage_dedup.remove_repeats(_documents(spark, folder), window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
