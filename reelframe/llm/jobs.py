@@ -11,12 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import exact_dedup, line_quality, passage_dedup, secret_scan, simhash
+from reelframe.llm import exact_dedup, length_buckets, line_quality, passage_dedup, secret_scan, simhash, url_rules
 from reelframe.llm.byte_codec import ByteCodec
 from reelframe.llm.text import whole
 from reelframe.llm.token_counts import TokenCounter
 
 CONTEXT_TOKENS = 1024
+# Sites and sections by host, path and verdict.
+SITE_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def _vocabulary(name: str) -> str:
@@ -86,3 +94,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat passages of earlier documents."""
     cleaned = passage_dedup.remove_repeats(_documents(spark, folder), window=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rule decides about every page's URL, and how."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    judged = url_rules.judge(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url"), rules)
+    return judged.select(
+        "page_id",
+        F.col("_host").alias("host"),
+        F.col("_path").alias("path"),
+        F.col("_rule").alias("rule"),
+        F.col("_verdict").alias("verdict"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch and padded length of every token sequence of the documents."""
+    counter = TokenCounter(spark, _vocabulary("byte_bpe_50k.json"))
+    lengths = _documents(spark, folder).select("doc_id", counter.count("text").alias("n_tokens"))
+    return length_buckets.pack(lengths)

@@ -93,6 +93,7 @@ def assess(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     min_kept_percent: int = 50,
+    carry: str | None = None,
 ) -> DataFrame:
     """One row per input row: the measures, the verdict and the cleaned text.
 
@@ -101,11 +102,14 @@ def assess(
     lines that stay) and cleaned_text. A null or blank text has no words and is
     rejected for it. Lines without words are dropped from the cleaned text and
     cost nothing. Equal rows get equal results, and no rows give no rows.
-    Columns of `docs` other than the id and the text are ignored.
+    Columns of `docs` other than the id, the text and `carry`, which is passed
+    on, are ignored.
     """
     text = whole(text_col)
+    carried = [carry] if carry else []
     measured = docs.select(
         F.col(id_col).alias("doc_id"),
+        *carried,
         let(
             on_one_line(text),
             lambda flat: F.struct(
@@ -128,6 +132,7 @@ def assess(
     return (
         measured.select(
             "doc_id",
+            *carried,
             F.col("all.words.n").cast("long").alias("n_words"),
             F.col("all.chars").alias("word_chars"),
             "n_symbols",

@@ -29,6 +29,8 @@ from reelframe.llm.text import whole
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 KNOWN_WORDS = 1 << 18
+# Stands for a missing id and is larger than all others.
+NO_ID = 2**63 - 1
 BLOCKS = "array<struct<anchor: bigint, block: bigint, start: int, count: int>>"
 
 
@@ -122,9 +124,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A word is removed if a window of `window` words around it also occurs in a
     document with a smaller id. All windows are judged on the texts as given.
     The kept words are joined by single spaces. Texts that are null, empty or
-    shorter than a window lose nothing, and neither do rows without an id or
-    rows that repeat an id for each other's sake. No rows give no rows. Other
-    columns of `docs` are ignored.
+    shorter than a window lose nothing. Rows that share an id take nothing from
+    each other, and a missing id counts as the largest. No rows give no rows.
+    Other columns of `docs` are ignored.
     """
 
     @F.arrow_udf(BLOCKS)
@@ -154,7 +156,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         arrays = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.string())]
         return pa.StructArray.from_arrays(arrays, ["n_words", "n_removed", "kept_text"])
 
-    texts = docs.select(F.col(id_col).alias("doc"), whole(text_col).alias("text")).withColumn("content", F.xxhash64("text"))
+    # Without nulls Spark adds no filters for them, and all joins share one shuffle of the texts.
+    texts = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("doc"), whole(text_col).alias("text"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
     document = ["doc", "content"]
     found = texts.select(*document, F.explode(listed("text")).alias("b")).select(*document, "b.*")
     shared = (
@@ -196,6 +200,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (
         texts.join(marks, document, "left")
         .join(repeated, document, "left")
-        .select(F.col("doc").alias("doc_id"), cleaned("text", copied).alias("result"))
+        .select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), cleaned("text", copied).alias("result"))
         .select("doc_id", "result.*")
     )
