@@ -8,10 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import exact_dedup, length_buckets, line_quality, passage_dedup, secret_scan, simhash, url_rules
+from reelframe.llm import (
+    exact_dedup,
+    length_buckets,
+    line_quality,
+    passage_dedup,
+    personal_data,
+    secret_scan,
+    simhash,
+    url_rules,
+)
 from reelframe.llm.byte_codec import ByteCodec
 from reelframe.llm.text import whole
 from reelframe.llm.token_counts import TokenCounter
@@ -114,3 +123,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     counter = TokenCounter(spark, _vocabulary("byte_bpe_50k.json"))
     lengths = _documents(spark, folder).select("doc_id", counter.count("text").alias("n_tokens"))
     return length_buckets.pack(lengths)
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the ruled kinds and all spans."""
+    docs = _documents(spark, folder)
+    found = docs.select("doc_id", personal_data.personal_spans("text", personal_data.learn(docs)).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    ruled = F.filter("spans", lambda s: s["ruled"])
+    counts = [_count_of(ruled, kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(ruled), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
