@@ -76,22 +76,21 @@ class Merger:
     def merge(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in one array, and how many each piece has."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        tokens: list[np.ndarray | None] = [np.empty(0, np.int32)] * len(pieces)
+        counts, owners, tokens = np.zeros(len(pieces), np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int32)]
         for rows, width in self._buckets(sizes):
             if width > MATRIX_WIDTH:
-                for row in rows:
-                    tokens[row] = self._merge_long(pieces[row])
-                continue
-            matrix = np.full((len(rows), width), -1, np.int32)
-            filled = np.arange(width) < sizes[rows, None]
-            matrix[filled] = self.byte_ids[np.frombuffer(b"".join([pieces[row] for row in rows]), np.uint8)]
-            for done, ids in self._rounds(matrix):
-                counts = (ids >= 0).sum(axis=1)
-                parts = np.split(ids[ids >= 0], np.cumsum(counts)[:-1])
-                for row, part in zip(rows[done], parts):
-                    tokens[row] = part
-        counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        return (np.concatenate(tokens) if len(tokens) else np.empty(0, np.int32)), counts
+                merged = ((np.array([row]), self._merge_long(pieces[row])[None]) for row in rows)
+            else:
+                matrix = np.full((len(rows), width), -1, np.int32)
+                filled = np.arange(width) < sizes[rows, None]
+                matrix[filled] = self.byte_ids[np.frombuffer(b"".join([pieces[row] for row in rows]), np.uint8)]
+                merged = ((rows[done], ids) for done, ids in self._rounds(matrix))
+            for done, ids in merged:
+                counts[done] = (ids >= 0).sum(axis=1)
+                owners.append(np.repeat(done, counts[done]))
+                tokens.append(ids[ids >= 0])
+        order = np.argsort(np.concatenate(owners), kind="stable")
+        return np.concatenate(tokens)[order], counts
 
     @staticmethod
     def _buckets(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:

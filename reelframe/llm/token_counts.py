@@ -9,6 +9,7 @@ counts are remembered.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -41,17 +42,21 @@ class PieceCounts:
         self.whole = dict.fromkeys(whole, 1)
         self.counts = dict(self.whole)
         self.splitter = Splitter(SPLIT, newer)
+        self.strings = special
         self.special = regex.compile("|".join(map(regex.escape, special)) or "(?!)")
 
     def of(self, texts: list[str]) -> list[int]:
         if len(self.counts) > CACHED_PIECES + len(self.whole):
             self.counts = dict(self.whole)
-        parts = [self.special.split(text) for text in texts]
-        pieces = [[p for part in found for p in self.splitter.pieces(part)] for found in parts]
-        new = list({p for found in pieces for p in found}.difference(self.counts))
+        parts = [self.special.split(text) if self.holds_special(text) else [text] for text in texts]
+        pieces = [list(chain.from_iterable(map(self.splitter.pieces, found))) for found in parts]
+        new = list(set(chain.from_iterable(pieces)).difference(self.counts))
         self.counts.update(zip(new, self.merger.merge([p.encode() for p in new])[1].tolist()))
         return [len(part) - 1 + sum(map(self.counts.__getitem__, found)) for part, found in zip(parts, pieces)]
 
+    def holds_special(self, text: str) -> bool:
+        return any(string in text for string in self.strings)
+
 
 @lru_cache(maxsize=2)
 def _counter(content: bytes, whole: tuple[str, ...], newer: str) -> PieceCounts:

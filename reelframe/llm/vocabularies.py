@@ -12,8 +12,25 @@ from tokenizers import Tokenizer
 
 from reelframe.llm.bpe import Merger, PairTable
 
-# The split of a text into pieces that are merged separately.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split of a text into pieces that are merged separately. Letters and
+# digits come first as the most frequent: no other part of the pattern begins
+# like them, so their place among the others makes no difference.
+SPLIT = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+def _as_ranges(characters: str) -> str:
+    """Ascending characters as the ranges of a character class, which match much faster."""
+    codes = np.array([ord(c) for c in characters])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) != 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
 
 
 class Splitter:
@@ -25,16 +42,16 @@ class Splitter:
 
     def __init__(self, split: str, newer: str):
         self.plain = self.older = regex.compile(split)
-        self.lowest = self.newer = regex.compile("(?!)")
+        self.newer = None
         if newer:
+            newer = _as_ranges(newer)
             known = f"--[{newer}]]"
             older = split.replace(r"\p{L}", r"[\p{L}" + known).replace(r"\p{N}", r"[\p{N}" + known)
             self.older = regex.compile(older, regex.V1)
-            self.lowest = regex.compile(f"[{min(newer)}-{chr(0x10FFFF)}]")
             self.newer = regex.compile(f"[{newer}]")
 
     def pieces(self, text: str) -> list[str]:
-        if not text.isascii() and self.lowest.search(text) and self.newer.search(text):
+        if self.newer and not _is_latin(text) and self.newer.search(text):
             return self.older.findall(text)
         return self.plain.findall(text)
 
