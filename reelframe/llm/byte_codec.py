@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from reelframe.llm.vocabularies import (
 )
 
 # A worker keeps the tokens of this many distinct pieces; then it starts anew.
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 1 << 20
 # Texts are split into pieces in groups of about this many characters.
 GROUP_CHARS = 1 << 20
 
@@ -43,12 +44,12 @@ class PieceTokens:
         if len(self.number) > CACHED_PIECES:
             self.forget()
         pieces = [self.splitter.pieces(text) for text in texts]
-        new = sorted({p for found in pieces for p in found}.difference(self.number))
+        new = list(set(chain.from_iterable(pieces)).difference(self.number))
         ids, counts = self.merger.merge([p.encode() for p in new])
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        numbers = np.fromiter((self.number[p] for found in pieces for p in found), np.int64)
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(pieces)), np.int64)
         lengths = self.counts[numbers]
         ends = np.cumsum(lengths)
         within = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths, lengths)
@@ -111,7 +112,8 @@ class ByteCodec:
             offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
             return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32()))
 
-        return encoded(text)
+        # Else Spark would encode again for every use of the ids.
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes behind a column of token ids, as binary."""
