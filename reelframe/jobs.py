@@ -159,11 +159,21 @@ def rating_history(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def export_catalog_tsv(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Write the catalog as dump lines; the rows are the lines as written, line breaks inside values included."""
     c = _cat(spark, catalog_dir)
     lines = loading.export_lines({t: c.table(t) for t in schemas.CATALOG})
     out = f"{job_dir(spark, 'export')}/run={uuid.uuid4().hex}"
     loading.write_export(lines, out)
-    return loading.read_export(spark, out)
+    return lines
+
+
+def reports_from_text_files(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The four reports from text files, here the catalog's own export; invalid lines are left out."""
+    c = _cat(spark, catalog_dir)
+    out = job_dir(spark, "text_reports", uuid.uuid4().hex)
+    loading.write_export(loading.export_lines({t: c.table(t) for t in schemas.CATALOG}), f"{out}/dumps")
+    files = {t: f"{out}/dumps/source={schemas.SOURCE_OF_TABLE[t]}" for t in schemas.CATALOG}
+    return refresh.reports_from_text_files(spark, files, f"{out}/reports", mode="quarantine")
 
 
 # --- analytics ------------------------------------------------------------
@@ -304,6 +314,13 @@ def person_rank(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return network.person_rank(_cat(spark, catalog_dir).title_crew)
 
 
+def person_rank_top(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The hundred most central people, with their names."""
+    shared_dir(spark)
+    c = _cat(spark, catalog_dir)
+    return network.person_rank_top(network.person_rank(c.title_crew), c.name_basics)
+
+
 # --- model ----------------------------------------------------------------
 
 

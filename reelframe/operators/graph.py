@@ -16,12 +16,13 @@ share of all titles is joined by broadcast instead of landing in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.operators.relational import HotKeySplit
 
-MAX_ROUNDS = 500
 # A person id is joined by broadcast once it holds this many credits (and
 # more than a thousandth of all credits); see HotKeySplit.
 HOT_MIN_ROWS = 1_000_000
@@ -31,7 +32,14 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(credits: DataFrame, max_rounds: int = MAX_ROUNDS, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """All parts in one table, joined pairwise so that the plan stays shallow."""
+    while len(parts) > 1:
+        parts = [reduce(DataFrame.unionByName, parts[i : i + 2]) for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
+def connected_components(credits: DataFrame, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
     """(nconst, component): the smallest person id reachable through shared titles.
 
     Min-label propagation over the bipartite graph, with label jumping (each
@@ -41,57 +49,51 @@ def connected_components(credits: DataFrame, max_rounds: int = MAX_ROUNDS, hot_m
     credits = _checkpointed(credits.select("tconst", "nconst").distinct())
     by_person = HotKeySplit(credits, "nconst", min_rows=hot_min_rows)
     labels = _checkpointed(credits.select("nconst").distinct().withColumn("label", F.col("nconst")))
-    for _ in range(max_rounds):
+    while True:
         title_min = by_person.join(labels).groupBy("tconst").agg(F.min("label").alias("tl"))
         spread = credits.join(title_min, "tconst").groupBy("nconst").agg(F.min("tl").alias("spread"))
-        merged = labels.join(spread, "nconst", "left").select(
-            "nconst", "label", F.least("label", F.coalesce("spread", "label")).alias("next")
-        )
-        jumps = merged.select(F.col("nconst").alias("_label"), F.col("next").alias("_jump"))
-        jumped = merged.join(jumps, F.col("next") == F.col("_label"), "left").select(
-            "nconst",
-            "label",
-            F.least("next", F.coalesce("_jump", "next")).alias("next"),
+        # Jumping reads the stored labels, so this round's joins stand in the plan once.
+        jumps = labels.select(F.col("nconst").alias("_label"), F.col("label").alias("_jump"))
+        merged = labels.join(spread, "nconst", "left").withColumn("near", F.least("label", F.coalesce("spread", "label")))
+        step = _checkpointed(
+            merged.join(jumps, F.col("near") == F.col("_label"), "left").select(
+                "nconst", "label", F.least("near", F.coalesce("_jump", "near")).alias("next")
+            )
         )
-        step = _checkpointed(jumped)
-        changed = step.where(F.col("next") != F.col("label")).limit(1).count()
+        changed = not step.where(F.col("next") != F.col("label")).isEmpty()
         labels = step.select("nconst", F.col("next").alias("label"))
-        if changed == 0:
+        if not changed:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def bfs_degrees(credits: DataFrame, start: str, max_rounds: int = MAX_ROUNDS, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """(nconst, degree): shortest number of shared-title links from `start`."""
+def bfs_degrees(credits: DataFrame, start: str, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """(nconst, degree): shortest number of shared-title links from `start`.
+
+    A title of the frontier that was seen before can only be one of the last
+    round, and a person reached again can only be in the frontier or, through a
+    title of this round, at the same distance as it. So each round is compared
+    with the one before alone, and what was visited is put together at the end.
+    """
     spark = credits.sparkSession
     credits = _checkpointed(credits.select("tconst", "nconst").distinct())
     by_person = HotKeySplit(credits, "nconst", min_rows=hot_min_rows)
-    frontier = credits.where(F.col("nconst") == F.lit(start)).select("nconst").distinct()
-    frontier = _checkpointed(frontier.withColumn("degree", F.lit(0)))
-    visited = frontier
-    seen_titles = spark.createDataFrame([], "tconst string")
-    degree = 0
-    while frontier.limit(1).count() > 0:
-        if degree >= max_rounds:
-            raise RuntimeError(f"search did not finish in {max_rounds} rounds")
-        degree += 1
-        titles = by_person.join(frontier.select("nconst"), "left_semi").select("tconst").distinct()
-        titles = titles.join(seen_titles, "tconst", "left_anti")
-        titles = _checkpointed(titles)
-        seen_titles = _checkpointed(seen_titles.unionByName(titles))
-        reached = credits.join(titles, "tconst", "left_semi").select("nconst").distinct()
-        new = reached.join(visited.select("nconst"), "nconst", "left_anti").withColumn("degree", F.lit(degree))
-        frontier = _checkpointed(new)
-        visited = _checkpointed(visited.unionByName(frontier))
-    return visited
+    frontier = _checkpointed(credits.where(F.col("nconst") == F.lit(start)).select("nconst").distinct())
+    last_titles = spark.createDataFrame([], "tconst string")
+    levels = []
+    while not frontier.isEmpty():
+        levels.append(frontier.withColumn("degree", F.lit(len(levels))))
+        titles = by_person.join(frontier, "left_semi").select("tconst").distinct()
+        last_titles = _checkpointed(titles.join(last_titles, "tconst", "left_anti"))
+        reached = credits.join(last_titles, "tconst", "left_semi").select("nconst").distinct()
+        frontier = _checkpointed(reached.join(frontier, "nconst", "left_anti"))
+    return _union(levels) if levels else frontier.withColumn("degree", F.lit(0))
 
 
 def weighted_pagerank(
     credits: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-4,
-    max_rounds: int = MAX_ROUNDS,
-    rounds_per_check: int = 5,
+    max_rounds: int | None = None,
     hot_min_rows: int = HOT_MIN_ROWS,
 ) -> DataFrame:
     """(nconst, score): PageRank of the co-credit graph, edge weight = shared titles.
@@ -105,9 +107,9 @@ def weighted_pagerank(
     and the evenly spread mass of the isolated people themselves, so with m
     of them among n people each has exactly c = (1 - d) / (n - d * m), and
     every person gets the same base c. No global sum is needed per round.
-    Rounds run lazily; every `rounds_per_check` rounds the state is
-    checkpointed and the largest relative change of the last round is
-    compared with `tol`. The start is proportional to edge weight, the
+    Each round is checkpointed, so that plans don't grow, and ends the ranking
+    once no score changes by more than `tol`; `max_rounds` can stop it earlier,
+    with an error. The start is proportional to edge weight, the
     solution of the walk without teleport.
     """
     credits = _checkpointed(credits.select("tconst", "nconst").distinct())
@@ -129,25 +131,21 @@ def weighted_pagerank(
     linked = _checkpointed(linked)
     by_person = HotKeySplit(linked, "nconst", min_rows=hot_min_rows)
     rounds = 0
-    while rounds < max_rounds:
-        for _ in range(rounds_per_check):
-            x = state.where(F.col("W") > 0).select("nconst", (F.col("s") / F.col("W")).alias("x"))
-            per_title = by_person.join(x).groupBy("tconst").agg(F.sum("x").alias("S"))
-            incoming = linked.join(per_title, "tconst").groupBy("nconst").agg(F.sum("S").alias("sumS"))
-            state = state.join(incoming, "nconst", "left").select(
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
+        x = state.where(F.col("W") > 0).select("nconst", (F.col("s") / F.col("W")).alias("x"))
+        per_title = by_person.join(x).groupBy("tconst").agg(F.sum("x").alias("S"))
+        incoming = linked.join(per_title, "tconst").groupBy("nconst").agg(F.sum("S").alias("sumS"))
+        received = F.coalesce("sumS", F.lit(0.0)) - F.col("T") * F.col("s") / F.col("W")
+        state = _checkpointed(
+            state.join(incoming, "nconst", "left").select(
                 "nconst",
                 "W",
                 "T",
-                F.when(
-                    F.col("W") > 0,
-                    F.lit(base) + F.lit(damping) * (F.coalesce("sumS", F.lit(0.0)) - F.col("T") * F.col("s") / F.col("W")),
-                )
-                .otherwise(F.lit(base))
-                .alias("s"),
+                F.when(F.col("W") > 0, F.lit(base) + F.lit(damping) * received).otherwise(F.lit(base)).alias("s"),
                 F.col("s").alias("s_prev"),
             )
-            rounds += 1
-        state = _checkpointed(state)
+        )
         worst = state.agg(F.max(F.abs(F.col("s") - F.col("s_prev")) / F.col("s"))).first()[0]
         if worst is None or worst < tol:
             return state.select("nconst", F.col("s").alias("score"))

@@ -96,11 +96,17 @@ def directors_by_decade_top(titles: DataFrame, crew: DataFrame, k: int = 3) -> D
 def director_writer_pairs(crew: DataFrame, min_titles: int = 3) -> DataFrame:
     """(director, writer, titles): ordered pairs of different people on >= min_titles titles.
 
-    Pairs are formed per title from its own short lists; the join is keyed by
-    title, so no person's credits are ever gathered in one place.
+    Only people with `min_titles` titles in a role can be in a pair, so all
+    others leave before pairs are formed. That keeps the guests of a long series
+    with hundreds of names from being paired with each other.
     """
-    d = R.credits(crew, ["directors"]).withColumnRenamed("nconst", "director")
-    w = R.credits(crew, ["writers"]).withColumnRenamed("nconst", "writer")
+
+    def regulars(role: str, name: str) -> DataFrame:
+        credits = R.credits(crew, [role]).withColumnRenamed("nconst", name)
+        often = credits.groupBy(name).count().where(F.col("count") >= min_titles).select(name)
+        return credits.join(often, name, "left_semi")
+
+    d, w = regulars("directors", "director"), regulars("writers", "writer")
     pairs = d.join(w, "tconst", "inner").where(F.col("director") != F.col("writer"))
     return (
         pairs.groupBy("director", "writer")
@@ -370,6 +376,9 @@ def orphan_crew_ids(crew: DataFrame, names: DataFrame) -> DataFrame:
     return counts.join(names.select("nconst"), "nconst", "left_anti")
 
 
+TITLE_REFERENCES = ("title_ratings.tconst", "title_crew.tconst", "name_basics.knownForTitles")
+
+
 def orphan_title_refs(titles: DataFrame, ratings: DataFrame, crew: DataFrame, names: DataFrame) -> DataFrame:
     """(place, refs, missing_refs, missing_ids) for each place that references titles."""
     refs = (
@@ -383,11 +392,14 @@ def orphan_title_refs(titles: DataFrame, ratings: DataFrame, crew: DataFrame, na
     known = titles.select("tconst").distinct().withColumn("_known", F.lit(True))
     marked = per_id.join(known, "tconst", "left")
     missing = F.col("_known").isNull()
-    return marked.groupBy("place").agg(
-        F.sum("c").cast("long").alias("refs"),
-        F.coalesce(F.sum(F.when(missing, F.col("c"))), F.lit(0)).cast("long").alias("missing_refs"),
+    found = marked.groupBy("place").agg(
+        F.sum("c").alias("refs"),
+        F.sum(F.when(missing, F.col("c"))).alias("missing_refs"),
         F.count(F.when(missing, 1)).alias("missing_ids"),
     )
+    places = titles.sparkSession.createDataFrame([(place,) for place in TITLE_REFERENCES], "place string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("refs", "missing_refs", "missing_ids")]
+    return places.join(found, "place", "left").select("place", *counts)
 
 
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ quality on them is an honest estimate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -55,13 +56,13 @@ def is_holdout(tconst: str = "tconst") -> F.Column:
     return F.col(tconst).endswith(HOLDOUT_DIGIT)
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(genres: int) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="type_s", outputCol="type_i", handleInvalid="keep"),
             StringIndexer(inputCol="decade_s", outputCol="decade_i", handleInvalid="keep"),
             OneHotEncoder(inputCols=["type_i", "decade_i"], outputCols=["type_v", "decade_v"], handleInvalid="keep"),
-            CountVectorizer(inputCol="genre_list", outputCol="genre_v", binary=True, minDF=1.0),
+            CountVectorizer(inputCol="genre_list", outputCol="genre_v", binary=True, minDF=1.0, vocabSize=max(1, genres)),
             VectorAssembler(
                 inputCols=["type_v", "decade_v", "genre_v", "adult", "no_runtime", "log_runtime", "ended"],
                 outputCol="features",
@@ -75,7 +76,11 @@ def predict_title_rating(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """(tconst, predicted_rating) for every distinct title, rated or not."""
     features = title_features(titles)
     training = features.join(title_labels(ratings), "tconst", "inner").where(~is_holdout())
-    model = _pipeline().fit(training)
+    # Every stage reads the training rows, some many times.
+    training = training.persist(StorageLevel.DISK_ONLY)
+    genres = training.select(F.explode("genre_list")).distinct().count()
+    model = _pipeline(genres).fit(training)
+    training.unpersist()
     scored = model.transform(features)
     return scored.select(
         "tconst",

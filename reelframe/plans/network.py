@@ -6,7 +6,7 @@ linked when both are listed, in any role, on rows of the same title.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators import graph as G
@@ -36,3 +36,14 @@ def separation_degrees(crew: DataFrame, start: str = DEFAULT_START) -> DataFrame
 def person_rank(crew: DataFrame, damping: float = 0.85, tol: float = 1e-4) -> DataFrame:
     """(nconst, score): weighted PageRank of the shared-credit network; scores sum to 1."""
     return G.weighted_pagerank(R.credits(crew), damping=damping, tol=tol)
+
+
+def person_rank_top(ranks: DataFrame, names: DataFrame, k: int = 100) -> DataFrame:
+    """(rank, nconst, name, score): the k best-ranked people that have a row in `names`.
+
+    A missing name is empty. Equal scores are ordered by name and then id.
+    """
+    people = names.select("nconst", F.coalesce("primaryName", F.lit("")).alias("name")).distinct()
+    order = [F.desc("score"), F.asc("name"), F.asc("nconst")]
+    best = ranks.join(people, "nconst").orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "nconst", "name", "score")

@@ -9,8 +9,9 @@ the same rows again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe import schemas
@@ -47,6 +48,44 @@ def run_reports(spark: SparkSession, tables: dict[str, DataFrame], out_root: str
     return _summary(spark, counts, "report")
 
 
+def reports_from_text_files(spark: SparkSession, files: dict[str, str], out_root: str, mode: str = "fail") -> DataFrame:
+    """Compute and publish the four reports straight from text files without header.
+
+    `files` names a file or folder per catalog table. Every line is validated:
+    an invalid one fails the run before anything is published, or is left out
+    in mode "quarantine". Returns (report, position, decade, nconst, name,
+    value), one row per report row in the order of each report.
+    """
+    tables = {table: loading.load_text_file(spark, files[table], table, mode) for table in schemas.CATALOG}
+    published = CommittedSet(spark, out_root)
+    written = {name: published.stage(name, df) for name, df in standard_reports(tables).items()}
+    published.commit()
+    labels = {
+        "genre_growth": ("genre", "growth"),
+        "genre_ratings_by_decade": ("genre", "weighted_rating"),
+        "top_directors": ("director", "avg_rating"),
+        "prolific_crew": ("name", "title_count"),
+    }
+    parts = []
+    for report, df in written.items():
+        name, value = labels[report]
+        decade = F.col("decade") if "decade" in df.columns else F.lit(None)
+        person = F.col("nconst") if "nconst" in df.columns else F.lit(None)
+        # A report has a few dozen rows, so numbering them in one task is cheap.
+        position = F.row_number().over(Window.orderBy(*[c for c in ("decade", "rank") if c in df.columns]))
+        parts.append(
+            df.select(
+                F.lit(report).alias("report"),
+                position.alias("position"),
+                decade.cast("int").alias("decade"),
+                person.cast("string").alias("nconst"),
+                F.col(name).alias("name"),
+                F.col(value).cast("double").alias("value"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def lines_received_on(lines: DataFrame, day: dt.date) -> DataFrame:
     """Dump lines that arrived on one UTC calendar day."""
     start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)

@@ -3,12 +3,12 @@
 Jobs write to the shared folder named by ``spark.checkpoint.dir``, the same
 folder that reliable ``DataFrame.checkpoint()`` uses, so every executor and a
 restarted driver see the same files. Only a local-mode session without that
-setting gets a fresh folder of its own.
+setting gets a fresh folder in its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder that all executors share"
         )
-    folder = tempfile.mkdtemp(prefix="reelframe-")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/reelframe-{uuid.uuid4().hex}"
     sc.setCheckpointDir(folder)
     return folder
 

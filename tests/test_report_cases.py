@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter, defaultdict
+from fractions import Fraction
+
 import pytest
 
 from reelframe.plans import reports
@@ -20,58 +24,36 @@ def _growth(spark, rows):
     return _pairs(reports.genre_growth(titles(spark, rows)), "genre", "growth")
 
 
-def test_growth_empty_input(spark):
-    assert _growth(spark, []) == []
-
-
-def test_growth_out_of_period(spark):
-    assert _growth(spark, [(tt(1), "movie", 1985, ["Drama"])]) == []
-
-
-def test_growth_nulls_are_skipped(spark):
-    rows = [(tt(1), None, 1995, ["Comedy"]), (tt(2), "movie", None, ["Drama"]), (tt(3), "movie", 2015, None)]
-    assert _growth(spark, rows) == []
-
-
-def test_growth_several_genres(spark):
-    rows = [(tt(1), "movie", 1995, ["Drama", "Comedy"]), (tt(2), "movie", 2015, ["Drama", "Action"])]
-    assert _growth(spark, rows) == [("Action", 1), ("Drama", 0), ("Comedy", -1)]
-
-
-def test_growth_negative(spark):
-    rows = [(tt(1), "movie", 1995, ["Mystery"]), (tt(2), "movie", 1996, ["Mystery"]), (tt(3), "movie", 2015, ["Sci-Fi"])]
-    assert _growth(spark, rows) == [("Sci-Fi", 1), ("Mystery", -2)]
-
-
-def test_growth_counts_each_title(spark):
-    rows = [(tt(1), "movie", 1995, ["Horror"]), (tt(2), "movie", 1995, ["Horror"]), (tt(3), "movie", 2015, ["Horror"])]
-    assert _growth(spark, rows) == [("Horror", -1)]
+def test_growth_of_a_small_archive(spark):
+    # (titles of 1990-2000, titles of 2010-2020) per genre; Sport has 2001-2009 only.
+    archive = {"Western": (4, 1), "Musical": (1, 6), "Noir": (2, 4), "War": (0, 2), "Family": (3, 3), "News": (7, 0)}
+    years = [(g, y) for g, (early, late) in archive.items() for y in [1991] * early + [2018] * late]
+    rows = [(tt(i), "tvSeries" if i % 2 else "movie", y, [g]) for i, (g, y) in enumerate([*years, ("Sport", 2004)])]
+    assert _growth(spark, rows) == [("Musical", 5), ("Noir", 2), ("War", 2), ("Family", 0), ("Western", -3)]
 
 
-def test_growth_zero_ties_by_genre(spark):
+def test_growth_leaves_out_incomplete_and_other_titles(spark):
     rows = [
-        (tt(1), "movie", 1995, ["Animation"]),
-        (tt(2), "movie", 2015, ["Animation"]),
-        (tt(3), "movie", 1995, ["Adventure"]),
-        (tt(4), "movie", 2015, ["Adventure"]),
+        (tt(1), "video", 2012, ["Noir"]),
+        (tt(2), None, 2012, ["Noir"]),
+        (tt(3), "tvSeries", None, ["Noir"]),
+        (tt(4), "tvSeries", 2012, None),
+        (tt(5), "tvSeries", 2012, ["Noir", "Musical"]),
     ]
-    assert _growth(spark, rows) == [("Adventure", 0), ("Animation", 0)]
+    assert _growth(spark, rows) == [("Musical", 1), ("Noir", 1)]
 
 
-def test_growth_other_types_ignored(spark):
-    rows = [(tt(1), "short", 1995, ["Comedy"]), (tt(2), "tvEpisode", 2015, ["Comedy"]), (tt(3), "Movie", 2015, ["Comedy"])]
-    assert _growth(spark, rows) == []
-
-
-def test_growth_thousand_generated_titles(spark):
-    genres = ["Drama", "Comedy", "Action", "Thriller", "Horror", "Documentary", "Sci-Fi", "Fantasy", "Mystery", "Romance"]
-    rows = []
-    for i in range(1, 1001):
-        g = i % 10
-        early_first = g < 5
-        year = (1995 if i % 3 == 0 else 2015) if early_first else (2015 if i % 3 == 0 else 1995)
-        rows.append((tt(i), "movie", year, [genres[g]]))
-    assert _growth(spark, rows) == [("Action", 34), ("Comedy", 34), ("Drama", 34), ("Horror", 34), ("Thriller", 32)]
+def test_growth_matches_a_plain_count(spark):
+    rng = random.Random(21)
+    genres = ["Noir", "Musical", "War", "Sport", "News", "Family", "Western"]
+    kinds = ["movie", "tvSeries", "short", "videoGame"]
+    rows = [(tt(i), rng.choice(kinds), rng.randrange(1980, 2030), rng.sample(genres, rng.randrange(4))) for i in range(700)]
+    change = Counter()
+    for _, kind, year, found in rows:
+        if kind in ("movie", "tvSeries"):
+            for genre in found:
+                change[genre] += (2010 <= year <= 2020) - (1990 <= year <= 2000)
+    assert _growth(spark, rows) == sorted(change.items(), key=lambda x: (-x[1], x[0]))[:5]
 
 
 def test_growth_period_edges_and_series(spark):
@@ -102,16 +84,29 @@ def _decades(spark, title_rows, rating_rows):
     return [(r.decade, r.rank, r.genre, r.weighted_rating) for r in df.orderBy("decade", "rank").collect()]
 
 
-def test_decades_minimum_group_size(spark):
-    t = [(tt(i), "movie", 1920, ["Horror"]) for i in range(3)] + [(tt(i), "movie", 1920, ["Sci-Fi"]) for i in range(3, 5)]
-    r = [(tt(i), 8.0, 100) for i in range(5)]
-    assert _decades(spark, t, r) == []
+def test_decades_need_five_titles_with_year_and_genre(spark):
+    # Noir has five titles of the 2010s, Musical four: its fifth lacks a year.
+    t = [(tt(i), "tvMovie", 2010 + i, ["Noir", "Musical"] if i < 4 else ["Noir"]) for i in range(5)]
+    t += [(tt(5), "tvMovie", None, ["Musical"]), (tt(6), "tvMovie", 2019, None)]
+    r = [(tt(i), 6.4, 30) for i in range(7)]
+    assert _decades(spark, t, r) == [(2010, 1, "Noir", 6.4)]
 
 
-def test_decades_nulls(spark):
-    t = [(tt(1), None, 1950, ["Drama"]), (tt(2), "movie", None, ["Drama"]), (tt(3), "movie", 1950, None)]
-    r = [(tt(i), 8.0, 100) for i in (1, 2, 3)]
-    assert _decades(spark, t, r) == []
+def test_decades_match_exact_arithmetic(spark):
+    rng = random.Random(22)
+    genres = ["Noir", "Musical", "War", "Sport", "News"]
+    t = [(tt(i), "movie", rng.randrange(1955, 1985), rng.sample(genres, 2)) for i in range(160)]
+    r = [(tt(i), rng.randrange(10, 101) / 10, rng.randrange(1, 5000)) for i in range(150)]
+    groups = defaultdict(list)
+    for (_, _, year, found), (_, rating, votes) in zip(t, r):
+        for genre in found:
+            groups[year // 10 * 10, genre].append((Fraction(str(rating)), votes))
+    means = {k: sum(a * v for a, v in x) / sum(v for _, v in x) for k, x in groups.items() if len(x) >= 5}
+    want = []
+    for decade in sorted({d for d, _ in means}):
+        best = sorted((-m, g) for (d, g), m in means.items() if d == decade)[:3]
+        want += [(decade, rank, g, pytest.approx(float(-m))) for rank, (m, g) in enumerate(best, 1)]
+    assert _decades(spark, t, r) == want
 
 
 def test_decades_null_type_is_counted(spark):
@@ -120,36 +115,6 @@ def test_decades_null_type_is_counted(spark):
     assert _decades(spark, t, r) == [(1950, 1, "Drama", 7.0)]
 
 
-def test_decades_weighting(spark):
-    groups = [
-        (["Drama", "Action"], [(8.0, 100), (8.5, 120), (8.2, 110), (8.4, 115)]),
-        (["Drama", "Thriller"], [(7.5, 150), (7.7, 130)]),
-        (["Action", "Thriller"], [(9.0, 200), (8.9, 190)]),
-        (["Thriller"], [(7.0, 80), (7.1, 85)]),
-    ]
-    t, r, i = [], [], 0
-    for genres, values in groups:
-        for rating, votes in values:
-            t.append((tt(i), "movie", 1940, genres))
-            r.append((tt(i), rating, votes))
-            i += 1
-    got = _decades(spark, t, r)
-    assert [g[2] for g in got] == ["Action", "Thriller", "Drama"]
-    for (_, _, _, value), expected in zip(got, [8.597605, 8.120359, 8.019310]):
-        assert value == pytest.approx(expected, abs=1e-4)
-
-
-def test_decades_edges(spark):
-    values = [(1989, 7.0, 100), (1990, 8.0, 150), (1990, 8.0, 110), (1990, 7.5, 160), (1999, 9.0, 200), (1999, 8.5, 90),
-              (2000, 8.5, 120), (2000, 7.0, 130), (2001, 7.5, 80), (2001, 8.0, 140), (2002, 7.8, 100)]
-    t = [(tt(i), "movie", y, ["Sci-Fi"]) for i, (y, _, _) in enumerate(values)]
-    r = [(tt(i), rating, votes) for i, (_, rating, votes) in enumerate(values)]
-    got = _decades(spark, t, r)
-    assert [(d, g) for d, _, g, _ in got] == [(1990, "Sci-Fi"), (2000, "Sci-Fi")]
-    assert got[0][3] == pytest.approx(8.232394, abs=1e-4)
-    assert got[1][3] == pytest.approx(7.77193, abs=1e-4)
-
-
 def test_decades_year_bounds_cut_and_unrated(spark):
     t, r, i = [], [], 0
     for year in (1899, 1900, 2029, 2030):
@@ -194,23 +159,25 @@ def _directors(spark, credits, people, votes=None):
     return [(x.director, x.avg_rating) for x in df.orderBy("rank").collect()]
 
 
-def test_directors_means(spark):
-    got = _directors(spark, {nm(1): [9.0, 8.6, 8.8], nm(2): [8.9, 9.1, 8.7]}, [(nm(1), "One"), (nm(2), "Two")])
-    assert [g[0] for g in got] == ["Two", "One"]
-    assert got[0][1] == pytest.approx(8.9, abs=1e-9) and got[1][1] == pytest.approx(8.8, abs=1e-9)
+def test_directors_qualify_by_three_acclaimed_titles(spark):
+    credits = {
+        nm(1): [9.9, 9.7, (9.8, 9_999)],  # one title lacks a vote
+        nm(2): [9.9, 9.7, 8.5],  # one rating is not above the threshold
+        nm(3): [8.6, 8.7, 9.4, 2.0],  # the bad title does not count
+        nm(4): [9.6, 8.8, 8.6],
+        nm(5): [9.6, 9.6, 9.6],  # has no name
+        nm(6): [8.7, 8.6, 9.4],  # a namesake with the mean of nm(3)
+    }
+    people = [(nm(1), "Ada"), (nm(2), "Bo"), (nm(3), "Cy"), (nm(4), "Di"), (nm(5), None), (nm(6), "Cy")]
+    assert _directors(spark, credits, people) == [("Di", 9.0), ("Cy", pytest.approx(8.9)), ("Cy", pytest.approx(8.9))]
 
 
-def test_directors_need_three_titles(spark):
-    assert _directors(spark, {nm(1): [9.0, 8.6]}, [(nm(1), "One")]) == []
-
-
-def test_directors_rating_must_exceed_threshold(spark):
-    assert _directors(spark, {nm(1): [8.5, 8.4, 9.0, 9.1]}, [(nm(1), "One")]) == []
-
-
-def test_directors_vote_threshold(spark):
-    got = _directors(spark, {nm(1): [(9.0, 9500), (8.6, 8000), (9.1, 7000), (9.2, 11000)]}, [(nm(1), "One")])
-    assert got == []
+def test_directors_share_titles_and_ties_go_by_name(spark):
+    c = [(tt(i), [nm(7), nm(8), nm(9)], None) for i in range(4)]
+    r = [(tt(i), 8.8 + i / 10, 12_345) for i in range(4)]
+    people = [(nm(7), "Zoe"), (nm(8), "Abe"), (nm(9), "Moe")]
+    df = reports.top_directors(names(spark, people), ratings(spark, r), crew(spark, c))
+    assert _pairs(df, "director", "avg_rating") == [(name, pytest.approx(8.95)) for name in ("Abe", "Moe", "Zoe")]
 
 
 def test_directors_exactly_ten_thousand_votes_qualify(spark):
@@ -218,35 +185,10 @@ def test_directors_exactly_ten_thousand_votes_qualify(spark):
     assert got == [("One", 9.0)]
 
 
-def test_directors_null_name_dropped(spark):
-    c = [(tt(1), [nm(1)], None), (tt(2), [nm(1), nm(6)], None), (tt(3), [nm(6)], None), (tt(4), [nm(6)], None)]
-    r = [(tt(1), 9.0, 10000), (tt(2), 8.6, 10000), (tt(3), 9.1, 10000), (tt(4), 8.9, 10000)]
-    df = reports.top_directors(names(spark, [(nm(1), None), (nm(6), "Six")]), ratings(spark, r), crew(spark, c))
-    got = [(x.director, x.avg_rating) for x in df.collect()]
-    assert len(got) == 1 and got[0][0] == "Six" and got[0][1] == pytest.approx(8.866667, abs=1e-4)
-
-
 def test_directors_null_named_with_three_titles_dropped(spark):
     assert _directors(spark, {nm(1): [9.0, 9.0, 9.0]}, [(nm(1), None)]) == []
 
 
-def test_directors_zero_values(spark):
-    got = _directors(spark, {nm(1): [(9.0, 15000), (9.0, 0), (0.0, 15000)]}, [(nm(1), "One")])
-    assert got == []
-
-
-def test_directors_ties_by_name(spark):
-    people = [(nm(3), "Gamma"), (nm(1), "Alpha"), (nm(2), "Beta")]
-    got = _directors(spark, {nm(3): [9.0] * 3, nm(1): [9.0] * 3, nm(2): [9.0] * 3}, people)
-    assert got == [("Alpha", 9.0), ("Beta", 9.0), ("Gamma", 9.0)]
-
-
-def test_directors_namesakes_stay_apart(spark):
-    got = _directors(spark, {nm(1): [9.0, 8.9, 9.1], nm(2): [9.2, 9.3, 9.4]}, [(nm(1), "Smith"), (nm(2), "Smith")])
-    assert [g[0] for g in got] == ["Smith", "Smith"]
-    assert got[0][1] == pytest.approx(9.3) and got[1][1] == pytest.approx(9.0)
-
-
 def test_directors_id_listed_twice_counts_twice(spark):
     c = [(tt(1), [nm(1), nm(1)], None), (tt(2), [nm(1)], None)]
     r = [(tt(1), 9.0, 20000), (tt(2), 8.7, 20000)]
@@ -274,57 +216,36 @@ def _crew_counts(spark, title_rows, crew_rows, people):
     return [(x.name, x.title_count) for x in df.orderBy("rank").collect()]
 
 
-def test_crew_ranking(spark):
-    counts = {"One": 5, "Two": 4, "Three": 3, "Four": 2, "Five": 2, "Six": 2, "Seven": 2, "Eight": 2, "Nine": 2, "Ten": 2}
-    t, c, people, i = [], [], [], 0
-    for p, (name, n) in enumerate(counts.items()):
-        people.append((nm(p), name))
-        for _ in range(n):
-            t.append((tt(i), "movie", 1996, ["Drama"]))
-            c.append((tt(i), [nm(p)], None))
-            i += 1
-    assert i == 26
-    expected = [("One", 5), ("Two", 4), ("Three", 3)] + [(n, 2) for n in ["Eight", "Five", "Four", "Nine", "Seven", "Six", "Ten"]]
-    assert _crew_counts(spark, t, c, people) == expected
-
-
-def test_crew_periods(spark):
-    years = [1995, 2005, 2015, 1994, 2001, 2014, 2021]
-    t = [(tt(i), "movie", y, None) for i, y in enumerate(years)]
-    c = [(tt(i), [nm(1)], None) for i in range(len(years))]
-    assert _crew_counts(spark, t, c, [(nm(1), "One")]) == [("One", 3)]
-
-
-def test_crew_null_year(spark):
-    t = [(tt(1), "movie", 1995, None), (tt(2), "movie", None, None), (tt(3), "movie", 2005, None)]
-    c = [(tt(i), [nm(1)], None) for i in (1, 2, 3)]
-    assert _crew_counts(spark, t, c, [(nm(1), "One")]) == [("One", 2)]
-
-
-def test_crew_null_lists(spark):
-    t = [(tt(1), "movie", 1995, None), (tt(2), "movie", 1995, None)]
-    c = [(tt(1), None, None), (tt(2), [nm(1)], None)]
-    assert _crew_counts(spark, t, c, [(nm(1), "One")]) == [("One", 1)]
+def test_crew_counts_match_a_plain_count(spark):
+    rng = random.Random(23)
+    people = [(nm(i), f"Person {i % 6}") for i in range(9)]  # three pairs of namesakes
+    t = [(tt(i), rng.choice(["movie", "short"]), rng.choice([None, *range(1992, 2024)]), None) for i in range(120)]
+    pick = lambda: rng.choice([None, rng.choices([p for p, _ in people], k=rng.randrange(5))])
+    c = [(tt(i), pick(), pick()) for i in range(120)]
+    periods = [*range(1995, 2001), *range(2005, 2011), *range(2015, 2021)]
+    counts = Counter(p for (_, _, year, _), (_, d, w) in zip(t, c) if year in periods for p in {*(d or []), *(w or [])})
+    want = sorted(((dict(people)[p], n) for p, n in counts.items()), key=lambda x: (-x[1], x[0]))
+    assert _crew_counts(spark, t, c, people) == want
 
 
-def test_crew_dual_role_counts_once(spark):
-    t = [(tt(1), "movie", 1995, None)]
-    c = [(tt(1), [nm(1)], [nm(1)])]
-    assert _crew_counts(spark, t, c, [(nm(1), "One")]) == [("One", 1)]
+@pytest.mark.parametrize(("year", "counted"), [(1994, 0), (2000, 1), (2001, 0), (2004, 0), (2010, 1), (2011, 0), (2020, 1)])
+def test_crew_period_borders(spark, year, counted):
+    got = _crew_counts(spark, [(tt(3), "tvSpecial", year, None)], [(tt(3), [nm(2)], [nm(2)])], [(nm(2), "Uma")])
+    assert got == [("Uma", 1)] * counted
 
 
-def test_crew_shared_titles(spark):
-    t = [(tt(i), "movie", 1995, None) for i in (1, 2, 3)]
-    c = [(tt(1), [nm(1)], None), (tt(2), [nm(1), nm(2)], None), (tt(3), [nm(1), nm(2), nm(3)], None)]
-    people = [(nm(1), "A"), (nm(2), "B"), (nm(3), "C")]
-    assert _crew_counts(spark, t, c, people) == [("A", 3), ("B", 2), ("C", 1)]
+def test_reports_on_empty_tables(spark):
+    t, r, c, n = titles(spark, []), ratings(spark, []), crew(spark, []), names(spark, [])
+    found = [reports.genre_growth(t), reports.genre_ratings_by_decade(t, r), reports.top_directors(n, r, c), reports.prolific_crew(t, n, c)]
+    assert [df.count() for df in found] == [0, 0, 0, 0]
 
 
-def test_crew_namesakes(spark):
-    t = [(tt(1), "movie", 1995, None), (tt(2), "movie", 1996, None)]
-    c = [(tt(1), [nm(1)], None), (tt(2), [nm(2)], None)]
-    people = [(nm(1), "Alex Johnson"), (nm(2), "Alex Johnson")]
-    assert _crew_counts(spark, t, c, people) == [("Alex Johnson", 1), ("Alex Johnson", 1)]
+def test_nested_decade_lists_come_in_order(spark):
+    t = [(tt(i), "movie", 1930 + 10 * (i // 10), ["Low" if i % 2 else "High"]) for i in range(40)]
+    r = [(tt(i), 3.0 if i % 2 else 7.0, 5) for i in range(40)]
+    rows = reports.nest_by_decade(reports.genre_ratings_by_decade(titles(spark, t).repartition(5), ratings(spark, r))).collect()
+    assert [row[0] for row in rows] == [1930, 1940, 1950, 1960]
+    assert all([entry[0] for entry in row[1]] == ["High", "Low"] for row in rows)
 
 
 def test_crew_writer_null_name_missing_id_and_repeated_title(spark):
