@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,8 @@ def rule_spans(text: str) -> list[Span]:
     """The spans (start, end, kind) that the fixed rules find."""
     spans = [(a, b, "email") for a, b in _emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             spans.append((*m.span(), "ip"))
     for m in CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])
@@ -62,8 +64,22 @@ def rule_spans(text: str) -> list[Span]:
     return spans
 
 
-def _overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(a < end and start < b for a, b, _ in spans)
+class Covered:
+    """The parts of a text that lie in spans, searched by bisection."""
+
+    def __init__(self, spans: Iterable[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end, _ in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
 
 
 def _surroundings(text: str, hints: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -79,15 +95,16 @@ def _surroundings(text: str, hints: list[tuple[int, int]]) -> Iterator[tuple[int
         end = stop
 
 
-def all_spans(text: str, model: SpanModel) -> list[Span]:
-    """The rules' spans and those that the model adds beside them."""
-    spans = rule_spans(text)
-    hints = [m.span() for m in HINT.finditer(text) if not _overlaps(*m.span(), spans)]
-    for start, stop in _surroundings(text, hints):
-        for a, b, kind in model.find(text[start:stop]):
-            if not _overlaps(a + start, b + start, spans):
-                spans.append((a + start, b + start, kind))
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+def added_spans(text: str, ruled: list[Span], model: SpanModel) -> list[Span]:
+    """The spans that the model adds beside those of the rules."""
+    covered = Covered(ruled)
+    hints = [m.span() for m in HINT.finditer(text) if not covered.touches(*m.span())]
+    found = [
+        (start + a, start + b, kind)
+        for start, stop in _surroundings(text, hints)
+        for a, b, kind in model.find(text[start:stop])
+    ]
+    return [span for span in found if not covered.touches(*span[:2])]
 
 
 def _other_forms(value: str, kind: str, rng: random.Random) -> tuple[str, bool]:
@@ -116,7 +133,7 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[str, list[Span]]]:
         inside = [(a - start, b - start, k) for a, b, k in spans if start <= a and b <= stop]
         part = text[start:stop]
         yield part, inside
-        if inside and not _overlaps(*inside[0][:2], inside[1:]):
+        if inside and not Covered(inside[1:]).touches(*inside[0][:2]):
             a, b, kind = inside[0]
             form, personal = _other_forms(part[a:b], kind, rng)
             moved = len(form) - (b - a)
@@ -149,9 +166,10 @@ def personal_spans(text: str | Column, model: SpanModel) -> Column:
         rows = []
         for value in texts:
             text = value.as_py() or ""
-            spans = all_spans(text, model) if HINT.search(text) or "." in text and IP.search(text) else []
-            ruled = set(rule_spans(text)) if spans else ()
-            rows.append([{"kind": k, "start": a, "end": b, "ruled": (a, b, k) in ruled} for a, b, k in spans])
+            ruled = rule_spans(text)
+            spans = [(*s, True) for s in ruled] + [(*s, False) for s in added_spans(text, ruled, model)]
+            spans.sort(key=lambda s: (s[0], KINDS.index(s[2])))
+            rows.append([{"kind": k, "start": a, "end": b, "ruled": r} for a, b, k, r in spans])
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("ruled", pa.bool_())])
         return pa.array(rows, pa.list_(kind))
 

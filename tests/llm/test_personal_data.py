@@ -22,6 +22,8 @@ ODD = [
     "a" * 50_000 + "@" + "b" * 50_000,
     "1" * 50_000,
     "anna.b@mail.example.com " * 30,
+    "+1    2    3    4 (    5 )    6    7    8    9    0",
+    "0" * 3000 + "1.2.3.4",
 ]
 
 
@@ -62,6 +64,10 @@ def test_rules_match_plain_expressions(spark):
 
 def test_very_long_runs_are_quick():
     assert [personal_data.rule_spans(t) for t in ODD[7:9]] == [[], []]
+    assert personal_data.rule_spans("0" * 50_000 + "1.2.3.4") == [(0, 50_007, "ip")]
+    many = "(974) 555-3436 or x@y.example.com " * 20_000
+    ruled = personal_data.rule_spans(many)
+    assert personal_data.added_spans(many, ruled, SpanModel(personal_data.KINDS)) == []
 
 
 def made_up(rng):
@@ -84,10 +90,11 @@ def test_the_model_finds_rewritten_forms_in_held_out_texts(spark):
             found = set(model.find(text))
             right, wrong, missed = right + len(found & set(labels)), wrong + len(found - set(labels)), missed + len(set(labels) - found)
     assert right / (right + missed) > 0.85 and right / (right + wrong) > 0.95
-    spans = personal_data.all_spans("é call (974) 555-3436 or mail x@y.example.com", model)
-    assert spans == [(7, 21, "phone"), (30, 45, "email")]
+    text = "é call (974) 555-3436 or mail x@y.example.com"
+    assert personal_data.rule_spans(text) == [(30, 45, "email")]
+    assert personal_data.added_spans(text, [(30, 45, "email")], model) == [(7, 21, "phone")]
 
 
 def test_nothing_to_learn(spark):
     model = personal_data.learn(spark.createDataFrame([("plain",), (None,)], "text string"))
-    assert personal_data.all_spans("974-555-3436", model) == []
+    assert personal_data.added_spans("974-555-3436", [], model) == []
