@@ -8,16 +8,19 @@ what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelframe import schemas
 from reelframe.plans import analytics, loading, model, network, refresh, reports, sketches, steps
 from reelframe.session import job_dir, shared_dir
 from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
-from reelframe.sources.tables import CommittedTable
+from reelframe.sources.tables import CommittedSet, CommittedTable
 
 
 def _cat(spark: SparkSession, catalog_dir: str) -> Catalog:
@@ -90,6 +93,11 @@ def prolific_crew_by_period(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return reports.prolific_crew_by_period(c.title_basics, c.name_basics, c.title_crew)
 
 
+def _catalog_job_dir(spark: SparkSession, job: str, catalog_dir: str) -> str:
+    """The folder where every run of a job for one catalog folder continues."""
+    return job_dir(spark, job, hashlib.sha256(catalog_dir.encode()).hexdigest()[:16])
+
+
 # --- loading, quarantine, export and merge --------------------------------
 
 
@@ -127,8 +135,9 @@ def dump_verdict_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def _merge(spark: SparkSession, catalog_dir: str, table: str) -> DataFrame:
+    """Merge the dump lines into what earlier runs for the same catalog folder published."""
     c = _cat(spark, catalog_dir)
-    return loading.merge_job(spark, c.table(table), c.dump_lines, table, job_dir(spark, "merge"))
+    return loading.merge_job(spark, c.table(table), c.dump_lines, table, _catalog_job_dir(spark, f"merge_{table}", catalog_dir))
 
 
 def merge_title_basics(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -337,11 +346,22 @@ def run_reports(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return refresh.run_reports(spark, {t: c.table(t) for t in schemas.CATALOG}, job_dir(spark, "reports"))
 
 
-def daily_refresh(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Merge every dump line into the catalog of catalog_dir and recompute the reports."""
+def daily_refresh(spark: SparkSession, catalog_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Merge one day's dump lines into the refreshed catalog and recompute the reports.
+
+    Without `day` it takes the last day on which lines arrived. Runs for the
+    same catalog folder continue from each other; the first one also merges
+    everything that arrived before its day.
+    """
     c = _cat(spark, catalog_dir)
-    out = f"{job_dir(spark, 'refresh')}/{uuid.uuid4().hex}"
-    return refresh.daily_refresh(spark, {t: c.table(t) for t in schemas.CATALOG}, c.dump_lines, out)
+    tables = {t: c.table(t) for t in schemas.CATALOG}
+    out = _catalog_job_dir(spark, "refresh", catalog_dir)
+    if day is None:
+        newest = c.dump_lines.agg(F.max(F.unix_seconds("received_at"))).first()[0]
+        day = dt.date(1970, 1, 1) + dt.timedelta(seconds=newest or 0)
+    if not CommittedSet.names(spark, out):
+        refresh.daily_refresh(spark, tables, refresh.lines_received_before(c.dump_lines, day), out)
+    return refresh.daily_refresh(spark, tables, c.dump_lines, out, day)
 
 
 # --- report steps over whole tables ---------------------------------------

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from reelframe import schemas
 from reelframe.functions import columns as C
 from reelframe.operators import relational as R
+from reelframe.session import shared_dir
 from reelframe.sources import dumps
-from reelframe.sources.tables import CommittedTable
+from reelframe.sources.tables import CommittedSet, CommittedTable
 
 # The update that wins per key: latest snapshot, then highest line number,
 # then greatest file name; the time a line was received plays no part.
@@ -128,7 +129,9 @@ def merge_incremental(target: DataFrame, versions: DataFrame | None, lines: Data
     """
     key = key_of(table)
     columns = schemas.CATALOG[table].fieldNames()
-    candidates = winning_updates_with_order(lines, table)
+    # Stored once, as both results are computed from it.
+    shared_dir(lines.sparkSession)
+    candidates = winning_updates_with_order(lines, table).checkpoint()
     order = F.struct(*[F.col(c) for c in WINNER_ORDER])
     if versions is None:
         effective = candidates
@@ -158,14 +161,22 @@ def merge(target: DataFrame, lines: DataFrame, table: str) -> DataFrame:
 
 
 def merge_job(spark: SparkSession, target: DataFrame, lines: DataFrame, table: str, out_root: str) -> DataFrame:
-    """Merge, publish the merged table and the quarantine, return the merged rows."""
-    source = schemas.SOURCE_OF_TABLE[table]
-    CommittedTable(spark, f"{out_root}/quarantine/{table}").replace(
-        dumps.quarantine_rows(lines.where(F.col("source") == F.lit(source)))
-    )
-    merged = CommittedTable(spark, f"{out_root}/{table}")
-    merged.replace(merge(target, lines, table))
-    return merged.read()
+    """Merge a delivery into the table published under out_root; return the merged rows.
+
+    The first delivery is merged into `target`. The merged table, the line
+    behind each merged row and the delivery's quarantine appear together.
+    """
+    versions = None
+    if table in CommittedSet.names(spark, out_root):
+        target = CommittedSet.read(spark, out_root, table)
+        versions = CommittedSet.read(spark, out_root, f"{table}_versions")
+    merged, versions = merge_incremental(target, versions, lines, table)
+    published = CommittedSet(spark, out_root)
+    rows = published.stage(table, merged)
+    published.stage(f"{table}_versions", versions)
+    published.stage("quarantine", dumps.quarantine_rows(lines.where(F.col("source") == F.lit(schemas.SOURCE_OF_TABLE[table]))))
+    published.commit()
+    return rows
 
 
 # --- change reports -------------------------------------------------------

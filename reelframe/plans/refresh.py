@@ -86,6 +86,11 @@ def reports_from_text_files(spark: SparkSession, files: dict[str, str], out_root
     return reduce(DataFrame.unionByName, parts)
 
 
+def lines_received_before(lines: DataFrame, day: dt.date) -> DataFrame:
+    """Dump lines that arrived before a UTC calendar day."""
+    return lines.where(F.col("received_at") < F.lit(dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)))
+
+
 def lines_received_on(lines: DataFrame, day: dt.date) -> DataFrame:
     """Dump lines that arrived on one UTC calendar day."""
     start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
@@ -103,9 +108,8 @@ def daily_refresh(spark: SparkSession, tables: dict[str, DataFrame], lines: Data
     line versions, the day's quarantine and the four reports as one set.
     Returns (table, rows) per published table.
     """
-    previous = CommittedSet.latest(spark, out_root)
     versions = {}
-    if previous and all(t in previous for t in schemas.CATALOG):
+    if CommittedSet.names(spark, out_root).issuperset(schemas.CATALOG):
         tables = {t: CommittedSet.read(spark, out_root, t) for t in schemas.CATALOG}
         versions = {t: CommittedSet.read(spark, out_root, f"{t}_versions") for t in schemas.CATALOG}
     todays = lines if day is None else lines_received_on(lines, day)

@@ -1,120 +1,69 @@
 """Parquet tables that are replaced or extended atomically through a commit log.
 
 A write goes to a fresh folder that no reader looks at; only after Spark has
-committed it is one small record appended to ``_commits``. Readers list the
-commit records and read only the folders they name, so a job that stops
-part-way leaves nothing visible, and a rerun publishes a new version instead
-of deleting the old one. Nothing is ever removed.
-
-* ``replace`` publishes a whole new version (batch jobs).
-* ``append(version=...)`` adds a slice keyed by a version string, such as a
-  streaming micro-batch id; a replayed slice supersedes its earlier attempt,
-  so a restarted stream never duplicates rows.
+committed it is one small record added to ``_commits``. Readers see only the
+folders that these records name, so a job that stops part-way leaves nothing
+visible, and a rerun publishes a new version instead of deleting the old one.
+
+* A whole version replaces everything before it (batch jobs).
+* A slice adds rows under a version string, such as a micro-batch id. A slice
+  that is written again supersedes its earlier attempt, so a restarted stream
+  never duplicates rows.
+
+Slices are folded together as they gather: every ``FOLD_AFTER`` parts of one
+level become one part of the next. Readers therefore open a bounded number of
+folders however long a stream runs, and each row is rewritten only a few times.
+Commits are ordered by their number, not by a clock. One writer at a time is
+expected per folder.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
 import uuid
+from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType(), False),
-        T.StructField("attempt", T.StringType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("path", T.StringType(), False),
-        T.StructField("schema_json", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-    ]
-)
+_COMMIT = "number long, version string, attempt string, whole boolean, tables string"
+FOLD_AFTER = 50
 
+Fold = Callable[[DataFrame], DataFrame]
 
-class CommittedTable:
-    """A table folder whose visible content is defined by its commit log."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _write(self, df: DataFrame, version: str, kind: str, partition_by=None) -> str:
-        attempt = uuid.uuid4().hex
-        path = f"{self.root}/data/version={version}/attempt={attempt}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        record = (version, attempt, kind, path, df.schema.json(), _dt.datetime.now(_dt.timezone.utc))
-        (
-            self.spark.createDataFrame([record], _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self._log)
-        )
-        return path
-
-    def replace(self, df: DataFrame, partition_by=None) -> str:
-        """Publish df as the whole content of the table."""
-        version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return self._write(df, version, "replace", partition_by)
 
-    def append(self, df: DataFrame, version: str, partition_by=None) -> str:
-        """Add df as the slice `version`; a later attempt of it replaces this one."""
-        return self._write(df, version, "append", partition_by)
-
-    def _commits(self) -> list:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+def _commits(spark: SparkSession, root: str) -> list[Row]:
+    """The newest whole version and the slices after it, one attempt each."""
+    try:
+        log = spark.read.schema(_COMMIT).parquet(f"{root}/_commits")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        # The log holds one small record per write; it is metadata, not data.
-        return log.orderBy("committed_at", "attempt").collect()
-
-    def exists(self) -> bool:
-        return bool(self._commits())
-
-    def visible_paths(self) -> tuple[list[str], str | None]:
-        commits = self._commits()
-        last_replace = None
-        for i, c in enumerate(commits):
-            if c.kind == "replace":
-                last_replace = i
-        if last_replace is not None:
-            commits = commits[last_replace:]
-        latest_attempt: dict[str, object] = {}
-        for c in commits:
-            latest_attempt[c.version] = c
-        chosen = list(latest_attempt.values())
-        schema = chosen[-1].schema_json if chosen else None
-        return [c.path for c in chosen], schema
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        paths, schema_json = self.visible_paths()
-        if schema is None and schema_json is not None:
-            schema = T.StructType.fromJson(json.loads(schema_json))
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"no committed data under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return []
+    start = log.where("whole").agg(F.max("number")).first()[0] or 0
+    visible: dict[str, Row] = {}
+    for commit in log.where(F.col("number") >= start).orderBy("number", "attempt").collect():
+        if commit.whole:
+            visible.clear()
+        visible[commit.version] = commit
+    return list(visible.values())
 
 
-def read_committed(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    return CommittedTable(spark, root).read(schema)
+def _parts(commits: list[Row]) -> dict[str, list[dict]]:
+    """The parts (path, schema, level) of every table."""
+    parts: dict[str, list[dict]] = {}
+    for commit in commits:
+        for name, written in json.loads(commit.tables).items():
+            parts.setdefault(name, []).extend(written)
+    return parts
 
 
-def add_batch_column(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+def _rows(spark: SparkSession, parts: list[dict], schema: T.StructType | None = None) -> DataFrame:
+    schema = schema or T.StructType.fromJson(parts[-1]["schema"])
+    return spark.read.schema(schema).parquet(*[p["path"] for p in parts])
 
 
 class CommittedSet:
@@ -122,60 +71,98 @@ class CommittedSet:
 
     ``stage`` writes one table of the set to a fresh folder and returns it
     read back (so later tables of the set can be computed from stored data
-    rather than recomputed); ``commit`` then appends one record naming every
+    rather than recomputed); ``commit`` then adds one record naming every
     staged table. Until then readers keep seeing the previous set.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: str | None = None):
-        """version names a slice of an appended set (e.g. a micro-batch id);
-        without it the set is a new whole version."""
+        """`version` names a slice; without it the set is a new whole version."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._kind = "set" if version is None else "slice"
-        self._version = version or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self._whole = version is None
         self._attempt = uuid.uuid4().hex
-        self._staged: dict[str, tuple[str, str]] = {}
+        self._version = version or self._attempt
+        self._staged: dict[str, list[dict]] = {}
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
+    def _write(self, name: str, df: DataFrame, level: int = 0) -> dict:
+        path = f"{self.root}/data/version={self._version}/attempt={self._attempt}/{name}-{level}"
+        df.write.mode("errorifexists").parquet(path)
+        return {"path": path, "schema": df.schema.jsonValue(), "level": level}
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/data/version={self._version}/attempt={self._attempt}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        self._staged[name] = (path, df.schema.json())
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def commit(self) -> None:
-        record = (
-            self._version,
-            self._attempt,
-            self._kind,
-            json.dumps(self._staged),
-            "",
-            _dt.datetime.now(_dt.timezone.utc),
-        )
-        self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        self._staged[name] = [self._write(name, df)]
+        return _rows(self.spark, self._staged[name])
+
+    def commit(self, folds: dict[str, Fold] | None = None) -> None:
+        """Publish the staged tables.
+
+        `folds` names, for tables whose slices supersede or add to each other,
+        the function that combines their rows when slices are folded. It must
+        give the same result whichever parts are combined first.
+        """
+        commits = _commits(self.spark, self.root)
+        number = max((c.number for c in commits), default=0) + 1
+        earlier = [c for c in commits if c.version != self._version]
+        if not self._whole and len(earlier) > FOLD_AFTER:
+            folded = CommittedSet(self.spark, self.root)
+            for name, parts in _parts(earlier).items():
+                folded._staged[name] = folded._fold(name, parts, (folds or {}).get(name))
+            folded._publish(number)
+            number += 1
+        self._publish(number)
+
+    def _fold(self, name: str, parts: list[dict], fold: Fold | None) -> list[dict]:
+        for level in count():
+            same = [p for p in parts if p["level"] == level]
+            if len(same) < FOLD_AFTER:
+                return parts
+            rows = _rows(self.spark, same)
+            combined = self._write(name, fold(rows) if fold else rows, level + 1)
+            parts = [p for p in parts if p["level"] != level] + [combined]
+
+    def _publish(self, number: int) -> None:
+        record = (number, self._version, self._attempt, self._whole, json.dumps(self._staged))
+        self.spark.createDataFrame([record], _COMMIT).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     @staticmethod
-    def latest(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]:
-        """name -> (path, schema json) of the newest committed whole set, or {}."""
-        commits = [c for c in CommittedTable(spark, root)._commits() if c.kind == "set"]
-        return json.loads(commits[-1].path) if commits else {}
+    def names(spark: SparkSession, root: str) -> set[str]:
+        """The tables that are published under `root`."""
+        return set(_parts(_commits(spark, root.rstrip("/"))))
 
     @staticmethod
-    def read_slices(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-        """Union of table `name` over all committed slices, one attempt per slice."""
-        latest: dict[str, dict] = {}
-        for c in CommittedTable(spark, root)._commits():
-            if c.kind == "slice":
-                latest[c.version] = json.loads(c.path)
-        paths = [staged[name][0] for staged in latest.values() if name in staged]
-        if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
+    def read(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """A published table. One that was never written is empty if `schema` is given."""
+        parts = _parts(_commits(spark, root.rstrip("/"))).get(name)
+        if parts:
+            return _rows(spark, parts, schema)
+        if schema is None:
+            raise FileNotFoundError(f"no committed table {name} under {root}")
+        return spark.createDataFrame([], schema)
 
-    @staticmethod
-    def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-        path, schema_json = CommittedSet.latest(spark, root)[name]
-        return spark.read.schema(T.StructType.fromJson(json.loads(schema_json))).parquet(path)
+
+class CommittedTable:
+    """A single table with a commit log of its own."""
+
+    NAME = "rows"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def replace(self, df: DataFrame) -> None:
+        """Publish df as the whole content of the table."""
+        published = CommittedSet(self.spark, self.root)
+        published.stage(self.NAME, df)
+        published.commit()
+
+    def append(self, df: DataFrame, version: str, fold: Fold | None = None) -> None:
+        """Add df as the slice `version`; a later attempt of it replaces this one."""
+        published = CommittedSet(self.spark, self.root, version)
+        published.stage(self.NAME, df)
+        published.commit({self.NAME: fold} if fold else None)
+
+    def exists(self) -> bool:
+        return bool(CommittedSet.names(self.spark, self.root))
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        return CommittedSet.read(self.spark, self.root, self.NAME, schema)

@@ -84,7 +84,7 @@ def load_dump(lines: DataFrame, out_root: str, checkpoint: str, available_now: b
         )
         out.stage("quarantine", bad)
         out.stage("_routed", checked.groupBy("source", "verdict").agg(F.count(F.lit(1)).alias("lines")))
-        out.commit()
+        out.commit({"_routed": _line_totals})
         checked.unpersist()
 
     return _start(lines, handle, checkpoint, available_now=available_now)
@@ -109,18 +109,21 @@ _QUARANTINE = T.StructType(
 )
 
 
+def _line_totals(routed: DataFrame) -> DataFrame:
+    return routed.groupBy("source", "verdict").agg(F.sum("lines").cast("long").alias("lines"))
+
+
 def read_load_dump_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """(source, verdict, lines): rows routed to each sink over the whole stream."""
-    routed = CommittedSet.read_slices(spark, out_root, "_routed", _ROUTED)
-    return routed.groupBy("source", "verdict").agg(F.sum("lines").cast("long").alias("lines"))
+    return _line_totals(CommittedSet.read(spark, out_root, "_routed", _ROUTED))
 
 
 def read_load_dump_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """A typed sink ('title_basics', ...) with line_id, or 'quarantine'."""
     if name == "quarantine":
-        return CommittedSet.read_slices(spark, out_root, name, _QUARANTINE)
+        return CommittedSet.read(spark, out_root, name, _QUARANTINE)
     schema = T.StructType([T.StructField("line_id", T.LongType()), *schemas.CATALOG[name].fields])
-    return CommittedSet.read_slices(spark, out_root, name, schema)
+    return CommittedSet.read(spark, out_root, name, schema)
 
 
 # --- latest_ratings -------------------------------------------------------
@@ -130,7 +133,8 @@ def latest_ratings(lines: DataFrame, out_root: str, checkpoint: str, available_n
     """Upsert the current rating per tconst; the newest snapshot wins, not the latest arrival.
 
     A streaming max_by aggregate keeps one winner per title in the state
-    store; each batch appends the titles whose winner changed.
+    store; each batch appends the titles whose winner changed, and the sink
+    folds these changes into a current table as they gather.
     """
     valid = dumps.parse_source(lines, "title.ratings", "quarantine", keep=WINNER_ORDER)
     winners = valid.groupBy("tconst").agg(
@@ -140,15 +144,18 @@ def latest_ratings(lines: DataFrame, out_root: str, checkpoint: str, available_n
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        CommittedTable(batch.sparkSession, f"{out_root}/latest_ratings").append(rows, _version(batch_id))
+        CommittedTable(batch.sparkSession, f"{out_root}/latest_ratings").append(rows, _version(batch_id), _newest_ratings)
 
     return _start(changed, handle, checkpoint, mode="update", available_now=available_now)
 
 
+def _newest_ratings(changes: DataFrame) -> DataFrame:
+    return R.latest_per_key(changes, ["tconst"], ("batch_id",), ["averageRating", "numVotes", "snapshot_at", "batch_id"])
+
+
 def read_latest_ratings(spark: SparkSession, out_root: str) -> DataFrame:
-    """(tconst, averageRating, numVotes, snapshot_at): the current table, merged on read."""
-    log = CommittedTable(spark, f"{out_root}/latest_ratings").read()
-    return R.latest_per_key(log, ["tconst"], ("batch_id",), ["averageRating", "numVotes", "snapshot_at"])
+    """(tconst, averageRating, numVotes, snapshot_at): the current table."""
+    return _newest_ratings(CommittedTable(spark, f"{out_root}/latest_ratings").read()).drop("batch_id")
 
 
 # --- daily_line_counts ----------------------------------------------------
@@ -173,52 +180,51 @@ def daily_line_counts(lines: DataFrame, out_root: str, checkpoint: str, late_lim
                 F.count(F.when(F.col("verdict") != F.lit(dumps.OK), 1)).alias("bad_lines"),
             )
         )
-        CommittedTable(batch.sparkSession, f"{out_root}/daily_line_counts").append(counted, _version(batch_id))
+        CommittedTable(batch.sparkSession, f"{out_root}/daily_line_counts").append(counted, _version(batch_id), _daily_totals)
 
     return _start(first, handle, checkpoint, available_now=available_now)
 
 
-def read_daily_line_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    log = CommittedTable(spark, f"{out_root}/daily_line_counts").read()
-    return log.groupBy("source", "snapshot_date").agg(
+def _daily_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("source", "snapshot_date").agg(
         F.sum("lines").cast("long").alias("lines"), F.sum("bad_lines").cast("long").alias("bad_lines")
     )
 
 
-# --- dedupe_lines ---------------------------------------------------------
-
-_LINE_SCHEMA = schemas.DUMP_LINES
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+def read_daily_line_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    return _daily_totals(CommittedTable(spark, f"{out_root}/daily_line_counts").read())
 
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy (received_at, then line_id) of a line not emitted before."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["received_at", "line_id"], kind="stable")
-    state.update((True,))
-    yield rows.iloc[:1]
+# --- dedupe_lines ---------------------------------------------------------
 
 
 def dedupe_lines(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each (file, line_no) downstream once: the first received copy.
 
-    Keyed state records which lines were emitted; within a batch the earliest
-    copy wins, so batch boundaries do not change the result.
+    A streaming aggregate keeps the time of the micro-batch that first held a
+    line; only lines first seen in the current one pass. Within a batch the
+    earliest copy wins (received_at, then line_id).
     """
-    first = lines.groupBy("file", "line_no").applyInPandasWithState(
-        _first_copy, _LINE_SCHEMA, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    now = F.current_timestamp()
+    first = (
+        lines.withColumn("_seen", now)
+        .groupBy("file", "line_no")
+        .agg(
+            F.min_by(F.struct(*schemas.DUMP_LINES.fieldNames()), F.struct("received_at", "line_id")).alias("_first"),
+            F.min("_seen").alias("_seen"),
+        )
+        .where(F.col("_seen") == now)
+        .select("_first.*")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         CommittedTable(batch.sparkSession, f"{out_root}/dedupe_lines").append(batch, _version(batch_id))
 
-    return _start(first, handle, checkpoint, available_now=available_now)
+    return _start(first, handle, checkpoint, mode="update", available_now=available_now)
 
 
 def read_dedupe_lines(spark: SparkSession, out_root: str) -> DataFrame:
-    return CommittedTable(spark, f"{out_root}/dedupe_lines").read().select(*_LINE_SCHEMA.fieldNames())
+    return CommittedTable(spark, f"{out_root}/dedupe_lines").read(schemas.DUMP_LINES)
 
 
 # --- rating_alerts --------------------------------------------------------
@@ -294,16 +300,20 @@ def rating_alerts(lines: DataFrame, out_root: str, checkpoint: str, available_no
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        CommittedTable(batch.sparkSession, f"{out_root}/rating_alerts").append(rows, _version(batch_id))
+        CommittedTable(batch.sparkSession, f"{out_root}/rating_alerts").append(rows, _version(batch_id), _newest_alerts)
 
     return _start(alerts, handle, checkpoint, mode="update", available_now=available_now)
 
 
+def _newest_alerts(changes: DataFrame) -> DataFrame:
+    """For each title, the alert list of its latest batch."""
+    latest = changes.groupBy("tconst").agg(F.max("batch_id").alias("batch_id"))
+    return changes.join(latest, ["tconst", "batch_id"], "left_semi")
+
+
 def read_rating_alerts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current alerts: for each title, the alert list of its latest batch."""
-    log = CommittedTable(spark, f"{out_root}/rating_alerts").read()
-    latest = log.groupBy("tconst").agg(F.max("batch_id").alias("batch_id"))
-    current = log.join(latest, ["tconst", "batch_id"], "inner")
+    """The current alerts of every title."""
+    current = _newest_alerts(CommittedTable(spark, f"{out_root}/rating_alerts").read())
     return current.where(F.col("at_us").isNotNull()).select(
         "tconst", F.timestamp_micros("at_us").alias("snapshot_at"), "old_rating", "new_rating", "delta"
     )
@@ -334,14 +344,17 @@ def new_title_counts(lines: DataFrame, titles: DataFrame, out_root: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        CommittedTable(batch.sparkSession, f"{out_root}/new_titles").append(rows, _version(batch_id))
+        CommittedTable(batch.sparkSession, f"{out_root}/new_titles").append(rows, _version(batch_id), _newest_titles)
 
     return _start(out, handle, checkpoint, mode="update", available_now=available_now)
 
 
+def _newest_titles(changes: DataFrame) -> DataFrame:
+    return R.latest_per_key(changes, ["tconst"], ("batch_id",), ["snapshot_at", "is_movie", "batch_id"])
+
+
 def read_new_title_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    log = CommittedTable(spark, f"{out_root}/new_titles").read()
-    current = R.latest_per_key(log, ["tconst"], ("batch_id",), ["snapshot_at", "is_movie"])
+    current = _newest_titles(CommittedTable(spark, f"{out_root}/new_titles").read())
     return current.groupBy(_snapshot_date().alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("new_titles"), F.count(F.when(F.col("is_movie"), 1)).alias("new_movies")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from reelframe import schemas
 from reelframe.plans import loading, refresh, reports
 from reelframe.sources.catalog import Catalog
@@ -29,10 +31,10 @@ def test_run_reports_writes_the_four_reports(spark, data_root, scratch):
 def test_unfinished_set_stays_invisible(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     refresh.run_reports(spark, _tables(spark, folder), scratch)
-    before = CommittedSet.latest(spark, scratch)
+    before = CommittedSet.read(spark, scratch, "genre_growth").collect()
     pending = CommittedSet(spark, scratch)
     pending.stage("genre_growth", spark.createDataFrame([], "rank int, genre string, growth bigint"))
-    assert CommittedSet.latest(spark, scratch) == before
+    assert CommittedSet.read(spark, scratch, "genre_growth").collect() == before
 
 
 def test_daily_refresh_merges_then_reports(spark, data_root, scratch):
@@ -97,3 +99,25 @@ def test_late_line_of_older_snapshot_does_not_override_next_day(spark, scratch):
     refresh.daily_refresh(spark, empty, lines, root, day=day2.date())
     rows = [(r.tconst, float(r.averageRating), r.numVotes) for r in CommittedSet.read(spark, root, "title_ratings").collect()]
     assert rows == [("tt0000001", 8.0, 100)]
+
+
+def test_merges_build_on_the_last_delivery(spark, scratch):
+    import datetime as dt
+
+    # Made-up dump lines: the second delivery brings a new title, an invalid
+    # line and a late line of an older snapshot.
+    def line(i, day, text):
+        at = dt.datetime(2026, 10, day, tzinfo=dt.timezone.utc)
+        return (i, "title.ratings", f"ratings/{day}", at, at, i, text)
+
+    first = [line(1, 5, "tt1\t8.0\t100"), line(2, 5, "tt2\t7.0\t10")]
+    second = [line(3, 3, "tt1\t5.0\t50"), line(4, 6, "tt3\t6.0\t60"), line(5, 6, "tt4\tbad\t1")]
+    target = spark.createDataFrame([("tt0", Decimal("5.0"), 9), *[("tt2", Decimal("6.0"), 1)] * 2], schemas.TITLE_RATINGS)
+    for lines in (first, second, second):
+        delivery = spark.createDataFrame(lines, schemas.DUMP_LINES)
+        merged = loading.merge_job(spark, target, delivery, "title_ratings", scratch)
+    rows = sorted((r.tconst, r.numVotes) for r in merged.collect())
+    assert rows == [("tt0", 9), ("tt1", 100), ("tt2", 10), ("tt3", 60)]
+    assert [r.line_id for r in CommittedSet.read(spark, scratch, "quarantine").collect()] == [5]
+    at_once = loading.merge(target, spark.createDataFrame(first + second, schemas.DUMP_LINES), "title_ratings")
+    assert sorted((r.tconst, r.numVotes) for r in at_once.collect()) == rows

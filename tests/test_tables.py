@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelframe.sources import tables
 from reelframe.sources.tables import CommittedSet, CommittedTable
 
 SCHEMA = "k int, v string"
@@ -49,7 +51,7 @@ def test_set_becomes_visible_at_commit(spark, scratch):
     root = f"{scratch}/s"
     first = CommittedSet(spark, root)
     first.stage("x", spark.createDataFrame([(1, "a")], SCHEMA))
-    assert CommittedSet.latest(spark, root) == {}
+    assert CommittedSet.names(spark, root) == set()
     first.commit()
     second = CommittedSet(spark, root)
     second.stage("x", spark.createDataFrame([(2, "b")], SCHEMA))
@@ -66,5 +68,23 @@ def test_set_slices_union_one_attempt_each(spark, scratch):
         part.commit()
     unfinished = CommittedSet(spark, root, version="000000000002")
     unfinished.stage("x", spark.createDataFrame([(3, "c")], SCHEMA))
-    got = CommittedSet.read_slices(spark, root, "x", spark.createDataFrame([], SCHEMA).schema)
+    got = CommittedSet.read(spark, root, "x")
     assert _rows(got) == [(1, "a"), (2, "b")]
+
+
+def test_slices_fold_into_few_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER", 2)
+    plain, summed = CommittedTable(spark, f"{scratch}/plain"), CommittedTable(spark, f"{scratch}/summed")
+
+    def total(df):
+        return df.groupBy("v").agg(F.sum("k").cast("int").alias("k")).select("k", "v")
+
+    for i in range(9):
+        rows = spark.createDataFrame([(i, "a")], SCHEMA)
+        plain.append(rows, f"{i:03d}")
+        summed.append(rows, f"{i:03d}", total)
+    # The last slice is written again, as a restarted stream does.
+    summed.append(spark.createDataFrame([(8, "a")], SCHEMA), "008", total)
+    assert _rows(plain.read()) == [(i, "a") for i in range(9)]
+    assert _rows(total(summed.read())) == [(36, "a")]
+    assert len(tables._parts(tables._commits(spark, summed.root))["rows"]) < 6
