@@ -110,11 +110,11 @@ def _links_of_sorted(batches: Iterator[pa.RecordBatch], distance: int) -> Iterat
     for each of the further masks.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("mask", pa.int64())])
-    crowded: tuple[int, int] | None = None
+    # The crowded bucket that the last batch ended in; its further rows are dealt out again too.
+    continued: np.ndarray | None = None
     rest = np.empty((0, 3), np.int64)
 
     def link_rows(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        nonlocal crowded
         new = np.flatnonzero(np.any(rows[1:, :2] != rows[:-1, :2], axis=1)) + 1
         borders = np.concatenate([[0], new, [len(rows)]])
         sizes = np.diff(borders)
@@ -126,10 +126,9 @@ def _links_of_sorted(batches: Iterator[pa.RecordBatch], distance: int) -> Iterat
             at = np.flatnonzero(close & (bucket[shift:] == bucket[:-shift]) & small[shift:])
             found.append(np.stack([values[at], values[at + shift]], axis=1))
         for i in np.flatnonzero(sizes > SMALL_BUCKET).tolist():
-            members, where = values[borders[i] : borders[i + 1]], tuple(rows[borders[i], :2].tolist())
-            if len(members) > CROWDED_BUCKET or where == crowded:
-                crowded = where
-                yield from deal_again(members, where[0])
+            members = values[borders[i] : borders[i + 1]]
+            if len(members) > CROWDED_BUCKET:
+                yield from deal_again(members, int(rows[borders[i], 0]))
             elif links := list(_connections(members, distance)):
                 found.append(np.array(links, np.int64))
         pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
@@ -143,16 +142,22 @@ def _links_of_sorted(batches: Iterator[pa.RecordBatch], distance: int) -> Iterat
 
     for batch in batches:
         rows = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns], axis=1)
+        if continued is not None:
+            same = np.all(rows[:, :2] == continued, axis=1)
+            if same.any():
+                yield from deal_again(rows[same, 2], int(continued[0]))
+            rows = rows[~same]
         if not len(rows):
             continue
         rows = np.concatenate([rest, rows])
-        same = np.all(rows[:, :2] == rows[-1, :2], axis=1)
-        last = len(rows) - int(same.sum())
-        if len(rows) - last > CROWDED_BUCKET or tuple(rows[-1, :2].tolist()) == crowded:
-            crowded, last = tuple(rows[-1, :2].tolist()), len(rows)
+        last = len(rows) - int(np.all(rows[:, :2] == rows[-1, :2], axis=1).sum())
         if last:
             yield from link_rows(rows[:last])
-        rest = rows[last:]
+        rest, continued = rows[last:], None
+        if len(rest) > CROWDED_BUCKET:
+            continued = rest[0, :2]
+            yield from deal_again(rest[:, 2], int(continued[0]))
+            rest = rest[:0]
     if len(rest):
         yield from link_rows(rest)
 

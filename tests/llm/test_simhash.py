@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -79,6 +81,20 @@ def test_crowded_buckets_are_dealt_out_again(spark, monkeypatch):
         assert [roots.get(v, v) for v in values] == [values[i] for i in plain_components(values)]
 
 
+@pytest.mark.parametrize("size", [7, 23, 64])
+def test_crowded_buckets_go_on_in_the_next_batch(monkeypatch, size):
+    monkeypatch.setattr(simhash, "CROWDED_BUCKET", 20)
+    # Two crowded buckets in a row, then a small one.
+    buckets = {(1, 0): range(0, 90, 2), (1, 1): range(1, 75, 2), (2, 0): (4, 12)}
+    rows = np.array([(*where, value) for where, values in buckets.items() for value in values], np.int64)
+    batches = [pa.record_batch(list(rows[i : i + size].T), ["mask", "key", "fingerprint"]) for i in range(0, len(rows), size)]
+    found = [r for batch in simhash._links_of_sorted(iter(batches), 3) for r in batch.to_pylist()]
+    masks = [1 | simhash._signed(mask) for mask in simhash.covering_masks(range(1, 64), 3)]
+    dealt = sorted((r["mask"], r["a"]) for r in found if r["b"] is None)
+    assert dealt == sorted((mask, value) for mask in masks for value in [*buckets[1, 0], *buckets[1, 1]])
+    assert [{r["a"], r["b"]} for r in found if r["b"] is not None] == [{4, 12}]
+
+
 def test_long_chains_become_one_component(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1001, 1001), (1001, 1000)]
     got = {r["node"]: r["root"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
