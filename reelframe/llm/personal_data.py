@@ -29,6 +29,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What the rules may have missed: many digits close together, or an address.
 HINT = re.compile(r"(?:[0-9][^0-9\n]{0,3}){6}[0-9]|@|[(\[]at[)\]]|\x20at\x20[^\s]+\x20dot\x20")
 REACH = 40
+# Longer stretches of text are read in parts, which bounds the memory for candidates.
+PART = 1000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -82,28 +84,60 @@ class Covered:
         return before > 0 and self.ends[before - 1] > start
 
 
+def _trimmed(text: str, start: int, a: int, b: int, stop: int) -> tuple[int, int]:
+    """The stretch from start to stop around a and b, cut at blanks where there are some."""
+    first, last = text.find(" ", start, a), text.rfind(" ", b, stop)
+    return first if start and first >= 0 else start, last if stop < len(text) and last >= 0 else stop
+
+
 def _surroundings(text: str, hints: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Stretches of text around hints, each beginning and ending at a blank where one is near."""
+    """Stretches of text that hold every hint with what is around it; overlapping ones become one."""
+    groups: list[list[int]] = []
+    for a, b in hints:
+        if groups and a - REACH <= groups[-1][1] + REACH:
+            groups[-1][1] = b
+        else:
+            groups.append([a, b])
+    for a, b in groups:
+        yield _trimmed(text, max(0, a - REACH), a, b, min(len(text), b + REACH))
+
+
+def _short_samples(text: str, hints: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Short separate stretches around hints to learn from; not every hint gets one."""
     end = 0
     for a, b in hints:
         start, stop = max(end, a - REACH), min(len(text), b + REACH)
         if a < end:
             continue
-        start = text.find(" ", start, a) if start and text.find(" ", start, a) >= 0 else start
-        stop = text.rfind(" ", b, stop) if stop < len(text) and text.rfind(" ", b, stop) >= 0 else stop
-        yield start, stop
-        end = stop
+        start, end = _trimmed(text, start, a, b, stop)
+        yield start, end
+
+
+def _read(text: str, start: int, stop: int, model: SpanModel) -> Iterator[Span]:
+    """The model's spans in a stretch of text.
+
+    Parts of a long stretch overlap, and a span counts where the part shows
+    what is around it.
+    """
+    settled = start
+    while True:
+        end = min(stop, start + PART)
+        border = end if end == stop else end - 2 * REACH
+        for a, b, kind in model.find(text[start:end]):
+            if settled <= start + a < border:
+                settled = start + b
+                yield start + a, start + b, kind
+        if end == stop:
+            return
+        settled = max(settled, border)
+        start = settled - 2 * REACH
 
 
 def added_spans(text: str, ruled: list[Span], model: SpanModel) -> list[Span]:
     """The spans that the model adds beside those of the rules."""
     covered = Covered(ruled)
     hints = [m.span() for m in HINT.finditer(text) if not covered.touches(*m.span())]
-    found = [
-        (start + a, start + b, kind)
-        for start, stop in _surroundings(text, hints)
-        for a, b, kind in model.find(text[start:stop])
-    ]
+    found = [span for start, stop in _surroundings(text, hints) for span in _read(text, start, stop, model)]
     return [span for span in found if not covered.touches(*span[:2])]
 
 
@@ -129,7 +163,7 @@ def _other_forms(value: str, kind: str, rng: random.Random) -> tuple[str, bool]:
 def examples(text: str, rng: random.Random) -> Iterator[tuple[str, list[Span]]]:
     """Labelled stretches of a text, each as it stands and with its first span rewritten."""
     spans = sorted(rule_spans(text))
-    for start, stop in _surroundings(text, [m.span() for m in HINT.finditer(text)]):
+    for start, stop in _short_samples(text, [m.span() for m in HINT.finditer(text)]):
         inside = [(a - start, b - start, k) for a, b, k in spans if start <= a and b <= stop]
         part = text[start:stop]
         yield part, inside

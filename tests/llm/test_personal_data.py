@@ -95,6 +95,19 @@ def test_the_model_finds_rewritten_forms_in_held_out_texts(spark):
     assert personal_data.added_spans(text, [(30, 45, "email")], model) == [(7, 21, "phone")]
 
 
+def trained(spark):
+    rng = random.Random(3)
+    return personal_data.learn(spark.createDataFrame([(made_up(rng),) for _ in range(160)], "text string"))
+
+
+def test_values_close_together_are_all_found(spark):
+    model = trained(spark)
+    numbers = [f"({200 + i}) 555-{1000 + 37 * i}" for i in range(120)]
+    for text in (f"Phone {numbers[0]} and the office line is {numbers[1]}.", " or ".join(numbers), " and the office line is ".join(numbers)):
+        found = [text[a:b] for a, b, _ in personal_data.added_spans(text, [], model)]
+        assert found == [n for n in numbers if n in text]
+
+
 def test_nothing_to_learn(spark):
     model = personal_data.learn(spark.createDataFrame([("plain",), (None,)], "text string"))
     assert personal_data.added_spans("974-555-3436", [], model) == []
