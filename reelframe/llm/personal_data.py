@@ -83,6 +83,10 @@ class Covered:
         before = bisect_left(self.starts, end)
         return before > 0 and self.ends[before - 1] > start
 
+    def gaps(self, length: int) -> Iterator[tuple[int, int]]:
+        """The parts of a text of this length that lie between the spans."""
+        return zip([0, *self.ends], [*self.starts, length])
+
 
 def _trimmed(text: str, start: int, a: int, b: int, stop: int) -> tuple[int, int]:
     """The stretch from start to stop around a and b, cut at blanks where there are some."""
@@ -134,11 +138,17 @@ def _read(text: str, start: int, stop: int, model: SpanModel) -> Iterator[Span]:
 
 
 def added_spans(text: str, ruled: list[Span], model: SpanModel) -> list[Span]:
-    """The spans that the model adds beside those of the rules."""
-    covered = Covered(ruled)
-    hints = [m.span() for m in HINT.finditer(text) if not covered.touches(*m.span())]
-    found = [span for start, stop in _surroundings(text, hints) for span in _read(text, start, stop, model)]
-    return [span for span in found if not covered.touches(*span[:2])]
+    """The spans that the model adds beside those of the rules.
+
+    Each gap between ruled spans is read by itself, so that neither a hint nor
+    a span can begin in a ruled one and hide the value next to it.
+    """
+    found = []
+    for begin, end in Covered(ruled).gaps(len(text)):
+        gap = text[begin:end]
+        for start, stop in _surroundings(gap, [m.span() for m in HINT.finditer(gap)]):
+            found.extend((begin + a, begin + b, kind) for a, b, kind in _read(gap, start, stop, model))
+    return found
 
 
 def _other_forms(value: str, kind: str, rng: random.Random) -> tuple[str, bool]:

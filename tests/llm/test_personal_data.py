@@ -108,6 +108,13 @@ def test_values_close_together_are_all_found(spark):
         assert found == [n for n in numbers if n in text]
 
 
+def test_values_next_to_ruled_ones_are_found(spark):
+    model = trained(spark)
+    for text in ("192.168.0.1, 415-555-2671", "415-555-2671, 192.168.0.1, (212) 555-7890", "x@y.example.com 415-555-2671"):
+        found = [text[a:b] for a, b, _ in personal_data.added_spans(text, personal_data.rule_spans(text), model)]
+        assert found == re.findall(r"\(?[0-9]{3}\)?[ -]555-[0-9]{4}", text)
+
+
 def test_nothing_to_learn(spark):
     model = personal_data.learn(spark.createDataFrame([("plain",), (None,)], "text string"))
     assert personal_data.added_spans("974-555-3436", [], model) == []
