@@ -20,7 +20,7 @@ from reelframe.plans import analytics, loading, model, network, refresh, reports
 from reelframe.session import job_dir, shared_dir
 from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
-from reelframe.sources.tables import CommittedSet, CommittedTable
+from reelframe.sources.tables import CommittedTable
 
 
 def _cat(spark: SparkSession, catalog_dir: str) -> Catalog:
@@ -347,11 +347,11 @@ def run_reports(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, catalog_dir: str, day: dt.date | None = None) -> DataFrame:
-    """Merge one day's dump lines into the refreshed catalog and recompute the reports.
+    """Merge the dump lines up to a day into the refreshed catalog and recompute the reports.
 
     Without `day` it takes the last day on which lines arrived. Runs for the
-    same catalog folder continue from each other; the first one also merges
-    everything that arrived before its day.
+    same catalog folder continue from each other, with the lines of any days
+    between them; the first one merges everything up to its day.
     """
     c = _cat(spark, catalog_dir)
     tables = {t: c.table(t) for t in schemas.CATALOG}
@@ -359,8 +359,6 @@ def daily_refresh(spark: SparkSession, catalog_dir: str, day: dt.date | None = N
     if day is None:
         newest = c.dump_lines.agg(F.max(F.unix_seconds("received_at"))).first()[0]
         day = dt.date(1970, 1, 1) + dt.timedelta(seconds=newest or 0)
-    if not CommittedSet.names(spark, out):
-        refresh.daily_refresh(spark, tables, refresh.lines_received_before(c.dump_lines, day), out)
     return refresh.daily_refresh(spark, tables, c.dump_lines, out, day)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe import schemas
@@ -86,44 +86,54 @@ def reports_from_text_files(spark: SparkSession, files: dict[str, str], out_root
     return reduce(DataFrame.unionByName, parts)
 
 
-def lines_received_before(lines: DataFrame, day: dt.date) -> DataFrame:
-    """Dump lines that arrived before a UTC calendar day."""
-    return lines.where(F.col("received_at") < F.lit(dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)))
+def lines_received(lines: DataFrame, since: dt.date | None, day: dt.date) -> DataFrame:
+    """Dump lines that arrived from one UTC calendar day, or from the beginning, to the end of another."""
 
+    def midnight(d: dt.date) -> Column:
+        return F.lit(dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc))
 
-def lines_received_on(lines: DataFrame, day: dt.date) -> DataFrame:
-    """Dump lines that arrived on one UTC calendar day."""
-    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return lines.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+    arrived = lines.where(F.col("received_at") < midnight(day + dt.timedelta(days=1)))
+    return arrived if since is None else arrived.where(F.col("received_at") >= midnight(since))
 
 
 def daily_refresh(spark: SparkSession, tables: dict[str, DataFrame], lines: DataFrame, out_root: str, day: dt.date | None = None) -> DataFrame:
-    """Merge the day's valid dump lines into the four tables, then recompute the reports.
+    """Merge the valid dump lines received up to `day` into the four tables, then recompute the reports.
+
+    Lines are taken from the last day of the previous refresh on, since more
+    may have arrived on it later; merging a line again changes nothing. Without
+    a previous day everything up to `day` is merged, and without `day` all of
+    `lines`.
 
     Takes the catalog of the previous refresh under out_root when there is
     one, else `tables`. Alongside each merged table it keeps the line behind
     every merged row, so a late line of an older snapshot never replaces a
     newer value merged on an earlier day. Publishes the merged tables, their
-    line versions, the day's quarantine and the four reports as one set.
+    line versions, the quarantine of the lines taken, the day reached and the
+    four reports as one set.
     Returns (table, rows) per published table.
     """
-    versions = {}
-    if CommittedSet.names(spark, out_root).issuperset(schemas.CATALOG):
+    versions, reached = {}, None
+    names = CommittedSet.names(spark, out_root)
+    if "merged_to" in names:
+        reached = CommittedSet.read(spark, out_root, "merged_to").first()["day"]
+    if names.issuperset(schemas.CATALOG):
         tables = {t: CommittedSet.read(spark, out_root, t) for t in schemas.CATALOG}
         versions = {t: CommittedSet.read(spark, out_root, f"{t}_versions") for t in schemas.CATALOG}
-    todays = lines if day is None else lines_received_on(lines, day)
+    taken = lines if day is None else lines_received(lines, reached and min(reached, day), day)
+    reached = max(filter(None, (reached, day)), default=None)
     published = CommittedSet(spark, out_root)
     counts = {}
     merged = {}
     for table in schemas.CATALOG:
-        table_rows, table_versions = loading.merge_incremental(tables[table], versions.get(table), todays, table)
+        table_rows, table_versions = loading.merge_incremental(tables[table], versions.get(table), taken, table)
         merged[table] = published.stage(table, table_rows)
         counts[table] = merged[table].count()
         published.stage(f"{table}_versions", table_versions)
-    counts["quarantine"] = published.stage("quarantine", dumps.quarantine_rows(todays)).count()
+    counts["quarantine"] = published.stage("quarantine", dumps.quarantine_rows(taken)).count()
     for name, df in standard_reports(merged).items():
         counts[name] = published.stage(name, df).count()
+    if reached:
+        published.stage("merged_to", spark.createDataFrame([(reached,)], "day date"))
     published.commit()
     return _summary(spark, counts, "table")
 

@@ -101,6 +101,25 @@ def test_late_line_of_older_snapshot_does_not_override_next_day(spark, scratch):
     assert rows == [("tt0000001", 8.0, 100)]
 
 
+def test_lines_of_days_without_a_refresh_are_merged(spark, scratch):
+    import datetime as dt
+
+    # Made-up dump lines: refreshes run on the 5th and the 8th only, and one
+    # line of the 5th arrives after the first of them.
+    def line(i, day):
+        at = dt.datetime(2026, 10, day, 6, tzinfo=dt.timezone.utc)
+        return (i, "title.ratings", f"ratings/{day}", at, at, i, f"tt{i}\t8.0\t{i}")
+
+    early, later = [line(1, 4), line(2, 5)], [line(3, 5), line(4, 6), line(5, 8), line(6, 9)]
+    empty = {t: spark.createDataFrame([], schemas.CATALOG[t]) for t in schemas.CATALOG}
+    expected = {5: [1, 2], 8: [1, 2, 3, 4, 5]}
+    for day, lines in ((5, early), (8, early + later), (5, early + later), (8, early + later)):
+        received = spark.createDataFrame(lines, schemas.DUMP_LINES)
+        refresh.daily_refresh(spark, empty, received, scratch, day=dt.date(2026, 10, day))
+        merged = sorted(r.numVotes for r in CommittedSet.read(spark, scratch, "title_ratings").collect())
+        assert merged == (expected[day] if lines is early else expected[8])
+
+
 def test_merges_build_on_the_last_delivery(spark, scratch):
     import datetime as dt
 
