@@ -151,6 +151,15 @@ def merge_incremental(target: DataFrame, versions: DataFrame | None, lines: Data
     return merged, new_versions
 
 
+def with_merged_rows(catalog: DataFrame, published: DataFrame, versions: DataFrame, table: str) -> DataFrame:
+    """The catalog table as it is now, with the published row of every key that an earlier delivery updated."""
+    key = key_of(table)
+    columns = schemas.CATALOG[table].fieldNames()
+    updated = versions.select(key)
+    untouched = catalog.select(*columns).join(updated, key, "left_anti")
+    return untouched.unionByName(published.select(*columns).join(updated, key, "left_semi"))
+
+
 def merge(target: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     """Target rows whose key has no update, unchanged, plus one winning row per updated key."""
     key = key_of(table)
@@ -161,15 +170,15 @@ def merge(target: DataFrame, lines: DataFrame, table: str) -> DataFrame:
 
 
 def merge_job(spark: SparkSession, target: DataFrame, lines: DataFrame, table: str, out_root: str) -> DataFrame:
-    """Merge a delivery into the table published under out_root; return the merged rows.
+    """Merge a delivery, and those published under out_root before, into `target`; return the merged rows.
 
-    The first delivery is merged into `target`. The merged table, the line
-    behind each merged row and the delivery's quarantine appear together.
+    The merged table, the line behind each merged row and the delivery's
+    quarantine appear together.
     """
     versions = None
     if table in CommittedSet.names(spark, out_root):
-        target = CommittedSet.read(spark, out_root, table)
         versions = CommittedSet.read(spark, out_root, f"{table}_versions")
+        target = with_merged_rows(target, CommittedSet.read(spark, out_root, table), versions, table)
     merged, versions = merge_incremental(target, versions, lines, table)
     published = CommittedSet(spark, out_root)
     rows = published.stage(table, merged)

@@ -104,8 +104,8 @@ def daily_refresh(spark: SparkSession, tables: dict[str, DataFrame], lines: Data
     a previous day everything up to `day` is merged, and without `day` all of
     `lines`.
 
-    Takes the catalog of the previous refresh under out_root when there is
-    one, else `tables`. Alongside each merged table it keeps the line behind
+    Merges into `tables`, with the rows that previous refreshes under out_root
+    updated. Alongside each merged table it keeps the line behind
     every merged row, so a late line of an older snapshot never replaces a
     newer value merged on an earlier day. Publishes the merged tables, their
     line versions, the quarantine of the lines taken, the day reached and the
@@ -117,8 +117,11 @@ def daily_refresh(spark: SparkSession, tables: dict[str, DataFrame], lines: Data
     if "merged_to" in names:
         reached = CommittedSet.read(spark, out_root, "merged_to").first()["day"]
     if names.issuperset(schemas.CATALOG):
-        tables = {t: CommittedSet.read(spark, out_root, t) for t in schemas.CATALOG}
         versions = {t: CommittedSet.read(spark, out_root, f"{t}_versions") for t in schemas.CATALOG}
+        tables = {
+            t: loading.with_merged_rows(tables[t], CommittedSet.read(spark, out_root, t), versions[t], t)
+            for t in schemas.CATALOG
+        }
     taken = lines if day is None else lines_received(lines, reached and min(reached, day), day)
     reached = max(filter(None, (reached, day)), default=None)
     published = CommittedSet(spark, out_root)

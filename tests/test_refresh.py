@@ -120,6 +120,22 @@ def test_lines_of_days_without_a_refresh_are_merged(spark, scratch):
         assert merged == (expected[day] if lines is early else expected[8])
 
 
+def test_merges_take_the_catalog_as_it_is_now(spark, scratch):
+    import datetime as dt
+
+    # Made-up dump lines; between the deliveries the catalog gains tt5, changes tt0 and loses tt4.
+    def delivery(i, text):
+        at = dt.datetime(2026, 10, i, tzinfo=dt.timezone.utc)
+        return spark.createDataFrame([(i, "title.ratings", f"ratings/{i}", at, at, i, text)], schemas.DUMP_LINES)
+
+    def catalog(**votes):
+        return spark.createDataFrame([(key, Decimal("5.0"), n) for key, n in votes.items()], schemas.TITLE_RATINGS)
+
+    loading.merge_job(spark, catalog(tt0=1, tt1=1, tt4=4), delivery(1, "tt1\t8.0\t100"), "title_ratings", scratch)
+    merged = loading.merge_job(spark, catalog(tt0=2, tt1=1, tt5=5), delivery(2, "tt2\t7.0\t20"), "title_ratings", scratch)
+    assert sorted((r.tconst, r.numVotes) for r in merged.collect()) == [("tt0", 2), ("tt1", 100), ("tt2", 20), ("tt5", 5)]
+
+
 def test_merges_build_on_the_last_delivery(spark, scratch):
     import datetime as dt
 
