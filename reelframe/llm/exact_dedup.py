@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.text import BLANK, whole
+from reelframe.session import shared_dir
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -44,6 +45,28 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` without the rows that `exact_duplicates` drops, all columns unchanged."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """`docs` with one row of each group of equal texts, all columns unchanged.
+
+    It is the row that `exact_duplicates` keeps. Where several rows share its
+    id, or have none, one of those with that text stays.
+    """
+    shared_dir(docs.sparkSession)
+    verdicts = exact_duplicates(docs, id_col, text_col).groupBy("doc_id", "text_sha256")
+    counted = verdicts.agg(F.count(F.lit(1)).alias("times"), F.first("kept").alias("kept")).checkpoint()
+    kept = counted.where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_hash"))
+    repeated = counted.groupBy("doc_id").agg(F.sum("times").alias("times")).where("times > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    is_repeated = kept["_kept_id"].eqNullSafe(repeated["doc_id"])
+    single, shared = kept.join(repeated, is_repeated, "left_anti"), kept.join(repeated, is_repeated, "left_semi")
+    # Only rows with repeated ids are told apart by their texts.
+    text = whole(text_col)
+    rows = docs.select(
+        F.struct("*").alias("_row"),
+        F.col(id_col).alias("_id"),
+        F.sha2(F.regexp_replace(text, BLANK + "+", ""), 256).alias("_hash"),
+        F.length(text).alias("_n_chars"),
+    )
+    same = F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash"))
+    chosen = rows.join(shared, same, "left_semi").groupBy("_hash").agg(F.max_by("_row", "_n_chars").alias("_row"))
+    return docs.join(single, docs[id_col].eqNullSafe(single["_kept_id"]), "left_semi").unionByName(chosen.select("_row.*"))
