@@ -76,9 +76,10 @@ def pack(
     histogram = parts.groupBy("n_tokens").count().orderBy("n_tokens").toPandas()
     sizes, counts = histogram["n_tokens"].to_numpy(), histogram["count"].to_numpy()
     bucket, share, room = F.lit(0), F.lit(0), F.lit(1)
-    for length in reversed(best_lengths(sizes, counts, buckets)):
+    borders = best_lengths(sizes, counts, buckets)
+    for below, length in reversed(list(zip([-1, *borders], borders))):
         inside = F.col("n_tokens") <= length
-        shares = -(-int(counts[sizes <= length].sum()) // SHARE_ROWS)
+        shares = -(-int(counts[(sizes > below) & (sizes <= length)].sum()) // SHARE_ROWS)
         bucket = F.when(inside, F.lit(length)).otherwise(bucket)
         share = F.when(inside, F.pmod(F.xxhash64("doc_id", "part"), F.lit(shares))).otherwise(share)
         room = F.when(inside, F.lit(max(1, batch_tokens // max(length, 1)))).otherwise(room)

@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
-from reelframe.llm import url_rules
+from reelframe.llm import length_buckets, url_rules
 from reelframe.llm.length_buckets import best_lengths, pack
 
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/e", "block")]
@@ -76,6 +76,13 @@ def test_every_token_is_packed_once(spark):
     assert pack(lengths.limit(0)).count() == 0
 
 
+def test_only_sequences_of_a_bucket_count_for_its_shares(spark, monkeypatch):
+    monkeypatch.setattr(length_buckets, "SHARE_ROWS", 40)
+    lengths = spark.createDataFrame([(i, 10 if i < 400 else 100) for i in range(430)], "doc_id long, n_tokens long")
+    rows = pack(lengths, context=100, buckets=2, batch_tokens=1000).collect()
+    assert len({r["batch"] for r in rows if r["bucket_tokens"] == 100}) == 3
+
+
 def test_pipeline_stages_take_effect(spark, scratch):
     rng = random.Random(4)
     words = "mill river stone field winter market bridge garden letter window harbour candle".split()
