@@ -20,6 +20,7 @@ from reelframe.llm import (
     secret_scan,
     simhash,
     url_rules,
+    whitening,
 )
 from reelframe.llm.byte_codec import ByteCodec
 from reelframe.llm.text import whole
@@ -140,3 +141,8 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     ruled = F.filter("spans", lambda s: s["ruled"])
     counts = [_count_of(ruled, kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(ruled), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, in steps of 1/256."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), steps=256, components=4)
