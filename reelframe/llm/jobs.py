@@ -17,6 +17,7 @@ from reelframe.llm import (
     line_quality,
     passage_dedup,
     personal_data,
+    phrase_index,
     secret_scan,
     simhash,
     url_rules,
@@ -146,3 +147,16 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The first four whitened components of every embedding, in steps of 1/256."""
     return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), steps=256, components=4)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurs in benchmark items, in passages of ten words."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return phrase_index.contamination(_documents(spark, folder), items, window=10).select(
+        "doc_id",
+        F.col("n_terms").alias("n_words"),
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

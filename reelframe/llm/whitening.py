@@ -13,7 +13,6 @@ Only matrices of dimensions x dimensions reach the driver.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.session import job_dir
+from reelframe.llm.tables import stored
 
 LARGEST_LONG = 2**63 - 1
 EPSILON = np.finfo(np.float64).eps
@@ -129,9 +128,7 @@ def fit(vectors: DataFrame, components: int) -> Whitening | None:
 
     Components without variance are left out. None if there are no vectors.
     """
-    folder = job_dir(vectors.sparkSession, "whitening", uuid.uuid4().hex)
-    vectors.select("x").distinct().write.parquet(folder)
-    distinct = vectors.sparkSession.read.parquet(folder)
+    distinct = stored(vectors.select("x").distinct(), "distinct_vectors")
     width = distinct.select(F.max(F.size("x"))).first()[0]
     if width is None:
         return None
