@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -12,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from reelframe.llm.text import text_groups
 from reelframe.llm.vocabularies import (
     SPLIT,
     Splitter,
@@ -23,8 +23,6 @@ from reelframe.llm.vocabularies import (
 
 # A worker keeps the tokens of this many distinct pieces; then it starts anew.
 CACHED_PIECES = 1 << 20
-# Texts are split into pieces in groups of about this many characters.
-GROUP_CHARS = 1 << 20
 
 
 class PieceTokens:
@@ -72,19 +70,6 @@ def _token_bytes(content: bytes) -> np.ndarray:
     return tokens
 
 
-def text_groups(texts: pa.Array, chars: int = GROUP_CHARS) -> Iterator[list[str]]:
-    """The texts in groups of limited size, with null as the empty text."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size >= chars:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 class ByteCodec:
     """Encodes and decodes columns with the ranks of one vocabulary file.
 

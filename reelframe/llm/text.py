@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 # are part of a word.
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+# Python workers take texts in groups of about this many characters.
+GROUP_CHARS = 1 << 20
 
 
 def whole(text: str | Column) -> Column:
@@ -58,3 +61,16 @@ def span_list(spans: Column) -> Column:
         ),
         ",",
     )
+
+
+def text_groups(texts: pa.Array, chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """The texts in groups of limited size, with null as the empty text."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
