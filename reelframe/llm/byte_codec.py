@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -21,8 +22,10 @@ from reelframe.llm.vocabularies import (
     read_bytes,
 )
 
-# A worker keeps the tokens of this many distinct pieces; then it starts anew.
+# A worker keeps the tokens of this many distinct pieces, or of pieces of so many
+# characters; then it starts anew.
 CACHED_PIECES = 1 << 20
+CACHED_CHARS = 1 << 23
 
 
 class PieceTokens:
@@ -35,11 +38,12 @@ class PieceTokens:
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
+        self.chars = 0
         self.ids, self.starts, self.counts = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        if len(self.number) > CACHED_PIECES:
+        if len(self.number) > CACHED_PIECES or self.chars > CACHED_CHARS:
             self.forget()
         pieces = [self.splitter.pieces(text) for text in texts]
         new = list(set(chain.from_iterable(pieces)).difference(self.number))
@@ -47,6 +51,7 @@ class PieceTokens:
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        self.chars += sum(map(len, new))
         numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(pieces)), np.int64)
         lengths = self.counts[numbers]
         ends = np.cumsum(lengths)
@@ -63,6 +68,7 @@ def _encoder(content: bytes, split: str, newer: str) -> PieceTokens:
 
 @lru_cache(maxsize=2)
 def _token_bytes(content: bytes) -> np.ndarray:
+    """The bytes of each token id."""
     ranks = ranked_tokens(content)
     tokens = np.full(max(ranks.values()) + 1, None, object)
     for token, rank in ranks.items():
@@ -112,3 +118,29 @@ class ByteCodec:
             )
 
         return decoded(ids)
+
+    def round_trip(self, text: str | Column) -> Column:
+        """What a text column encodes to and decodes to again, without keeping either.
+
+        A struct of n_tokens, ids_sha256 (of the decimal ids, joined by one
+        space) and decoded_sha256 (of the bytes), both in lowercase hex.
+        """
+        content, split = self.content, self.split
+
+        @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+        def digests(texts: pa.Array) -> pa.Array:
+            encoder, tokens = _encoder(content.value, *split), _token_bytes(content.value)
+            rows = []
+            for group in text_groups(texts):
+                ids, totals = encoder.encode(group)
+                for own in np.split(ids, np.cumsum(totals)[:-1]):
+                    listed, decoded = " ".join(map(str, own.tolist())), b"".join(tokens[own])
+                    rows.append((len(own), sha256(listed.encode()).hexdigest(), sha256(decoded).hexdigest()))
+            counts, *hashes = zip(*rows) if rows else ((), (), ())
+            return pa.StructArray.from_arrays(
+                [pa.array(counts, pa.int64()), *[pa.array(column, pa.string()) for column in hashes]],
+                ["n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+        # Else Spark would encode again for every use of the result.
+        return digests.asNondeterministic()(text)

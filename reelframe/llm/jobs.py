@@ -93,13 +93,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     codec = ByteCodec(spark, _vocabulary("byte_bpe_50k.tiktoken"))
-    encoded = _documents(spark, folder).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digests = _documents(spark, folder).select("doc_id", codec.round_trip("text").alias("digests"))
+    return digests.select("doc_id", "digests.*")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -59,3 +60,13 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, docs, vocabularies)
         assert got[i]["ids"] == library.encode_ordinary(text or ""), i
         assert bytes(got[i]["b"]) == (text or "").encode()
     assert encoded.limit(0).select(F.size("ids")).count() == 0
+
+
+def test_round_trip_digests(spark, docs, vocabularies):
+    codec = ByteCodec(spark, vocabularies[1])
+    got = docs.select("doc_id", codec.round_trip("text").alias("d"), codec.encode("text").alias("ids")).collect()
+    for row in got:
+        text, ids = odd_texts()[row["doc_id"]] or "", row["ids"]
+        digests = [hashlib.sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text)]
+        assert tuple(row["d"]) == (len(ids), *digests)
+    assert docs.limit(0).select(codec.round_trip("text")).count() == 0
