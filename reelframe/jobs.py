@@ -16,11 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe import schemas
-from reelframe.plans import analytics, loading, model, network, refresh, reports, sketches, steps
+from reelframe.plans import (
+    analytics,
+    charts,
+    cleaning,
+    documents,
+    loading,
+    model,
+    network,
+    refresh,
+    reports,
+    similarity,
+    sketches,
+    steps,
+)
 from reelframe.session import job_dir, shared_dir
 from reelframe.sources import dumps
 from reelframe.sources.catalog import Catalog
-from reelframe.sources.tables import CommittedTable
+from reelframe.sources.tables import CommittedSet, CommittedTable
 
 
 def _cat(spark: SparkSession, catalog_dir: str) -> Catalog:
@@ -185,6 +198,41 @@ def reports_from_text_files(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return refresh.reports_from_text_files(spark, files, f"{out}/reports", mode="quarantine")
 
 
+# --- cleaning and denormalizing -------------------------------------------
+
+
+def _published(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
+    """The rows as the job's result table, read back."""
+    table = CommittedTable(spark, job_dir(spark, job))
+    table.replace(rows)
+    return table.read()
+
+
+def standardize_titles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _published(spark, "standard_titles", cleaning.standardize_titles(_cat(spark, catalog_dir).title_basics))
+
+
+def publish_clean_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Publish the four cleaned tables as one set and return their rows in one table."""
+    c = _cat(spark, catalog_dir)
+    release = CommittedSet(spark, job_dir(spark, "clean_catalog"))
+    cleaned = cleaning.clean_catalog({t: c.table(t) for t in schemas.CATALOG})
+    rows = cleaning.as_one_table({t: release.stage(t, table) for t, table in cleaned.items()})
+    release.commit()
+    return rows
+
+
+def title_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    found = documents.title_documents(c.title_basics, c.title_ratings, c.title_crew, c.name_basics)
+    return _published(spark, "title_documents", found)
+
+
+def weekly_vote_gainers(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    c = _cat(spark, catalog_dir)
+    return charts.weekly_vote_gainers(c.title_basics, c.title_ratings, c.dump_lines)
+
+
 # --- analytics ------------------------------------------------------------
 
 
@@ -288,6 +336,12 @@ def duplicate_rows_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return analytics.duplicate_rows_report({t: c.table(t) for t in schemas.CATALOG})
 
 
+def similar_titles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The ten most similar titles of every title, by genres and people."""
+    c = _cat(spark, catalog_dir)
+    return similarity.similar_titles(c.title_basics, c.title_crew)
+
+
 # --- approximate ----------------------------------------------------------
 
 

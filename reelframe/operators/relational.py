@@ -162,3 +162,45 @@ class HotKeySplit:
         hot_part = self.hot_rows.join(F.broadcast(hot_values), self.key, how)
         cold_part = self.cold_rows.join(per_key, self.key, how)
         return hot_part.unionByName(cold_part)
+
+
+def broadcast_if_small(per_key: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """`per_key`, computed once and marked for broadcast if it has at most `max_rows` rows.
+
+    A larger one is joined by a shuffle, where adaptive execution splits heavy keys.
+    """
+    from reelframe.session import shared_dir
+
+    shared_dir(per_key.sparkSession)
+    stored = per_key.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def list_elements(df: DataFrame, key: str, lists: Sequence[str]) -> DataFrame:
+    """(key, list, position, element): the elements of list columns.
+
+    Nulls and empty strings are left out, and repeated elements count at their
+    first place only.
+    """
+    tagged = [
+        F.transform(
+            F.array_distinct(C.nonempty_elements(name)),
+            lambda x, i: F.struct(F.lit(name).alias("list"), i.alias("position"), x.alias("element")),
+        )
+        for name in lists
+    ]
+    return df.select(key, F.inline(F.concat(*tagged)))
+
+
+def gather_lists(elements: DataFrame, key: str, lists: Sequence[str], value: Column) -> DataFrame:
+    """One row per key with its lists rebuilt from `value`, in the order of `position`.
+
+    The opposite of list_elements, after its rows were joined or filtered. A key
+    without rows is missing, and a list without rows is empty.
+    """
+    placed = F.struct("position", value.alias("value"))
+    gathered = [
+        F.transform(F.sort_array(F.collect_list(F.when(F.col("list") == name, placed))), lambda e: e["value"]).alias(name)
+        for name in lists
+    ]
+    return elements.groupBy(key).agg(*gathered)

@@ -312,16 +312,16 @@ FROM ({_sql_annotated()}) GROUP BY source, verdict
 """
 
 
-def _sql_typed(table: str, keep: str = "line_id") -> str:
+def typed_lines_sql(table: str, keep: str = "line_id") -> str:
     source = schemas.SOURCE_OF_TABLE[table]
     cols = ", ".join(f"{_sql_value(i, f.kind)} AS {f.name}" for i, f in enumerate(dumps.SPECS[source]))
     return f"SELECT {keep}, {cols} FROM ({_sql_annotated()}) WHERE source = '{source}' AND verdict = 'ok'"
 
 
-LOAD_TITLE_BASICS_SQL = _sql_typed("title_basics")
-LOAD_TITLE_RATINGS_SQL = _sql_typed("title_ratings")
-LOAD_TITLE_CREW_SQL = _sql_typed("title_crew")
-LOAD_NAME_BASICS_SQL = _sql_typed("name_basics")
+LOAD_TITLE_BASICS_SQL = typed_lines_sql("title_basics")
+LOAD_TITLE_RATINGS_SQL = typed_lines_sql("title_ratings")
+LOAD_TITLE_CREW_SQL = typed_lines_sql("title_crew")
+LOAD_NAME_BASICS_SQL = typed_lines_sql("name_basics")
 
 
 def _sql_winners(table: str) -> str:
@@ -330,7 +330,7 @@ def _sql_winners(table: str) -> str:
     return f"""
 SELECT {", ".join(columns)} FROM (
   SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY snapshot_at DESC, line_no DESC, file DESC) AS _r
-  FROM ({_sql_typed(table, "snapshot_at, line_no, file")})
+  FROM ({typed_lines_sql(table, "snapshot_at, line_no, file")})
 ) WHERE _r = 1
 """
 
@@ -370,7 +370,7 @@ FROM d
 """
 
 RATING_HISTORY_SQL = f"""
-WITH p AS ({_sql_typed("title_ratings", "snapshot_at, line_no, file")}),
+WITH p AS ({typed_lines_sql("title_ratings", "snapshot_at, line_no, file")}),
 s AS (
   SELECT tconst, snapshot_at, averageRating, numVotes FROM (
     SELECT *, row_number() OVER (PARTITION BY tconst, snapshot_at ORDER BY line_no DESC, file DESC) AS _r FROM p
