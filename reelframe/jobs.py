@@ -26,9 +26,11 @@ from reelframe.plans import (
     network,
     refresh,
     reports,
+    series,
     similarity,
     sketches,
     steps,
+    typos,
 )
 from reelframe.session import job_dir, shared_dir
 from reelframe.sources import dumps
@@ -342,6 +344,18 @@ def similar_titles(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return similarity.similar_titles(c.title_basics, c.title_crew)
 
 
+def misspelled_titles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Titles that were probably entered twice, their names one typo apart."""
+    c = _cat(spark, catalog_dir)
+    return typos.misspelled_titles(c.title_basics, c.title_crew)
+
+
+def concurrent_series(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The three most voted rivals of every series."""
+    c = _cat(spark, catalog_dir)
+    return series.concurrent_series(c.title_basics, c.title_ratings)
+
+
 # --- approximate ----------------------------------------------------------
 
 
@@ -384,6 +398,11 @@ def person_rank_top(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return network.person_rank_top(network.person_rank(c.title_crew), c.name_basics)
 
 
+def crew_cores(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return network.crew_cores(_cat(spark, catalog_dir).title_crew)
+
+
 # --- model ----------------------------------------------------------------
 
 

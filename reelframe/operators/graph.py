@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators.relational import HotKeySplit
@@ -150,3 +150,29 @@ def weighted_pagerank(
         if worst is None or worst < tol:
             return state.select("nconst", F.col("s").alias("score"))
     raise RuntimeError(f"ranking did not converge in {max_rounds} rounds")
+
+
+def core_numbers(links: DataFrame) -> DataFrame:
+    """(node, core, links): how deep each node of an undirected graph sits in its dense parts.
+
+    `links` holds every link in both directions as (node, other). core is the
+    largest k for which a node belongs to a group whose members all have k links
+    inside it. Starting from its number of links, each node lowers its estimate to
+    the largest k for which k neighbours still have an estimate of k or more;
+    where no estimate changes any more, all are exact. A node's neighbours are
+    counted by estimate first, so a hub's never gather in one place.
+    """
+    links = _checkpointed(links.select("node", "other").distinct())
+    nodes = links.groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    state = _checkpointed(nodes.withColumn("core", F.col("links")))
+    downward = Window.partitionBy("node").orderBy(F.desc("near")).rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        near = links.join(state.select(F.col("node").alias("other"), F.col("core").alias("near")), "other")
+        counts = near.groupBy("node", "near").agg(F.count(F.lit(1)).alias("n"))
+        supported = counts.withColumn("n", F.sum("n").over(downward)).groupBy("node").agg(F.max(F.least("near", "n")).alias("supported"))
+        after = _checkpointed(
+            state.join(supported, "node").select("node", "links", F.least("core", "supported").alias("core"), F.col("core").alias("before"))
+        )
+        if after.where("core < before").isEmpty():
+            return after.select("node", "core", "links")
+        state = after.drop("before")

@@ -47,3 +47,27 @@ def person_rank_top(ranks: DataFrame, names: DataFrame, k: int = 100) -> DataFra
     order = [F.desc("score"), F.asc("name"), F.asc("nconst")]
     best = ranks.join(people, "nconst").orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "nconst", "name", "score")
+
+
+def regular_links(crew: DataFrame, min_titles: int = 3) -> DataFrame:
+    """(node, other), both ways: people who share at least `min_titles` titles.
+
+    Only people with that many titles can have a link, and titles with the same
+    such people are paired up once, as the episodes of a series mostly have.
+    """
+    credits = R.credits(crew)
+    often = credits.groupBy("nconst").count().where(F.col("count") >= min_titles).select("nconst")
+    regulars = credits.join(often, "nconst", "left_semi")
+    crews = regulars.groupBy("tconst").agg(F.sort_array(F.collect_list("nconst")).alias("people"))
+    distinct = crews.where(F.size("people") > 1).groupBy("people").agg(F.count(F.lit(1)).alias("titles"))
+    one = distinct.select("people", "titles", F.posexplode("people").alias("place", "node"))
+    pairs = one.select("node", "titles", F.explode(F.slice("people", F.col("place") + 2, F.size("people"))).alias("other"))
+    linked = pairs.groupBy("node", "other").agg(F.sum("titles").alias("titles")).where(F.col("titles") >= min_titles)
+    back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return linked.select(F.inline(F.array(F.struct("node", "other"), back)))
+
+
+def crew_cores(crew: DataFrame, min_titles: int = 3) -> DataFrame:
+    """(nconst, core, links): how deep each person sits among regular collaborators."""
+    cores = G.core_numbers(regular_links(crew, min_titles))
+    return cores.select(F.col("node").alias("nconst"), F.col("core").cast("int").alias("core"), "links")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 
 import numpy as np
 import pytest
 
 from reelframe import jobs
+from reelframe.plans import network
+from reelframe.sources.catalog import Catalog
 
+from .builders import crew
 from .oracle import duckdb_rows
 
 CREDIT_PAIRS = """
@@ -129,3 +133,41 @@ def test_graph_rounds_with_hot_people_split_out(spark, data_root):
     a = {r.nconst: r.score for r in G.weighted_pagerank(credits).collect()}
     b = {r.nconst: r.score for r in G.weighted_pagerank(credits, hot_min_rows=1).collect()}
     assert set(a) == set(b) and all(abs(a[k] - b[k]) <= 1e-9 * a[k] for k in a)
+
+
+def plain_cores(links):
+    """Peel off the people with the fewest links left, again and again."""
+    left, cores, k = {a: set(b) for a, b in links.items()}, {}, 0
+    while left:
+        person = min(left, key=lambda p: len(left[p]))
+        k = max(k, len(left[person]))
+        cores[person] = k
+        for other in left.pop(person):
+            left[other].discard(person)
+    return cores
+
+
+def shared_title_links(rows, min_titles):
+    counts, crews = {}, {}
+    for tconst, directors, writers in rows:
+        crews.setdefault(tconst, set()).update(p for p in [*(directors or ()), *(writers or ())] if p)
+    for people in crews.values():
+        for a in people:
+            for b in people - {a}:
+                counts[a, b] = counts.get((a, b), 0) + 1
+    links = {}
+    for (a, b), n in counts.items():
+        if n >= min_titles:
+            links.setdefault(a, set()).add(b)
+    return links
+
+
+def test_cores_match_plain_peeling(spark, data_root):
+    rng = random.Random(4)
+    made_up = [(f"tt{i}", rng.sample([*range(40)], rng.randint(0, 6)), None) for i in range(600)]
+    made_up = [(t, [f"nm{min(p, rng.randrange(40))}" for p in people], w) for t, people, w in made_up]
+    catalog = Catalog(spark, f"{data_root}/odd").title_crew
+    for table, rows in ((crew(spark, made_up), made_up), (catalog, map(tuple, catalog.collect()))):
+        links = shared_title_links(rows, 3)
+        got = {r["nconst"]: (r["core"], r["links"]) for r in network.crew_cores(table).collect()}
+        assert got == {p: (core, len(links[p])) for p, core in plain_cores(links).items()} and len(got) > 30
