@@ -86,13 +86,11 @@ def clean_catalog(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def as_one_table(tables: dict[str, DataFrame]) -> DataFrame:
     """All rows of the catalog tables under table_name and id, with null for columns that a table lacks."""
-    columns = {f.name: f.dataType for schema in schemas.CATALOG.values() for f in schema if f.name not in ("tconst", "nconst")}
-
-    def widened(name: str, rows: DataFrame) -> DataFrame:
-        values = [F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()]
-        return rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("id"), *values)
-
-    return reduce(DataFrame.unionByName, [widened(name, rows) for name, rows in tables.items()])
+    named = [
+        rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("id"), *rows.columns[1:])
+        for name, rows in tables.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 # --- DuckDB statements of the same jobs, used as independent checks -------

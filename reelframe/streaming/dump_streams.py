@@ -15,6 +15,8 @@ result.
 * dedupe_lines: the first received copy of every file line.
 * rating_alerts: moves of a whole point between consecutive rating versions.
 * new_title_counts: titles the catalog does not hold, per first snapshot day.
+* first_ratings: when each title the catalog does not hold was listed and first rated.
+* delivery_sessions: the bursts in which each file's lines arrive.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from __future__ import annotations
 import decimal
 import json
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +129,14 @@ def read_load_dump_table(spark: SparkSession, out_root: str, name: str) -> DataF
     return CommittedSet.read(spark, out_root, name, schema)
 
 
+def read_load_dump_sinks(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every row of the typed sinks and the quarantine, under the name of its sink."""
+    sinks = [
+        read_load_dump_table(spark, out_root, name).select(F.lit(name).alias("sink"), "*") for name in (*schemas.CATALOG, "quarantine")
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sinks)
+
+
 # --- latest_ratings -------------------------------------------------------
 
 
@@ -322,24 +333,31 @@ def read_rating_alerts(spark: SparkSession, out_root: str) -> DataFrame:
 # --- new_title_counts -----------------------------------------------------
 
 
-def new_title_counts(lines: DataFrame, titles: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """First snapshot day of each arriving title that the catalog lacks.
+def _earliest() -> F.Column:
+    """Greatest for the earliest snapshot, and within it for the winning line."""
+    return F.struct((-F.unix_micros("snapshot_at")).alias("before"), "line_no", "file")
+
 
-    A stream-static anti-join against the catalog, then a streaming min_by per
-    title keeps its earliest snapshot (highest line number within it). The
-    catalog's distinct ids are materialized once as a reliable checkpoint
+def _new_titles(valid: DataFrame, titles: DataFrame) -> DataFrame:
+    """The rows whose title the catalog lacks.
+
+    The catalog's distinct ids are materialized once as a reliable checkpoint
     that keeps their hash partitioning by tconst, so each micro-batch
     shuffles only its own rows instead of re-reading the catalog.
     """
-    valid = dumps.parse_source(lines, "title.basics", "quarantine", keep=WINNER_ORDER)
     known = titles.select("tconst").distinct().checkpoint(eager=True)
-    new = valid.join(known, "tconst", "left_anti")
-    first = new.groupBy("tconst").agg(
-        F.min_by(
-            F.struct("snapshot_at", (F.col("titleType") == F.lit("movie")).alias("is_movie")),
-            F.struct(F.col("snapshot_at"), (-F.col("line_no")).alias("neg_line_no")),
-        ).alias("w")
-    )
+    return valid.join(known, "tconst", "left_anti")
+
+
+def new_title_counts(lines: DataFrame, titles: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """First snapshot day of each arriving title that the catalog lacks.
+
+    A streaming aggregate per title keeps its earliest snapshot, and of that the
+    line with the highest number and then the greatest file.
+    """
+    new = _new_titles(dumps.parse_source(lines, "title.basics", "quarantine", keep=WINNER_ORDER), titles)
+    is_movie = (F.col("titleType") == F.lit("movie")).alias("is_movie")
+    first = new.groupBy("tconst").agg(F.max_by(F.struct("snapshot_at", is_movie), _earliest()).alias("w"))
     out = first.select("tconst", "w.snapshot_at", F.coalesce("w.is_movie", F.lit(False)).alias("is_movie"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -358,3 +376,67 @@ def read_new_title_counts(spark: SparkSession, out_root: str) -> DataFrame:
     return current.groupBy(_snapshot_date().alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("new_titles"), F.count(F.when(F.col("is_movie"), 1)).alias("new_movies")
     )
+
+
+# --- first_ratings --------------------------------------------------------
+
+
+def first_ratings(lines: DataFrame, titles: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Match each arriving title that the catalog lacks with its first rating.
+
+    Either may arrive first and any time later, so both kinds of lines meet in
+    one aggregate per title, which holds the earliest snapshot of each.
+    """
+    listed, rated = (
+        dumps.parse_source(lines, source, "quarantine", keep=WINNER_ORDER) for source in ("title.basics", "title.ratings")
+    )
+    both = listed.select("tconst", *WINNER_ORDER, F.lit(None).alias("rating")).unionByName(
+        rated.select("tconst", *WINNER_ORDER, F.struct("snapshot_at", "averageRating", "numVotes").alias("rating"))
+    )
+    is_rating = F.col("rating").isNotNull()
+    firsts = _new_titles(both, titles).groupBy("tconst").agg(
+        F.min(F.when(~is_rating, F.col("snapshot_at"))).alias("listed_at"),
+        F.max_by("rating", F.when(is_rating, _earliest())).alias("first"),
+    )
+    out = firsts.where("listed_at IS NOT NULL AND first IS NOT NULL").select(
+        "tconst", "listed_at", F.col("first.snapshot_at").alias("rated_at"), "first.averageRating", "first.numVotes"
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        CommittedTable(batch.sparkSession, f"{out_root}/first_ratings").append(rows, _version(batch_id), _newest_first_ratings)
+
+    return _start(out, handle, checkpoint, mode="update", available_now=available_now)
+
+
+def _newest_first_ratings(changes: DataFrame) -> DataFrame:
+    return R.latest_per_key(changes, ["tconst"], ("batch_id",), ["listed_at", "rated_at", "averageRating", "numVotes", "batch_id"])
+
+
+def read_first_ratings(spark: SparkSession, out_root: str) -> DataFrame:
+    """(tconst, listed_at, rated_at, averageRating, numVotes) of the new titles that have both."""
+    return _newest_first_ratings(CommittedTable(spark, f"{out_root}/first_ratings").read()).drop("batch_id")
+
+
+# --- delivery_sessions ----------------------------------------------------
+
+
+def delivery_sessions(lines: DataFrame, out_root: str, checkpoint: str, pause: str = "30 minutes", available_now: bool = True) -> StreamingQuery:
+    """Bursts of arriving lines per file, parted by pauses longer than `pause`.
+
+    A late row can join two bursts, so the whole result is kept and published
+    with every batch. It has few rows: a file arrives in a burst or two.
+    """
+    burst = F.session_window("received_at", pause)
+    sessions = lines.groupBy("source", "file", burst).agg(
+        F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"), F.count(F.lit(1)).alias("lines")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        CommittedTable(batch.sparkSession, f"{out_root}/delivery_sessions").replace(batch.drop("session_window"))
+
+    return _start(sessions, handle, checkpoint, mode="complete", available_now=available_now)
+
+
+def read_delivery_sessions(spark: SparkSession, out_root: str) -> DataFrame:
+    return CommittedTable(spark, f"{out_root}/delivery_sessions").read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from reelframe import schemas
 from reelframe.streaming import dump_streams
 
@@ -30,3 +32,35 @@ def test_first_copies_pass_once_and_unchanged(spark, scratch):
         assert got.count() == 3 and got.exceptAll(expected).isEmpty()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def _delivered(number, source, file, snapshot, received, line_no, line):
+    start = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    return (number, source, file, start + snapshot, start + received, line_no, line)
+
+
+def test_pauses_of_exactly_the_limit_keep_a_session(spark, scratch):
+    minutes = [0, 30, 60, 91, 121]
+    late = dt.timedelta(minutes=91, microseconds=-1) - dt.timedelta(minutes=1)
+    rows = [_delivered(i, "s", "f", dt.timedelta(), dt.timedelta(minutes=m), i, "x") for i, m in enumerate(minutes)]
+    joining = _delivered(9, "s", "f", dt.timedelta(), late, 9, "x")
+    seen = []
+    for part in (rows, [joining]):
+        spark.createDataFrame(part, schemas.DUMP_LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        dump_streams.delivery_sessions(dump_streams.dump_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        seen.append(sorted(r["lines"] for r in dump_streams.read_delivery_sessions(spark, f"{scratch}/out").collect()))
+    assert seen == [[2, 3], [6]]
+
+
+def test_ties_between_files_go_to_the_greatest(spark, scratch):
+    day = dt.timedelta(days=1)
+    movie, short = (f"tt0000001\t{kind}\tA\tA\t0\t\\N\t\\N\t\\N\t\\N" for kind in ("movie", "short"))
+    rows = [
+        _delivered(1, "title.basics", "b", day, day, 5, movie),
+        _delivered(2, "title.basics", "a", day, day, 5, short),
+        _delivered(3, "title.basics", "c", day * 2, day, 9, short),
+    ]
+    spark.createDataFrame(rows, schemas.DUMP_LINES).write.parquet(f"{scratch}/in")
+    titles = spark.createDataFrame([], schemas.TITLE_BASICS)
+    dump_streams.new_title_counts(dump_streams.dump_stream(spark, f"{scratch}/in"), titles, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert [tuple(r) for r in dump_streams.read_new_title_counts(spark, f"{scratch}/out").collect()] == [(dt.date(2026, 10, 2), 1, 1)]
