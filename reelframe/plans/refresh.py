@@ -56,7 +56,10 @@ def reports_from_text_files(spark: SparkSession, files: dict[str, str], out_root
     in mode "quarantine". Returns (report, position, decade, nconst, name,
     value), one row per report row in the order of each report.
     """
-    tables = {table: loading.load_text_file(spark, files[table], table, mode) for table in schemas.CATALOG}
+    # Stored in full first: a report skips lines and fields that it has no use
+    # for, and they would escape validation. Without a commit no reader sees them.
+    typed = CommittedSet(spark, f"{out_root}/typed")
+    tables = {table: typed.stage(table, loading.load_text_file(spark, files[table], table, mode)) for table in schemas.CATALOG}
     published = CommittedSet(spark, out_root)
     written = {name: published.stage(name, df) for name, df in standard_reports(tables).items()}
     published.commit()

@@ -7,6 +7,7 @@ import pytest
 from reelframe import jobs, schemas
 from reelframe.operators.graph import bfs_degrees, connected_components
 from reelframe.plans import analytics, network, refresh
+from reelframe.sources.tables import CommittedSet
 
 from .builders import crew, names, nm, ratings, titles, tt
 
@@ -86,3 +87,18 @@ def test_reports_from_four_text_files(spark, scratch):
     with pytest.raises(Exception, match="field_count"):
         refresh.reports_from_text_files(spark, files, f"{scratch}/failed")
     assert len(refresh.reports_from_text_files(spark, files, f"{scratch}/left", mode="quarantine").collect()) == 4
+
+
+def test_lines_that_no_report_needs_are_validated_too(spark, scratch):
+    lines = {
+        "title_basics": "tt0000001\tshort\tA\tA\t0\t1850\t\\N\t\\N\t\\N",
+        "title_ratings": "tt0000001\t5.0\t3",
+        "title_crew": "tt0000001\tnm0000001",  # a field is missing
+        "name_basics": "nm0000001\tAnn\t\\N\t\\N\t\\N\t\\N",
+    }
+    for table, line in lines.items():
+        spark.createDataFrame([(line,)], "value string").write.text(f"{scratch}/{table}")
+    files = {table: f"{scratch}/{table}" for table in lines}
+    with pytest.raises(Exception, match="invalid title.crew line"):
+        refresh.reports_from_text_files(spark, files, f"{scratch}/out")
+    assert not CommittedSet.names(spark, f"{scratch}/out")
