@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.text import let, span_list, whole
+from reelframe.llm.text import in_blocks, let, running, span_list, whole
 from reelframe.llm.trigrams import required_trigrams
 
 SPAN = "array<struct<start: int, rank: int, kind: string, end: int>>"
@@ -94,52 +94,50 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
     Splitting at the pattern gives the text between matches, so offsets are
     running sums of lengths.
     """
-    pattern = F.lit(rule.pattern)
-    nothing = F.lit(None).cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.length(part["hit"])
-        span = F.struct(
-            begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end")
-        )
-        measured = part["hit"] if rule.group == 0 else F.regexp_extract(part["hit"], rule.pattern, rule.group)
-        valid = F.length(measured) >= rule.min_chars
-        return F.struct(
-            end.alias("at"), F.when(valid, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans")
-        )
 
     def placed(hits: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(hits))
-        parts = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-        return F.when(F.size(hits) > 0, F.aggregate(parts, start, step, lambda state: state["spans"])).otherwise(nothing)
+        ends = running(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)), lambda a, b: a + b)
 
-    return F.coalesce(let(F.regexp_extract_all(text, pattern, F.lit(0)), placed), F.array().cast(SPAN))
+        def span(hit: Column, end: Column) -> Column:
+            measured = hit if rule.group == 0 else F.regexp_extract(hit, rule.pattern, rule.group)
+            found = F.struct(
+                (end - F.length(hit)).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end")
+            )
+            return F.when(F.length(measured) >= rule.min_chars, found)
+
+        return F.when(F.size(hits) > 0, F.array_compact(F.zip_with(hits, ends, span)))
+
+    found = let(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), placed)
+    return F.coalesce(found.cast(SPAN), F.array().cast(SPAN))
 
 
 def find_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    spans_col: str = "_secrets",
 ) -> DataFrame:
-    """`docs` with a column `_secrets`: the spans (start, rank, kind, end) of all rules.
+    """`docs` with a column `spans_col`: the spans (start, rank, kind, end) of all rules.
 
     Offsets count code points and ends are exclusive. Rank is the position of
     the rule in `rules`. Spans of different rules may overlap. A null or empty
     text has no spans, repeated rows are scanned one by one, and rows that
     share an id share their candidates, which changes no match. No rows give
-    no rows.
+    no rows. A column that is already called `spans_col` is replaced.
     """
     indexed = [r for r in rules if all(required_trigrams(r.pattern))]
     found = candidates(docs, indexed, id_col, text_col).select(F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds"))
     text = whole(docs[text_col])
     spans = [
-        F.when(F.array_contains("_kinds", rule.kind), _matches(text, rule, rank)).otherwise(F.array().cast(SPAN))
+        F.when(F.array_contains(found["_kinds"], rule.kind), _matches(text, rule, rank)).otherwise(F.array().cast(SPAN))
         if rule in indexed
         else _matches(text, rule, rank)
         for rank, rule in enumerate(rules)
     ]
     return docs.join(found, docs[id_col].eqNullSafe(found["_candidate"]), "left").select(
-        *[docs[c] for c in docs.columns], F.array_sort(F.concat(*spans)).alias("_secrets")
+        *[docs[c] for c in docs.columns if c.lower() != spans_col.lower()], F.array_sort(F.concat(*spans)).alias(spans_col)
     )
 
 
@@ -150,20 +148,27 @@ def spans_of_kind(spans: str | Column, *kinds: str) -> Column:
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """`text` with every span replaced by `mask`; overlapping spans share one mask."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        first = (span["start"] >= state["at"]) | (state["at"] == 0)
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.concat(state["out"], gap, F.when(first, F.lit(mask)).otherwise(F.lit(""))).alias("out"),
-        )
-
-    masked = F.aggregate(
-        spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+
+    def pieces(block: Column) -> Column:
+        """What stands before each span, and its mask; taken from the block's own part of the text."""
+        begin = block[0]["done"]
+        part = F.substring(text, begin + 1, F.greatest(F.element_at(block, -1)["start"] - begin, F.lit(0)))
+
+        def piece(part: Column, span: Column) -> Column:
+            gap = F.substring(part, span["done"] - begin + 1, F.greatest(span["start"] - span["done"], F.lit(0)))
+            return F.when((span["start"] >= span["done"]) | (span["done"] == 0), F.concat(gap, F.lit(mask))).otherwise(F.lit(""))
+
+        return let(part, lambda part: F.transform(block, lambda span: piece(part, span)))
+
+    def masked(ends: Column) -> Column:
+        # How far the spans before each one reach.
+        done = F.slice(F.array_prepend(ends, F.lit(0)), F.lit(1), F.size(spans))
+        placed = F.zip_with(spans, done, lambda span, done: F.struct(span["start"].alias("start"), done.alias("done")))
+        rest = F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
+        return F.concat(F.array_join(F.flatten(F.transform(in_blocks(placed), pieces)), ""), rest)
+
+    ends = running(F.transform(spans, lambda span: span["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, let(ends, masked)).otherwise(text)
 
 
 def secret_spans(spans: str | Column) -> Column:

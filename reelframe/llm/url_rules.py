@@ -83,8 +83,10 @@ def judge(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str
     different verdicts, the alphabetically last one holds, so that block beats
     allow. URLs that no rule fits have a null rule and the verdict `default`; so
     have null URLs and those without `://`, whose host and path are empty.
-    Repeated rows are judged alike, and no rows give no rows.
+    Repeated rows are judged alike, and no rows give no rows. Columns that are
+    already called like the results are replaced.
     """
+    pages = pages.drop("_host", "_path", "_rule", "_verdict")
     listed = (
         rules.select(F.concat("host", "path").alias("entry"), F.length("path").alias("length"), "verdict")
         .groupBy("entry", "length")
