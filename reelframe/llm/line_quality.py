@@ -8,28 +8,44 @@ evaluated inside each row with built-in functions, so nothing is shuffled.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.text import WORD, let, on_one_line, pairs_of_neighbours, whole, word_chars, words_of
 
-# Phrases of page furniture. They condemn short lines only: a long paragraph
-# may well be about privacy policies.
-BOILERPLATE = (
-    "accept all cookies",
-    "all rights reserved",
-    "click here",
-    "cookie policy",
-    "enable javascript",
-    "lorem ipsum",
-    "privacy policy",
-    "read more",
-    "share this",
-    "sign up for",
-    "terms of service",
-    "terms of use",
-    "we use cookies",
-)
+# Phrases of page furniture by language. They condemn short lines only: a long
+# paragraph may well be about privacy policies.
+BOILERPLATE = {
+    "en": (
+        "accept all cookies",
+        "all rights reserved",
+        "click here",
+        "cookie policy",
+        "enable javascript",
+        "lorem ipsum",
+        "privacy policy",
+        "read more",
+        "share this",
+        "sign up for",
+        "terms of service",
+        "terms of use",
+        "we use cookies",
+    ),
+    "fr": ("accepter les cookies", "cliquez ici", "lire la suite", "politique de confidentialité", "tous droits réservés"),
+    "de": ("alle rechte vorbehalten", "cookies akzeptieren", "datenschutzerklärung", "hier klicken", "nutzungsbedingungen"),
+    "es": ("aceptar cookies", "haga clic aquí", "leer más", "política de privacidad", "todos los derechos reservados"),
+    "ar": ("جميع الحقوق محفوظة", "سياسة الخصوصية"),
+    "hi": ("गोपनीयता नीति", "सर्वाधिकार सुरक्षित"),
+    "th": ("นโยบายความเป็นส่วนตัว", "สงวนลิขสิทธิ์"),
+    "ur": ("جملہ حقوق محفوظ", "رازداری کی پالیسی"),
+    "zh": ("版权所有", "隐私政策"),
+}
+# Sentence marks of Latin, Cyrillic and Greek, Arabic, Indic, Ethiopic, Armenian,
+# Khmer and Burmese scripts, which a blank follows, and wide ones, which none does.
+SENTENCE_MARKS = ".!?…:;" + "؟؛۔" + "।॥" + "።፧" + "։" + "។៕" + "။"
+WIDE_MARKS = "。！？；："
 SHORT_LINE = 25
 REPEAT_WINDOW = 8
 
@@ -74,15 +90,20 @@ def _repeated_words(words: Column) -> Column:
 def keeps_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules.
 
-    A line needs a sentence mark at its end or followed by a blank. It must not
-    have two or more menu separators or runs of symbols, one for every three
+    A line needs a sentence mark at its end or followed by a blank. Thai and Lao
+    have none; there a long stretch without a blank shows a sentence, as the items of a
+    menu are short. A line must not have two or more menu separators or runs of symbols, one for every three
     words, and a short line must not hold a boilerplate phrase.
     """
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     marks = "(?<= )[|»›•·](?= )|[#*$%&<>]{2,}"
     noise = line.rlike("[|»›•·#*$%&<>]") & (F.regexp_count(line, F.lit(marks)) * 3 >= F.greatest(spaces + 1, F.lit(6)))
-    sentence = line.rlike(r"""[.!?…:;。！？]["'”’»)\]*]*(\s|$)""")
-    furniture = (spaces < SHORT_LINE) & F.lower(line).rlike("|".join(BOILERPLATE))
+    sentence = (
+        line.rlike(rf"""[{SENTENCE_MARKS}]["'”’»)\]*]*(\s|$)""")
+        | line.rlike(f"[{WIDE_MARKS}]")
+        | line.rlike(r"[\p{IsThai}\p{IsLao}]{20,}")
+    )
+    furniture = (spaces < SHORT_LINE) & F.lower(line).rlike("|".join(chain.from_iterable(BOILERPLATE.values())))
     return sentence & ~noise & ~furniture
 
 
