@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm import exact_dedup, length_buckets, line_quality, secret_scan, simhash
-from reelframe.llm.text import whole
+from reelframe.llm.text import unused_name, whole
 from reelframe.llm.token_counts import TokenCounter
 from reelframe.session import job_dir
 
@@ -28,8 +28,9 @@ def _with_text(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
 def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, and bad lines of the others."""
     verdicts = line_quality.assess(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), carry="row")
-    kept = verdicts.where("kept").select("row.*", F.col("cleaned_text").alias("_cleaned_text"))
-    return _with_text(kept, docs.columns, "_cleaned_text")
+    cleaned = unused_name(docs.columns, "cleaned_text")
+    kept = verdicts.where("kept").select("row.*", F.col("cleaned_text").alias(cleaned))
+    return _with_text(kept, docs.columns, cleaned)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +45,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts."""
-    masked = secret_scan.mask_spans(whole("text"), F.col("_secrets"))
-    return _with_text(secret_scan.find_secrets(docs).withColumn("_masked_text", masked), docs.columns, "_masked_text")
+    spans, masked = unused_name(docs.columns, "secrets"), unused_name(docs.columns, "masked_text")
+    found = secret_scan.find_secrets(docs, spans_col=spans)
+    return _with_text(found.withColumn(masked, secret_scan.mask_spans(whole("text"), F.col(spans))), docs.columns, masked)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
