@@ -30,6 +30,7 @@ from reelframe.plans import (
     similarity,
     sketches,
     steps,
+    teams,
     typos,
 )
 from reelframe.session import job_dir, shared_dir
@@ -403,6 +404,11 @@ def crew_cores(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return network.crew_cores(_cat(spark, catalog_dir).title_crew)
 
 
+def crew_teams(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The hundred teams of three or more people with most common titles."""
+    return teams.crew_teams(_cat(spark, catalog_dir).title_crew)
+
+
 # --- model ----------------------------------------------------------------
 
 
