@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.text import in_blocks, let, running, span_list, whole
+from reelframe.llm.text import let, running, span_list, whole
 from reelframe.llm.trigrams import required_trigrams
 
 SPAN = "array<struct<start: int, rank: int, kind: string, end: int>>"
@@ -148,27 +148,20 @@ def spans_of_kind(spans: str | Column, *kinds: str) -> Column:
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """`text` with every span replaced by `mask`; overlapping spans share one mask."""
-
-    def pieces(block: Column) -> Column:
-        """What stands before each span, and its mask; taken from the block's own part of the text."""
-        begin = block[0]["done"]
-        part = F.substring(text, begin + 1, F.greatest(F.element_at(block, -1)["start"] - begin, F.lit(0)))
-
-        def piece(part: Column, span: Column) -> Column:
-            gap = F.substring(part, span["done"] - begin + 1, F.greatest(span["start"] - span["done"], F.lit(0)))
-            return F.when((span["start"] >= span["done"]) | (span["done"] == 0), F.concat(gap, F.lit(mask))).otherwise(F.lit(""))
-
-        return let(part, lambda part: F.transform(block, lambda span: piece(part, span)))
-
-    def masked(ends: Column) -> Column:
-        # How far the spans before each one reach.
-        done = F.slice(F.array_prepend(ends, F.lit(0)), F.lit(1), F.size(spans))
-        placed = F.zip_with(spans, done, lambda span, done: F.struct(span["start"].alias("start"), done.alias("done")))
-        rest = F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
-        return F.concat(F.array_join(F.flatten(F.transform(in_blocks(placed), pieces)), ""), rest)
-
-    ends = running(F.transform(spans, lambda span: span["end"]), F.greatest)
-    return F.when(F.size(spans) > 0, let(ends, masked)).otherwise(text)
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        first = (span["start"] >= state["at"]) | (state["at"] == 0)
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"),
+            F.concat(state["out"], gap, F.when(first, F.lit(mask)).otherwise(F.lit(""))).alias("out"),
+        )
+
+    masked = F.aggregate(
+        spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    )
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
 def secret_spans(spans: str | Column) -> Column:
