@@ -3,12 +3,14 @@
 Every document is parsed against the texts of all others, as in relative
 Lempel-Ziv coding. The reference is indexed in blocks: the words around anchors
 that depend on content alone, so equal passages have equal anchors and blocks
-wherever they stand. A run of blocks that an earlier document has too is a
-factor copied from the reference, and its words are removed.
+wherever they stand. The index knows each different block once, with the first
+document that has it. A document's longest runs of blocks that an earlier one
+has are factors copied from the reference, and their words are removed.
 
 Where a factor ends, the blocks of the two texts differ in part. Only there
-single windows are compared, so the result is the same as if every window of
-`window` words had been looked up in all earlier documents.
+single windows are looked up, and of equal blocks only those of the first
+document, as the others are factors. The result is the same as if every window
+of `window` words had been looked up in all earlier documents.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.llm.tables import stored
 from reelframe.llm.text import whole
 
 # An odd number has an inverse modulo 2^64, so hashes of word sequences can be
 # moved to any position.
 BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
+# Gives windows a second hash, so that 128 bits tell them apart.
+CHECK_BASE = 0xD6E8FEB86659FD93
 KNOWN_WORDS = 1 << 18
 # Stands for a missing id and is larger than all others.
 NO_ID = 2**63 - 1
@@ -62,7 +66,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 class WordSequence:
     """Hashes of any run of a text's words, independent of its position."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, *bases: int):
         known = _word_hashes()
         if len(known) > KNOWN_WORDS:
             known.clear()
@@ -70,11 +74,18 @@ class WordSequence:
         self.size = len(words)
         bits = max(10, self.size.bit_length())
         hashes = np.fromiter(map(known.__getitem__, words), np.uint64, self.size)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(BASE, bits)[: self.size])])
-        self.shift = _powers(BASE_INVERSE, bits)
+        self.scales = [
+            (
+                np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(base, bits)[: self.size])]),
+                _powers(pow(base, -1, 1 << 64), bits),
+            )
+            for base in bases or (BASE,)
+        ]
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[ends] - self.sums[starts]) * self.shift[starts])
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, scale: int = 0) -> np.ndarray:
+        """A hash of the words of each range; each scale gives another one."""
+        sums, shift = self.scales[scale]
+        return _mixed((sums[ends] - sums[starts]) * shift[starts])
 
 
 def blocks(text: str, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -101,7 +112,7 @@ def blocks(text: str, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def _list_array(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Array:
     offsets = np.cumsum([0, *(len(row[0]) for row in rows)])
     columns = [np.concatenate(column) if rows else np.empty(0) for column in zip(*rows)] or [np.empty(0)] * len(names)
-    kinds = [pa.int64() if name in ("anchor", "block", "hash") else pa.int32() for name in names]
+    kinds = [pa.int64() if name in ("anchor", "block", "hash", "check") else pa.int32() for name in names]
     arrays = [
         pa.array(c.view(np.int64) if c.dtype == np.uint64 else c).cast(kind) for c, kind in zip(columns, kinds)
     ]
@@ -133,17 +144,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def listed(texts: pa.Array) -> pa.Array:
         return _list_array([blocks(t.as_py(), window) for t in texts], ["anchor", "block", "start", "count"])
 
-    @F.arrow_udf("array<struct<hash: bigint, start: int>>")
+    @F.arrow_udf("array<struct<hash: bigint, check: bigint, start: int>>")
     def windows(texts: pa.Array, marks: pa.Array) -> pa.Array:
         rows = []
         for text, marked in zip(texts, marks):
-            if not marked.is_valid:
-                rows.append((np.empty(0, np.uint64), np.empty(0, np.int64)))
+            if not marked.is_valid or len(marked) == 0:
+                rows.append((np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)))
                 continue
-            sequence = WordSequence(text.as_py())
+            sequence = WordSequence(text.as_py(), BASE, CHECK_BASE)
             starts = np.flatnonzero(_covered(marked, sequence.size - window + 1, 0))
-            rows.append((sequence.hashes(starts, starts + window), starts))
-        return _list_array(rows, ["hash", "start"])
+            ends = starts + window
+            rows.append((sequence.hashes(starts, ends), sequence.hashes(starts, ends, 1), starts))
+        return _list_array(rows, ["hash", "check", "start"])
 
     @F.arrow_udf("struct<n_words: bigint, n_removed: bigint, kept_text: string>")
     def cleaned(texts: pa.Array, marks: pa.Array) -> pa.Array:
@@ -160,37 +172,39 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("doc"), whole(text_col).alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
     document = ["doc", "content"]
-    found = texts.select(*document, F.explode(listed("text")).alias("b")).select(*document, "b.*")
-    shared = (
-        found.groupBy("anchor")
-        .agg(
-            F.min("doc").alias("first"),
-            F.max("doc").alias("last"),
-            (F.min("block") != F.max("block")).alias("ragged"),
-        )
-        .where("first < last")
-        .select("anchor", "first", "ragged")
+    found = stored(
+        texts.select(*document, F.explode(listed("text")).alias("b")).select(*document, "b.*"), "passage_blocks"
+    )
+    index = found.groupBy("anchor", "block").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    # Anchors at which documents differ: a factor may begin or end there.
+    borders = (
+        index.groupBy("anchor")
+        .agg(F.count(F.lit(1)).alias("blocks"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .where("blocks > 1 and first < last")
+        .select("anchor", F.lit(True).alias("border"))
         # Dealt out evenly, so that the join can split an anchor of very many documents.
         .hint("rebalance")
     )
+    shared = index.join(borders, "anchor", "left").where("first < last or border").select("anchor", "block", "first", "border")
+    place = F.struct("start", "count")
     marks = (
-        found.drop("block")
-        .join(shared, "anchor")
-        .where("ragged or first < doc")
+        found.join(shared, ["anchor", "block"])
+        .where("first < doc or border")
         .groupBy(*document)
         .agg(
-            F.collect_list(F.when(~F.col("ragged"), F.struct("start", "count"))).alias("copied"),
-            F.collect_list(F.when(F.col("ragged"), F.struct("start", "count"))).alias("ragged"),
+            F.collect_list(F.when(F.col("first") < F.col("doc"), place)).alias("copied"),
+            F.collect_list(F.when(F.col("first") == F.col("doc"), place)).alias("border"),
         )
     )
-    single = (
+    single = stored(
         texts.join(marks, document, "left")
-        .select(*document, F.explode(windows("text", "ragged")).alias("w"))
-        .select(*document, "w.*")
+        .select(*document, F.explode(windows("text", "border")).alias("w"))
+        .select(*document, "w.*"),
+        "passage_windows",
     )
-    earlier = single.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    earlier = single.groupBy("hash", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     repeated = (
-        single.join(earlier.select("hash", "first").hint("rebalance"), "hash")
+        single.join(earlier.select("hash", "check", "first").hint("rebalance"), ["hash", "check"])
         .where("first < doc")
         .groupBy(*document)
         .agg(F.collect_list(F.struct("start", F.lit(1).alias("count"))).alias("repeated"))
