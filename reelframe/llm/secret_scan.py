@@ -147,21 +147,37 @@ def spans_of_kind(spans: str | Column, *kinds: str) -> Column:
 
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """`text` with every span replaced by `mask`; overlapping spans share one mask."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        first = (span["start"] >= state["at"]) | (state["at"] == 0)
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.concat(state["out"], gap, F.when(first, F.lit(mask)).otherwise(F.lit(""))).alias("out"),
-        )
-
-    masked = F.aggregate(
-        spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    """`text` with every span replaced by `mask`; overlapping spans share one mask.
+
+    Spans are worked off in blocks of about the square root of their number, each
+    on its own part of the text, so that long texts aren't copied for every span.
+    """
+    width = F.greatest(F.ceil(F.sqrt(F.size(spans))).cast("int"), F.lit(1))
+
+    def state(at: Column, rest: Column, out: Column) -> Column:
+        """How far the text is done, what is left of the block's part, and the masked text."""
+        return F.struct(at.alias("at"), rest.alias("rest"), out.alias("out"))
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(done["rest"], F.lit(1), F.greatest(span["start"] - done["at"], F.lit(0)))
+        first = (span["start"] >= done["at"]) | (done["at"] == 0)
+        at = F.greatest(done["at"], span["end"])
+        rest = F.substring(done["rest"], at - done["at"] + 1, F.length(done["rest"]))
+        return state(at, rest, F.concat(done["out"], gap, F.when(first, F.lit(mask)).otherwise(F.lit(""))))
+
+    def block(blocks: Column, start: Column) -> Column:
+        at = F.element_at(blocks, -1)["at"]
+        last = F.get(spans, F.least(start + width, F.size(spans) + 1) - 2)["start"]
+        part = F.substring(text, at + 1, F.greatest(last - at, F.lit(0)))
+        return F.array_append(blocks, F.aggregate(F.slice(spans, start, width), state(at, part, F.lit("")), step))
+
+    def joined(blocks: Column) -> Column:
+        rest = F.substring(text, F.element_at(blocks, -1)["at"] + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks, lambda b: b["out"]), ""), rest)
+
+    none = F.array(state(F.lit(0), F.lit(""), F.lit(""))).cast("array<struct<at: int, rest: string, out: string>>")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(spans), F.lit(1)), width)
+    return F.when(F.size(spans) > 0, F.aggregate(starts, none, block, joined)).otherwise(text)
 
 
 def secret_spans(spans: str | Column) -> Column:
