@@ -185,16 +185,27 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[str, list[Span]]]:
             yield part[:a] + form + part[b:], [(a, a + len(form), kind)] * personal + rest
 
 
-def learn(docs: DataFrame, text_col: str = "text", sample: int = 300) -> SpanModel:
+def learn(docs: DataFrame, text_col: str = "text", sample: int = 300, stretches: int = 4) -> SpanModel:
     """Fit the model on at most `sample` documents that hold digits or an @.
 
-    Without any there is nothing to learn, and the model adds no spans.
+    Of each, at most `stretches` labelled stretches are drawn from the whole
+    text. Without any there is nothing to learn, and the model adds no spans.
     """
-    rng, labelled = random.Random(7), []
-    hinted = docs.where(F.col(text_col).rlike(r"@|\+[0-9]|[0-9]{4}[ -]?[0-9]{4}"))
-    for row in hinted.select(F.substring(text_col, 1, 20_000).alias("text")).limit(sample).collect():
-        labelled.extend(examples(row["text"], rng))
-    return SpanModel(KINDS).fit(labelled[: 4 * sample])
+
+    @F.arrow_udf("array<struct<text: string, spans: array<struct<start: int, end: int, kind: string>>>>")
+    def drawn(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts:
+            rng = random.Random(len(text.as_py()))
+            found = list(examples(text.as_py(), rng))
+            chosen = rng.sample(found, min(stretches, len(found)))
+            rows.append([{"text": t, "spans": [{"start": a, "end": b, "kind": k} for a, b, k in spans]} for t, spans in chosen])
+        span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+        return pa.array(rows, pa.list_(pa.struct([("text", pa.string()), ("spans", pa.list_(span))])))
+
+    hinted = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike(r"@|\+[0-9]|[0-9]{4}[ -]?[0-9]{4}"))
+    labelled = hinted.limit(sample).select(F.inline(drawn("text"))).collect()
+    return SpanModel(KINDS).fit([(row["text"], [tuple(span) for span in row["spans"]]) for row in labelled])
 
 
 def personal_spans(text: str | Column, model: SpanModel) -> Column:
