@@ -64,15 +64,16 @@ def maybe_listed(table: np.ndarray, entry: str) -> bool:
     return int(table[(hashed >> 32) % len(table)]) & wanted == wanted
 
 
-def _entries(host: str, path: str, lengths: list[int]) -> Iterator[str]:
-    """Every host and path beginning under which the URL could be listed."""
-    while True:
+def _entries(host: str, path: str, lengths: list[int], longest: int) -> Iterator[str]:
+    """Every host and path beginning under which the URL could be listed, for hosts up to the longest listed one."""
+    dot = len(host)
+    while dot >= 0:
+        dot = host.rfind(".", 0, dot)
+        if len(host) - dot - 1 > longest:
+            return
         for length in lengths:
             if length <= len(path):
-                yield host + path[:length]
-        _, dot, host = host.partition(".")
-        if not dot:
-            return
+                yield host[dot + 1 :] + path[:length]
 
 
 def judge(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -92,14 +93,15 @@ def judge(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str
         .groupBy("entry", "length")
         .agg(F.max("verdict").alias("verdict"))
     )
-    # One number per path length in use, which the longest URL bounds.
-    lengths = sorted(row["length"] for row in listed.select("length").distinct().collect())
+    # One row per path length in use, which the longest URL bounds.
+    shapes = listed.groupBy("length").agg(F.max(F.length("entry") - F.col("length")).alias("host")).collect()
+    lengths, longest = sorted(s["length"] for s in shapes), max((s["host"] for s in shapes), default=0)
     table = pages.sparkSession.sparkContext.broadcast(bloom_filter(listed))
 
     @F.arrow_udf("array<string>")
     def possible(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         found = [
-            [e for e in _entries(host, path, lengths) if maybe_listed(table.value, e)]
+            [e for e in _entries(host, path, lengths, longest) if maybe_listed(table.value, e)]
             for host, path in zip(hosts.to_pylist(), paths.to_pylist())
         ]
         return pa.array(found, pa.list_(pa.string()))

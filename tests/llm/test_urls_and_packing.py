@@ -22,6 +22,8 @@ URLS = {
     "https://example.com": (None, "allow", "example.com", ""),
     "ftp://x.net/es/a://b.com/": ("net/e", "block", "x.net", "/es/a://b.com/"),
     "http://net/E": (None, "allow", "net", "/E"),
+    "http://" + "a." * 50_000 + "net/e": ("net/e", "block", "a." * 50_000 + "net", "/e"),
+    "http://.example.com./en/": (None, "allow", ".example.com.", "/en/"),
 }
 
 
