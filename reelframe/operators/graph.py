@@ -111,6 +111,10 @@ def weighted_pagerank(
     once no score changes by more than `tol`; `max_rounds` can stop it earlier,
     with an error. The start is proportional to edge weight, the
     solution of the walk without teleport.
+
+    Links go both ways, so the walk has real eigenvalues between -1 and 1, and
+    Chebyshev's weights for that range apply: each round steps on from the last
+    but one. With damping 0.85 the error then falls by 0.56 a round, not 0.85.
     """
     credits = _checkpointed(credits.select("tconst", "nconst").distinct())
     sizes = credits.groupBy("tconst").agg(F.count(F.lit(1)).alias("k"))
@@ -130,22 +134,24 @@ def weighted_pagerank(
     linked = credits.join(nodes.where(F.col("W") > 0).select("nconst"), "nconst", "left_semi")
     linked = _checkpointed(linked)
     by_person = HotKeySplit(linked, "nconst", min_rows=hot_min_rows)
-    rounds = 0
+    rounds, step = 0, 1.0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
         x = state.where(F.col("W") > 0).select("nconst", (F.col("s") / F.col("W")).alias("x"))
         per_title = by_person.join(x).groupBy("tconst").agg(F.sum("x").alias("S"))
         incoming = linked.join(per_title, "tconst").groupBy("nconst").agg(F.sum("S").alias("sumS"))
         received = F.coalesce("sumS", F.lit(0.0)) - F.col("T") * F.col("s") / F.col("W")
+        stepped = F.col("s_prev") + F.lit(step) * (F.lit(base) + F.lit(damping) * received - F.col("s_prev"))
         state = _checkpointed(
             state.join(incoming, "nconst", "left").select(
                 "nconst",
                 "W",
                 "T",
-                F.when(F.col("W") > 0, F.lit(base) + F.lit(damping) * received).otherwise(F.lit(base)).alias("s"),
+                F.when(F.col("W") > 0, stepped).otherwise(F.lit(base)).alias("s"),
                 F.col("s").alias("s_prev"),
             )
         )
+        step = 1 / (1 - damping**2 * (0.5 if rounds == 1 else step / 4))
         worst = state.agg(F.max(F.abs(F.col("s") - F.col("s_prev")) / F.col("s"))).first()[0]
         if worst is None or worst < tol:
             return state.select("nconst", F.col("s").alias("score"))
