@@ -196,20 +196,16 @@ def prolific_crew(titles: DataFrame, names: DataFrame, crew: DataFrame, periods=
     return top.select("rank", "nconst", "name", "title_count")
 
 
-def period_label(year: str, periods) -> F.Column:
-    label = None
-    for lo, hi in periods:
-        branch_cond = F.col(year).between(lo, hi)
-        text = F.lit(f"{lo}-{hi}")
-        label = F.when(branch_cond, text) if label is None else label.when(branch_cond, text)
-    return label
+def periods_with(year: str, periods) -> F.Column:
+    """The labels of all periods that hold the year; they may overlap."""
+    return F.array_compact(F.array(*[F.when(F.col(year).between(lo, hi), F.lit(f"{lo}-{hi}")) for lo, hi in periods]))
 
 
 def prolific_crew_by_period(titles: DataFrame, names: DataFrame, crew: DataFrame, periods=CREW_PERIODS, k: int = 10) -> DataFrame:
     """(period, rank, nconst, name, title_count): prolific crew ranked within each period."""
     scoped = (
-        titles.select("tconst", period_label("startYear", periods).alias("period"))
-        .where(F.col("period").isNotNull())
+        titles.where(C.in_ranges("startYear", periods))
+        .select("tconst", F.explode(periods_with("startYear", periods)).alias("period"))
         .distinct()
     )
     # Crew rows meet their titles' periods before the lists are expanded, so

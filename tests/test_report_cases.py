@@ -265,3 +265,10 @@ def test_crew_limit_follows_name_join(spark):
     people = [(nm(p), f"P{p:02d}") for p in range(1, 12)]
     got = _crew_counts(spark, t, c, people)
     assert [g[0] for g in got] == [f"P{p:02d}" for p in range(1, 11)]
+
+
+def test_titles_count_in_every_overlapping_period(spark):
+    t = titles(spark, [(tt(1), "movie", 1995, None), (tt(2), "movie", 2003, None), (tt(3), "movie", None, None)])
+    c = crew(spark, [(tt(i), [nm(1)], [nm(1)]) for i in (1, 2, 3)])
+    found = reports.prolific_crew_by_period(t, names(spark, [(nm(1), "A")]), c, periods=((1990, 2000), (1990, 2010), (2020, 2030)))
+    assert sorted((r["period"], r["title_count"]) for r in found.collect()) == [("1990-2000", 1), ("1990-2010", 2)]
