@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reelframe import schemas
 from reelframe.functions import columns as C
 from reelframe.operators import relational as R
-from reelframe.session import shared_dir
 from reelframe.sources import dumps
 from reelframe.sources.tables import CommittedSet, CommittedTable
 
@@ -108,81 +107,53 @@ def winning_updates(lines: DataFrame, table: str) -> DataFrame:
     return R.latest_per_key(parsed, [key], WINNER_ORDER, columns[1:]).select(*columns)
 
 
-def winning_updates_with_order(lines: DataFrame, table: str) -> DataFrame:
-    """winning_updates plus the (snapshot_at, line_no, file) of each winning line."""
-    source = schemas.SOURCE_OF_TABLE[table]
-    columns = schemas.CATALOG[table].fieldNames()
-    parsed = dumps.parse_source(lines, source, "quarantine", keep=WINNER_ORDER)
-    return R.latest_per_key(parsed, [columns[0]], WINNER_ORDER, [*columns[1:], *WINNER_ORDER])
+def updates_so_far(lines: DataFrame, table: str, earlier: DataFrame | None = None) -> DataFrame:
+    """One row per updated key: the values of its winning line, and that line's WINNER_ORDER.
 
-
-def merge_incremental(target: DataFrame, versions: DataFrame | None, lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Merge one delivery into a table that was built by earlier merges.
-
-    `versions` holds (key, snapshot_at, line_no, file) of the line behind
-    every row merged so far (None before the first merge). An update is
-    applied only when its line beats the stored one in (snapshot_at, line_no,
-    file), so a late line of an older snapshot arriving in a later delivery
-    never replaces a newer value. Returns (merged table, new versions).
-    Merging deliveries one by one gives the same table as merging them all
-    at once.
+    `earlier` holds the result for all deliveries before. A late line of an
+    older snapshot then never replaces a newer value, so taking deliveries one
+    by one gives the same rows as taking them all at once, and taking one again
+    changes nothing.
     """
-    key = key_of(table)
     columns = schemas.CATALOG[table].fieldNames()
-    # Stored once, as both results are computed from it.
-    shared_dir(lines.sparkSession)
-    candidates = winning_updates_with_order(lines, table).checkpoint()
-    order = F.struct(*[F.col(c) for c in WINNER_ORDER])
-    if versions is None:
-        effective = candidates
-        kept_versions = None
-    else:
-        stored = versions.select(key, F.struct(*[F.col(c) for c in WINNER_ORDER]).alias("_stored"))
-        effective = (
-            candidates.join(stored, key, "left")
-            .where(F.col("_stored").isNull() | (order > F.col("_stored")))
-            .drop("_stored")
-        )
-        kept_versions = versions.join(effective.select(key), key, "left_anti")
-    merged = target.select(*columns).join(effective.select(key), key, "left_anti").unionByName(effective.select(*columns))
-    new_versions = effective.select(key, *WINNER_ORDER)
-    if kept_versions is not None:
-        new_versions = kept_versions.select(key, *WINNER_ORDER).unionByName(new_versions)
-    return merged, new_versions
+    rows = dumps.parse_source(lines, schemas.SOURCE_OF_TABLE[table], "quarantine", keep=WINNER_ORDER)
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    return R.latest_per_key(rows, [columns[0]], WINNER_ORDER, [*columns[1:], *WINNER_ORDER])
 
 
-def with_merged_rows(catalog: DataFrame, published: DataFrame, versions: DataFrame, table: str) -> DataFrame:
-    """The catalog table as it is now, with the published row of every key that an earlier delivery updated."""
-    key = key_of(table)
+def with_updates(target: DataFrame, updates: DataFrame, table: str) -> DataFrame:
+    """Target rows whose key has no update, unchanged, plus the row of every updated key."""
     columns = schemas.CATALOG[table].fieldNames()
-    updated = versions.select(key)
-    untouched = catalog.select(*columns).join(updated, key, "left_anti")
-    return untouched.unionByName(published.select(*columns).join(updated, key, "left_semi"))
+    kept = target.select(*columns).join(updates.select(columns[0]), columns[0], "left_anti")
+    return kept.unionByName(updates.select(*columns))
 
 
 def merge(target: DataFrame, lines: DataFrame, table: str) -> DataFrame:
-    """Target rows whose key has no update, unchanged, plus one winning row per updated key."""
-    key = key_of(table)
-    updates = winning_updates(lines, table)
-    columns = schemas.CATALOG[table].fieldNames()
-    kept = target.select(*columns).join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates)
+    """The target table with the winning updates of `lines`."""
+    return with_updates(target, winning_updates(lines, table), table)
+
+
+def stage_merge(published: CommittedSet, target: DataFrame, lines: DataFrame, table: str) -> DataFrame:
+    """Add `target`, merged with this delivery and those published before, to the set; return the merged rows.
+
+    Only the updates are carried from delivery to delivery, so each merge reads
+    the target table as it is now and joins it once.
+    """
+    name = f"{table}_updates"
+    earlier = published.current(name)
+    updates = published.stage(name, updates_so_far(lines, table, earlier))
+    return published.stage(table, with_updates(target, updates, table))
 
 
 def merge_job(spark: SparkSession, target: DataFrame, lines: DataFrame, table: str, out_root: str) -> DataFrame:
     """Merge a delivery, and those published under out_root before, into `target`; return the merged rows.
 
-    The merged table, the line behind each merged row and the delivery's
-    quarantine appear together.
+    The merged table, the updates behind it and the delivery's quarantine
+    appear together.
     """
-    versions = None
-    if table in CommittedSet.names(spark, out_root):
-        versions = CommittedSet.read(spark, out_root, f"{table}_versions")
-        target = with_merged_rows(target, CommittedSet.read(spark, out_root, table), versions, table)
-    merged, versions = merge_incremental(target, versions, lines, table)
     published = CommittedSet(spark, out_root)
-    rows = published.stage(table, merged)
-    published.stage(f"{table}_versions", versions)
+    rows = stage_merge(published, target, lines, table)
     published.stage("quarantine", dumps.quarantine_rows(lines.where(F.col("source") == F.lit(schemas.SOURCE_OF_TABLE[table]))))
     published.commit()
     return rows

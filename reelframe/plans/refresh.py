@@ -107,34 +107,20 @@ def daily_refresh(spark: SparkSession, tables: dict[str, DataFrame], lines: Data
     a previous day everything up to `day` is merged, and without `day` all of
     `lines`.
 
-    Merges into `tables`, with the rows that previous refreshes under out_root
-    updated. Alongside each merged table it keeps the line behind
-    every merged row, so a late line of an older snapshot never replaces a
-    newer value merged on an earlier day. Publishes the merged tables, their
-    line versions, the quarantine of the lines taken, the day reached and the
-    four reports as one set.
+    Merges into `tables` as they are now. Alongside each merged table it keeps
+    the winning line of every key updated so far, so a late line of an older
+    snapshot never replaces a newer value merged on an earlier day. Publishes
+    the merged tables, their updates, the quarantine of the lines taken, the
+    day reached and the four reports as one set.
     Returns (table, rows) per published table.
     """
-    versions, reached = {}, None
-    names = CommittedSet.names(spark, out_root)
-    if "merged_to" in names:
-        reached = CommittedSet.read(spark, out_root, "merged_to").first()["day"]
-    if names.issuperset(schemas.CATALOG):
-        versions = {t: CommittedSet.read(spark, out_root, f"{t}_versions") for t in schemas.CATALOG}
-        tables = {
-            t: loading.with_merged_rows(tables[t], CommittedSet.read(spark, out_root, t), versions[t], t)
-            for t in schemas.CATALOG
-        }
+    published = CommittedSet(spark, out_root)
+    last = published.current("merged_to")
+    reached = last.first()["day"] if last else None
     taken = lines if day is None else lines_received(lines, reached and min(reached, day), day)
     reached = max(filter(None, (reached, day)), default=None)
-    published = CommittedSet(spark, out_root)
-    counts = {}
-    merged = {}
-    for table in schemas.CATALOG:
-        table_rows, table_versions = loading.merge_incremental(tables[table], versions.get(table), taken, table)
-        merged[table] = published.stage(table, table_rows)
-        counts[table] = merged[table].count()
-        published.stage(f"{table}_versions", table_versions)
+    merged = {table: loading.stage_merge(published, tables[table], taken, table) for table in schemas.CATALOG}
+    counts = {table: rows.count() for table, rows in merged.items()}
     counts["quarantine"] = published.stage("quarantine", dumps.quarantine_rows(taken)).count()
     for name, df in standard_reports(merged).items():
         counts[name] = published.stage(name, df).count()

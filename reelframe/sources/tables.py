@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced or extended atomically through a commit log.
+"""Parquet tables that are replaced or extended atomically.
 
 A write goes to a fresh folder that no reader looks at; only after Spark has
 committed it is one small record added to ``_commits``. Readers see only the
@@ -8,11 +8,8 @@ visible, and a rerun publishes a new version instead of deleting the old one.
 * A whole version replaces everything before it (batch jobs).
 * A slice adds rows under a version string, such as a micro-batch id. A slice
   that is written again supersedes its earlier attempt, so a restarted stream
-  never duplicates rows.
+  never duplicates rows. ``compact`` turns gathered slices into a whole version.
 
-Slices are folded together as they gather: every ``FOLD_AFTER`` parts of one
-level become one part of the next. Readers therefore open a bounded number of
-folders however long a stream runs, and each row is rewritten only a few times.
 Commits are ordered by their number, not by a clock. One writer at a time is
 expected per folder.
 """
@@ -21,8 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,13 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT = "number long, version string, attempt string, whole boolean, tables string"
-FOLD_AFTER = 50
-
-Fold = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def _commits(spark: SparkSession, root: str) -> list[Row]:
-    """The newest whole version and the slices after it, one attempt each."""
+    """The newest whole version and the slices after it, one attempt each, in order."""
     try:
         log = spark.read.schema(_COMMIT).parquet(f"{root}/_commits")
     except AnalysisException as missing:
@@ -45,25 +39,23 @@ def _commits(spark: SparkSession, root: str) -> list[Row]:
         return []
     start = log.where("whole").agg(F.max("number")).first()[0] or 0
     visible: dict[str, Row] = {}
-    for commit in log.where(F.col("number") >= start).orderBy("number", "attempt").collect():
+    for commit in log.where(F.col("number") >= start).orderBy("number", "whole", "attempt").collect():
         if commit.whole:
             visible.clear()
         visible[commit.version] = commit
-    return list(visible.values())
+    return sorted(visible.values(), key=lambda commit: commit.number)
 
 
-def _parts(commits: list[Row]) -> dict[str, list[dict]]:
-    """The parts (path, schema, level) of every table."""
-    parts: dict[str, list[dict]] = {}
+def _tables(spark: SparkSession, commits: list[Row]) -> dict[str, DataFrame]:
+    """The tables that the commits hold together."""
+    written: dict[str, list[dict]] = {}
     for commit in commits:
-        for name, written in json.loads(commit.tables).items():
-            parts.setdefault(name, []).extend(written)
-    return parts
-
-
-def _rows(spark: SparkSession, parts: list[dict], schema: T.StructType | None = None) -> DataFrame:
-    schema = schema or T.StructType.fromJson(parts[-1]["schema"])
-    return spark.read.schema(schema).parquet(*[p["path"] for p in parts])
+        for name, table in json.loads(commit.tables).items():
+            written.setdefault(name, []).append(table)
+    return {
+        name: spark.read.schema(T.StructType.fromJson(parts[-1]["schema"])).parquet(*[p["path"] for p in parts])
+        for name, parts in written.items()
+    }
 
 
 class CommittedSet:
@@ -82,43 +74,21 @@ class CommittedSet:
         self._whole = version is None
         self._attempt = uuid.uuid4().hex
         self._version = version or self._attempt
-        self._staged: dict[str, list[dict]] = {}
+        self._staged: dict[str, dict] = {}
 
-    def _write(self, name: str, df: DataFrame, level: int = 0) -> dict:
-        path = f"{self.root}/data/version={self._version}/attempt={self._attempt}/{name}-{level}"
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/data/version={self._version}/attempt={self._attempt}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return {"path": path, "schema": df.schema.jsonValue(), "level": level}
+        self._staged[name] = {"path": path, "schema": df.schema.jsonValue()}
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def stage(self, name: str, df: DataFrame) -> DataFrame:
-        self._staged[name] = [self._write(name, df)]
-        return _rows(self.spark, self._staged[name])
-
-    def commit(self, folds: dict[str, Fold] | None = None) -> None:
-        """Publish the staged tables.
-
-        `folds` names, for tables whose slices supersede or add to each other,
-        the function that combines their rows when slices are folded. It must
-        give the same result whichever parts are combined first.
-        """
-        commits = _commits(self.spark, self.root)
-        number = max((c.number for c in commits), default=0) + 1
-        earlier = [c for c in commits if c.version != self._version]
-        if not self._whole and len(earlier) > FOLD_AFTER:
-            folded = CommittedSet(self.spark, self.root)
-            for name, parts in _parts(earlier).items():
-                folded._staged[name] = folded._fold(name, parts, (folds or {}).get(name))
-            folded._publish(number)
-            number += 1
-        self._publish(number)
-
-    def _fold(self, name: str, parts: list[dict], fold: Fold | None) -> list[dict]:
-        for level in count():
-            same = [p for p in parts if p["level"] == level]
-            if len(same) < FOLD_AFTER:
-                return parts
-            rows = _rows(self.spark, same)
-            combined = self._write(name, fold(rows) if fold else rows, level + 1)
-            parts = [p for p in parts if p["level"] != level] + [combined]
+    def current(self, name: str) -> DataFrame | None:
+        """The table as published before this set, if there is one."""
+        return _tables(self.spark, _commits(self.spark, self.root)).get(name)
+
+    def commit(self) -> None:
+        """Publish the staged tables."""
+        self._publish(max((c.number for c in _commits(self.spark, self.root)), default=0) + 1)
 
     def _publish(self, number: int) -> None:
         record = (number, self._version, self._attempt, self._whole, json.dumps(self._staged))
@@ -127,19 +97,36 @@ class CommittedSet:
     @staticmethod
     def names(spark: SparkSession, root: str) -> set[str]:
         """The tables that are published under `root`."""
-        return set(_parts(_commits(spark, root.rstrip("/"))))
+        return set(_tables(spark, _commits(spark, root.rstrip("/"))))
 
     @staticmethod
     def read(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A published table. One that was never written is empty if `schema` is given."""
-        parts = _parts(_commits(spark, root.rstrip("/"))).get(name)
-        if parts:
-            return _rows(spark, parts, schema)
+        found = _tables(spark, _commits(spark, root.rstrip("/"))).get(name)
+        if found is not None:
+            return found
         if schema is None:
             raise FileNotFoundError(f"no committed table {name} under {root}")
         return spark.createDataFrame([], schema)
 
 
+def compact(spark: SparkSession, root: str, combine: Mapping[str, Combine] = {}) -> None:
+    """Publish all slices but the newest as one whole version, for readers to open fewer folders.
+
+    `combine` names, for tables whose slices supersede or add to each other,
+    the function that reduces their rows. The newest slice stays as it is, since
+    a restarted stream may write it again. The version takes the place of the
+    last slice in it, so a stream may go on writing meanwhile.
+    """
+    earlier = _commits(spark, root.rstrip("/"))[:-1]
+    if len(earlier) < 2:
+        return
+    whole = CommittedSet(spark, root)
+    for name, rows in _tables(spark, earlier).items():
+        whole.stage(name, combine[name](rows) if name in combine else rows)
+    whole._publish(earlier[-1].number)
+
+
 class CommittedTable:
     """A single table with a commit log of its own."""
 
@@ -155,11 +142,11 @@ class CommittedTable:
         published.stage(self.NAME, df)
         published.commit()
 
-    def append(self, df: DataFrame, version: str, fold: Fold | None = None) -> None:
+    def append(self, df: DataFrame, version: str) -> None:
         """Add df as the slice `version`; a later attempt of it replaces this one."""
         published = CommittedSet(self.spark, self.root, version)
         published.stage(self.NAME, df)
-        published.commit({self.NAME: fold} if fold else None)
+        published.commit()
 
     def exists(self) -> bool:
         return bool(CommittedSet.names(self.spark, self.root))

@@ -13,7 +13,7 @@ result.
 * latest_ratings: current rating per title, newest snapshot winning (state store).
 * daily_line_counts: distinct and invalid lines per source and snapshot day.
 * dedupe_lines: the first received copy of every file line.
-* rating_alerts: moves of a whole point between consecutive rating versions.
+* rating_alerts: moves of a whole point between consecutive snapshots of a title.
 * new_title_counts: titles the catalog does not hold, per first snapshot day.
 * first_ratings: when each title the catalog does not hold was listed and first rated.
 * delivery_sessions: the bursts in which each file's lines arrive.
@@ -21,22 +21,17 @@ result.
 
 from __future__ import annotations
 
-import decimal
-import json
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelframe import schemas
 from reelframe.operators import relational as R
 from reelframe.sources import dumps
-from reelframe.sources.tables import CommittedSet, CommittedTable
+from reelframe.sources.tables import CommittedSet, CommittedTable, compact
 
 WINNER_ORDER = ("snapshot_at", "line_no", "file")
 LATE_LIMIT = "16 days"
@@ -87,7 +82,7 @@ def load_dump(lines: DataFrame, out_root: str, checkpoint: str, available_now: b
         )
         out.stage("quarantine", bad)
         out.stage("_routed", checked.groupBy("source", "verdict").agg(F.count(F.lit(1)).alias("lines")))
-        out.commit({"_routed": _line_totals})
+        out.commit()
         checked.unpersist()
 
     return _start(lines, handle, checkpoint, available_now=available_now)
@@ -144,8 +139,8 @@ def latest_ratings(lines: DataFrame, out_root: str, checkpoint: str, available_n
     """Upsert the current rating per tconst; the newest snapshot wins, not the latest arrival.
 
     A streaming max_by aggregate keeps one winner per title in the state
-    store; each batch appends the titles whose winner changed, and the sink
-    folds these changes into a current table as they gather.
+    store; each batch appends the titles whose winner changed, and the reader
+    takes the last change of each.
     """
     valid = dumps.parse_source(lines, "title.ratings", "quarantine", keep=WINNER_ORDER)
     winners = valid.groupBy("tconst").agg(
@@ -155,7 +150,7 @@ def latest_ratings(lines: DataFrame, out_root: str, checkpoint: str, available_n
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        CommittedTable(batch.sparkSession, f"{out_root}/latest_ratings").append(rows, _version(batch_id), _newest_ratings)
+        CommittedTable(batch.sparkSession, f"{out_root}/latest_ratings").append(rows, _version(batch_id))
 
     return _start(changed, handle, checkpoint, mode="update", available_now=available_now)
 
@@ -191,7 +186,7 @@ def daily_line_counts(lines: DataFrame, out_root: str, checkpoint: str, late_lim
                 F.count(F.when(F.col("verdict") != F.lit(dumps.OK), 1)).alias("bad_lines"),
             )
         )
-        CommittedTable(batch.sparkSession, f"{out_root}/daily_line_counts").append(counted, _version(batch_id), _daily_totals)
+        CommittedTable(batch.sparkSession, f"{out_root}/daily_line_counts").append(counted, _version(batch_id))
 
     return _start(first, handle, checkpoint, available_now=available_now)
 
@@ -240,80 +235,40 @@ def read_dedupe_lines(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- rating_alerts --------------------------------------------------------
 
-_ALERT_ROWS = T.StructType(
-    [
-        T.StructField("tconst", T.StringType()),
-        T.StructField("at_us", T.LongType()),
-        T.StructField("old_rating", T.DecimalType(3, 1)),
-        T.StructField("new_rating", T.DecimalType(3, 1)),
-        T.StructField("delta", T.DecimalType(3, 1)),
-    ]
-)
 ALERT_COLUMNS = ("tconst", "snapshot_at", "old_rating", "new_rating", "delta")
-_SNAPSHOTS_STATE = T.StructType([T.StructField("snapshots", T.StringType())])
-
-
-def _tenths_to_decimal(v):
-    return None if v is None or pd.isna(v) else decimal.Decimal(int(v)).scaleb(-1)
 
 
-def _alerts_of_title(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one value per snapshot of a title; re-emit its whole alert list.
-
-    State: {snapshot epoch micros: [line_no, file, rating tenths, votes]},
-    the winning line of each snapshot. A row with null at_us marks a title
-    that currently has no alert.
-    """
-    snaps = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            cand = [int(r.line_no), str(r.file), int(r.tenths), int(r.numVotes)]
-            old = snaps.get(str(int(r.at_us)))
-            if old is None or (cand[0], cand[1]) > (old[0], old[1]):
-                snaps[str(int(r.at_us))] = cand
-    state.update((json.dumps(snaps),))
-    out = []
-    prev = None
-    for at in sorted(snaps, key=int):
-        value = (snaps[at][2], snaps[at][3])
-        if prev is not None and value == prev:
-            continue
-        if prev is not None and abs(value[0] - prev[0]) >= 10:
-            out.append((key[0], int(at), prev[0], value[0], value[0] - prev[0]))
-        prev = value
-    if not out:
-        out.append((key[0], None, None, None, None))
-    frame = pd.DataFrame(out, columns=["tconst", "at_us", "old_rating", "new_rating", "delta"])
-    frame["at_us"] = frame["at_us"].astype("Int64")
-    for c in ("old_rating", "new_rating", "delta"):
-        frame[c] = frame[c].map(_tenths_to_decimal)
-    yield frame
+def _winning_snapshots(ratings: DataFrame) -> DataFrame:
+    """One rating per title and snapshot: of the highest line number, then the greatest file."""
+    return R.latest_per_key(ratings, ["tconst", "snapshot_at"], ("line_no", "file"), ["averageRating", "line_no", "file"])
 
 
 def rating_alerts(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Alerts for consecutive rating versions of a title that differ by 1.0 or more.
+    """Alerts for ratings that differ by 1.0 or more from the title's snapshot before.
 
-    Per-title state holds the winning value of each snapshot, so a late line
-    inserts its version in snapshot order and may add or withdraw alerts.
-    Times cross into Python as epoch microseconds, independent of time zones.
+    A streaming aggregate keeps the winning line of each title's snapshots. Each
+    batch adds those that changed to a table and compares all snapshots of their
+    titles anew. A late line thus takes its place in snapshot order and may add
+    or withdraw alerts.
     """
-    valid = dumps.parse_source(lines, "title.ratings", "quarantine", keep=WINNER_ORDER).select(
-        "tconst",
-        F.unix_micros("snapshot_at").alias("at_us"),
-        "line_no",
-        "file",
-        (F.col("averageRating") * 10).cast("int").alias("tenths"),
-        "numVotes",
-    )
-    alerts = valid.groupBy("tconst").applyInPandasWithState(
-        _alerts_of_title, _ALERT_ROWS, _SNAPSHOTS_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    changed = _winning_snapshots(dumps.parse_source(lines, "title.ratings", "quarantine", keep=WINNER_ORDER))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        CommittedTable(batch.sparkSession, f"{out_root}/rating_alerts").append(rows, _version(batch_id), _newest_alerts)
+        out = CommittedSet(batch.sparkSession, f"{out_root}/rating_alerts", _version(batch_id))
+        known = out.current("snapshots")
+        arrived = out.stage("snapshots", batch)
+        titles = arrived.select("tconst").distinct()
+        history = arrived if known is None else _winning_snapshots(arrived.unionByName(known.join(titles, "tconst", "left_semi")))
+        before = F.lag("averageRating").over(Window.partitionBy("tconst").orderBy("snapshot_at"))
+        moves = history.select(
+            "tconst", "snapshot_at", before.alias("old_rating"), F.col("averageRating").alias("new_rating")
+        ).withColumn("delta", (F.col("new_rating") - F.col("old_rating")).cast("decimal(3,1)"))
+        # A title without alerts gets an empty row, which withdraws earlier ones.
+        alerts = titles.join(moves.where(F.abs("delta") >= 1), "tconst", "left")
+        out.stage("alerts", alerts.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        out.commit()
 
-    return _start(alerts, handle, checkpoint, mode="update", available_now=available_now)
+    return _start(changed, handle, checkpoint, mode="update", available_now=available_now)
 
 
 def _newest_alerts(changes: DataFrame) -> DataFrame:
@@ -324,10 +279,8 @@ def _newest_alerts(changes: DataFrame) -> DataFrame:
 
 def read_rating_alerts(spark: SparkSession, out_root: str) -> DataFrame:
     """The current alerts of every title."""
-    current = _newest_alerts(CommittedTable(spark, f"{out_root}/rating_alerts").read())
-    return current.where(F.col("at_us").isNotNull()).select(
-        "tconst", F.timestamp_micros("at_us").alias("snapshot_at"), "old_rating", "new_rating", "delta"
-    )
+    current = _newest_alerts(CommittedSet.read(spark, f"{out_root}/rating_alerts", "alerts"))
+    return current.where(F.col("snapshot_at").isNotNull()).select(*ALERT_COLUMNS)
 
 
 # --- new_title_counts -----------------------------------------------------
@@ -362,7 +315,7 @@ def new_title_counts(lines: DataFrame, titles: DataFrame, out_root: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        CommittedTable(batch.sparkSession, f"{out_root}/new_titles").append(rows, _version(batch_id), _newest_titles)
+        CommittedTable(batch.sparkSession, f"{out_root}/new_titles").append(rows, _version(batch_id))
 
     return _start(out, handle, checkpoint, mode="update", available_now=available_now)
 
@@ -404,7 +357,7 @@ def first_ratings(lines: DataFrame, titles: DataFrame, out_root: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        CommittedTable(batch.sparkSession, f"{out_root}/first_ratings").append(rows, _version(batch_id), _newest_first_ratings)
+        CommittedTable(batch.sparkSession, f"{out_root}/first_ratings").append(rows, _version(batch_id))
 
     return _start(out, handle, checkpoint, mode="update", available_now=available_now)
 
@@ -440,3 +393,27 @@ def delivery_sessions(lines: DataFrame, out_root: str, checkpoint: str, pause: s
 
 def read_delivery_sessions(spark: SparkSession, out_root: str) -> DataFrame:
     return CommittedTable(spark, f"{out_root}/delivery_sessions").read()
+
+
+# --- upkeep ---------------------------------------------------------------
+
+# How the rows of each job's micro-batches come together, where they aren't simply added.
+_COMBINED = {
+    "latest_ratings": {CommittedTable.NAME: _newest_ratings},
+    "daily_line_counts": {CommittedTable.NAME: _daily_totals},
+    "dedupe_lines": {},
+    "rating_alerts": {"alerts": _newest_alerts, "snapshots": _winning_snapshots},
+    "new_titles": {CommittedTable.NAME: _newest_titles},
+    "first_ratings": {CommittedTable.NAME: _newest_first_ratings},
+}
+
+
+def compact_sinks(spark: SparkSession, out_root: str) -> None:
+    """Gather what the jobs under `out_root` wrote per micro-batch, for instance every night.
+
+    Results stay the same; their readers then open a few folders instead of
+    one for every micro-batch. The jobs may go on running.
+    """
+    compact(spark, out_root, {"_routed": _line_totals})
+    for job, combine in _COMBINED.items():
+        compact(spark, f"{out_root}/{job}", combine)

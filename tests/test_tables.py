@@ -72,19 +72,21 @@ def test_set_slices_union_one_attempt_each(spark, scratch):
     assert _rows(got) == [(1, "a"), (2, "b")]
 
 
-def test_slices_fold_into_few_parts(spark, scratch, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_AFTER", 2)
+def test_compacted_slices_read_the_same(spark, scratch):
     plain, summed = CommittedTable(spark, f"{scratch}/plain"), CommittedTable(spark, f"{scratch}/summed")
 
     def total(df):
         return df.groupBy("v").agg(F.sum("k").cast("int").alias("k")).select("k", "v")
 
-    for i in range(9):
+    for i in range(6):
         rows = spark.createDataFrame([(i, "a")], SCHEMA)
         plain.append(rows, f"{i:03d}")
-        summed.append(rows, f"{i:03d}", total)
+        summed.append(rows, f"{i:03d}")
+        if i in (0, 3, 5):
+            tables.compact(spark, plain.root)
+            tables.compact(spark, summed.root, {summed.NAME: total})
     # The last slice is written again, as a restarted stream does.
-    summed.append(spark.createDataFrame([(8, "a")], SCHEMA), "008", total)
-    assert _rows(plain.read()) == [(i, "a") for i in range(9)]
-    assert _rows(total(summed.read())) == [(36, "a")]
-    assert len(tables._parts(tables._commits(spark, summed.root))["rows"]) < 6
+    summed.append(spark.createDataFrame([(5, "a")], SCHEMA), "005")
+    assert _rows(plain.read()) == [(i, "a") for i in range(6)]
+    assert _rows(summed.read()) == [(5, "a"), (10, "a")]
+    assert len(tables._commits(spark, summed.root)) == 2
