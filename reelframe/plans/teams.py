@@ -29,13 +29,19 @@ def crew_teams(crew: DataFrame, min_people: int = 3, min_titles: int = 3, k: int
     A team is everyone who is in the crew of all its titles, so a smaller group
     counts only where it made further titles without the rest. People who never
     work apart enter the search as one, which keeps a steady crew from
-    multiplying into all its subsets.
+    multiplying into all its subsets, and only groups with enough titles for
+    the k best are searched.
     """
     shared_dir(crew.sparkSession)
     credits = R.credits(crew)
     groups = inseparable_people(credits, min_titles).checkpoint()
     members = credits.join(groups.select(F.col("member").alias("nconst")), "nconst", "left_semi")
     crews = members.groupBy("tconst").agg(F.collect_list("nconst").alias("items")).checkpoint()
+    # Each whole crew is a team too, so the k-th most frequent one tells how many titles the k best teams have at least.
+    whole = crews.where(F.size("items") >= min_people).groupBy(F.sort_array("items")).agg(F.count(F.lit(1)).alias("titles"))
+    found, fewest = whole.orderBy(F.desc("titles")).limit(k).agg(F.count(F.lit(1)), F.min("titles")).first()
+    if found == k:
+        min_titles = max(min_titles, fewest)
     # FPGrowth rounds the share of titles up to a whole number.
     share = (min_titles - 0.5) / max(crews.count(), min_titles)
     sets = FPGrowth(itemsCol="items", minSupport=share, minConfidence=1.0).fit(crews).freqItemsets

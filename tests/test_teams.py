@@ -34,6 +34,9 @@ def test_made_up_crews(spark):
     rows += [rows[3], ("tt3", ["nm5"], None)]
     expected = plain_teams(rows)
     assert [tuple(r) for r in crew_teams(crew(spark, rows)).orderBy("rank").collect()] == expected and len(expected) == 100
+    # Steady crews alone would fill a short list.
+    best = crew_teams(crew(spark, rows + rows[60:70] * 2), k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in best] == plain_teams(rows, k=3)
     assert crew_teams(crew(spark, [])).count() == 0
 
 
