@@ -15,9 +15,10 @@ def named_crew(crew: DataFrame, names: DataFrame) -> DataFrame:
 
     An id without a row in `names` has a null name.
     """
-    people = names.select(F.col("nconst").alias("element"), F.col("primaryName").alias("name")).dropDuplicates(["element"])
+    people = names.select(F.col("nconst").alias("element"), F.col("primaryName").alias("name"))
     listed = R.list_elements(crew.dropDuplicates(["tconst"]), "tconst", ROLES)
-    named = R.HotKeySplit(listed, "element").join(people, "left")
+    # Repeated people are left to gather_lists: without a step between shuffle and join, Spark can split a busy person's rows.
+    named = listed.join(people, "element", "left")
     return R.gather_lists(named, "tconst", ROLES, F.struct(F.col("element").alias("nconst"), "name"))
 
 

@@ -101,3 +101,21 @@ def test_gains_count_from_the_last_snapshot_before_the_week(spark):
         (dt.date(2026, 10, 26), 1, tt(1), f"Title {tt(1)}", 60, 190),
         (dt.date(2026, 10, 26), 2, tt(2), None, 7, 7),
     ]
+
+
+def _jobs_of(spark, group, build):
+    """The Spark jobs that run while a table is only being planned."""
+    spark.sparkContext.setJobGroup(group, group)
+    build()
+    found = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("tests", "tests")
+    return list(found)
+
+
+def test_documents_read_the_crew_in_one_pass(spark):
+    people = names(spark, [(nm(1), "Ann"), (nm(1), "Ann"), (nm(2), None)])
+    credited = crew(spark, [(tt(1), [nm(2), nm(1), nm(2)], [nm(1)])])
+    assert _jobs_of(spark, "documents", lambda: documents.named_crew(credited, people)) == []
+    row = documents.named_crew(credited, people).first()
+    assert [tuple(p) for p in row["directors"]] == [(nm(2), None), (nm(1), "Ann")]
+    assert [tuple(p) for p in row["writers"]] == [(nm(1), "Ann")]
