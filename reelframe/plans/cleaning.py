@@ -57,7 +57,7 @@ def keep_known_ids(rows: DataFrame, key: str, lists: tuple[str, ...], known: Dat
     A null list stays null, and one without known ids becomes empty.
     """
     elements = R.list_elements(rows, key, lists)
-    found = R.HotKeySplit(elements, "element").join(known.select(F.col(known_key).alias("element")).distinct(), "left_semi")
+    found = elements.join(known.select(F.col(known_key).alias("element")), "element", "left_semi")
     kept = R.gather_lists(found, key, lists, F.col("element"))
     joined = rows.join(kept.select(key, *[F.col(name).alias(f"_{name}") for name in lists]), key, "left")
     return joined.withColumns(
@@ -79,7 +79,7 @@ def clean_catalog(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "title_basics": standardize_titles(titles),
         "title_ratings": ratings.join(titles, "tconst", "left_semi"),
-        "title_crew": keep_known_ids(crew, "tconst", ID_LISTS["title_crew"], names, "nconst"),
+        "title_crew": keep_known_ids(crew, "tconst", ID_LISTS["title_crew"], tables["name_basics"], "nconst"),
         "name_basics": keep_known_ids(names, "nconst", ID_LISTS["name_basics"], titles, "tconst"),
     }
 

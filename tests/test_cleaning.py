@@ -119,3 +119,14 @@ def test_documents_read_the_crew_in_one_pass(spark):
     row = documents.named_crew(credited, people).first()
     assert [tuple(p) for p in row["directors"]] == [(nm(2), None), (nm(1), "Ann")]
     assert [tuple(p) for p in row["writers"]] == [(nm(1), "Ann")]
+
+
+def test_known_ids_are_kept_in_one_pass(spark):
+    people = names(spark, [(nm(1), "Ann"), (nm(1), "Ann"), (nm(3), None)])
+    credited = crew(spark, [(tt(1), [nm(3), nm(2), nm(1), nm(3)], None), (tt(2), [nm(2)], [nm(1)])])
+
+    def kept():
+        return cleaning.keep_known_ids(credited, "tconst", ("directors", "writers"), people, "nconst")
+
+    assert _jobs_of(spark, "known ids", kept) == []
+    assert sorted(map(tuple, kept().collect())) == [(tt(1), [nm(3), nm(1)], None), (tt(2), [], [nm(1)])]
