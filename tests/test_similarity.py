@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelframe import jobs
-from reelframe.plans.similarity import similar_titles
+from reelframe.plans.similarity import profile_matches, similar_titles
 from reelframe.sources.catalog import Catalog
 
 from .builders import crew, nm, titles, tt
@@ -85,5 +85,12 @@ def test_many_equal_titles_and_none(spark):
     assert similar_titles(catalog.limit(0), crew(spark, [])).count() == 0
 
 
+def test_equal_profiles_are_matched_once(spark):
+    rows = [(tt(i), 1.0 + i, [(5, 2.0)], [5]) for i in range(300)]
+    schema = "tconst string, length double, frequent array<struct<number: bigint, square: double>>, profile array<bigint>"
+    found = profile_matches(spark.createDataFrame(rows, schema), 3).collect()
+    assert [(r["profile"], [tuple(m) for m in r["matches"]]) for r in found] == [([5], [(-2.0 / (1 + i), tt(i)) for i in range(4)])]
+
+
 def test_job_reads_the_catalog(spark, data_root):
     assert jobs.similar_titles(spark, f"{data_root}/sf0.001").columns == ["tconst", "rank", "similar_tconst", "similarity"]
