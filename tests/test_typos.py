@@ -6,8 +6,10 @@ import itertools
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from reelframe import schemas
-from reelframe.plans.typos import misspelled_titles, name_typos
+from reelframe.plans.typos import _shortened, misspelled_titles, name_typos
 from reelframe.sources.catalog import Catalog
 
 from .builders import crew, nm, tt
@@ -33,6 +35,20 @@ def test_names_match_a_comparison_of_all_pairs(spark):
     assert got == sorted(expected) and len(got) > 300
 
 
+def test_names_are_shortened_in_all_tasks(spark):
+    names = spark.range(800).select(F.concat(F.lit("part "), "id").alias("name")).distinct()
+    rows = _shortened(names).groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(r["count"] for r in rows) < 2 * min(r["count"] for r in rows)
+
+
+def test_unknown_years_agree_with_all(spark):
+    years = [None, None, 1990, 1990, 1991]
+    rows = [(tt(i), "movie", f"Harbo{'ru'[i % 2]}", None, 0, year, None, None, None) for i, year in enumerate(years * 2)]
+    got = misspelled_titles(spark.createDataFrame(rows, schemas.TITLE_BASICS), crew(spark, [(tt(i), [nm(1), nm(2)], None) for i in range(10)]))
+    expected = [(a[0], b[0]) for a, b in itertools.combinations(rows, 2) if a[2] != b[2] and (None in (a[5], b[5]) or a[5] == b[5])]
+    assert sorted((r["tconst"], r["other_tconst"]) for r in got.collect()) == expected
+
+
 def test_crew_and_year_must_agree(spark):
     rows = [
         (tt(1), "The Godfather ", 1972),
