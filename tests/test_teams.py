@@ -7,7 +7,8 @@ import random
 import pytest
 
 from reelframe import jobs
-from reelframe.plans.teams import crew_teams
+from reelframe.operators.relational import credits
+from reelframe.plans.teams import busy_crews, crew_teams, least_titles
 from reelframe.sources.catalog import Catalog
 
 from .builders import crew
@@ -40,6 +41,14 @@ def test_made_up_crews(spark):
     assert crew_teams(crew(spark, [])).count() == 0
 
 
+def test_search_starts_near_the_titles_of_the_last_team(spark):
+    """Three people recur in crews that are never the same twice."""
+    rows = [(f"tt{i}", [f"nm{i % 4}", "nm8", "nm9"], [f"nm{100 + i}"]) for i in range(80)]
+    crews = busy_crews(credits(crew(spark, rows)), 3)
+    assert least_titles(crews, 3, 3, k=4) == 20 and least_titles(crews, 3, 3, k=5) == 3
+    assert [r["titles"] for r in crew_teams(crew(spark, rows), k=4).collect()] == [20] * 4
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_catalog(spark, data_root, scale):
     rows = Catalog(spark, f"{data_root}/{scale}").title_crew.collect()
