@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.operators.relational import HotKeySplit
+from reelframe.operators.relational import HotKeySplit, broadcast_if_small
 
 # A person id is joined by broadcast once it holds this many credits (and
 # more than a thousandth of all credits); see HotKeySplit.
@@ -73,19 +73,20 @@ def bfs_degrees(credits: DataFrame, start: str, hot_min_rows: int = HOT_MIN_ROWS
     round, and a person reached again can only be in the frontier or, through a
     title of this round, at the same distance as it. So each round is compared
     with the one before alone, and what was visited is put together at the end.
+    Small rounds are broadcast, so they don't shuffle all credits.
     """
     spark = credits.sparkSession
     credits = _checkpointed(credits.select("tconst", "nconst").distinct())
     by_person = HotKeySplit(credits, "nconst", min_rows=hot_min_rows)
-    frontier = _checkpointed(credits.where(F.col("nconst") == F.lit(start)).select("nconst").distinct())
+    frontier = broadcast_if_small(credits.where(F.col("nconst") == F.lit(start)).select("nconst").distinct())
     last_titles = spark.createDataFrame([], "tconst string")
     levels = []
     while not frontier.isEmpty():
         levels.append(frontier.withColumn("degree", F.lit(len(levels))))
         titles = by_person.join(frontier, "left_semi").select("tconst").distinct()
-        last_titles = _checkpointed(titles.join(last_titles, "tconst", "left_anti"))
+        last_titles = broadcast_if_small(titles.join(last_titles, "tconst", "left_anti"))
         reached = credits.join(last_titles, "tconst", "left_semi").select("nconst").distinct()
-        frontier = _checkpointed(reached.join(frontier, "nconst", "left_anti"))
+        frontier = broadcast_if_small(reached.join(frontier, "nconst", "left_anti"))
     return _union(levels) if levels else frontier.withColumn("degree", F.lit(0))
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from reelframe import jobs, schemas
+from reelframe.operators import graph
 from reelframe.operators.graph import bfs_degrees, connected_components
+from reelframe.operators.relational import broadcast_if_small
 from reelframe.plans import analytics, network, refresh
 from reelframe.sources.tables import CommittedSet
 
@@ -58,6 +60,25 @@ def test_degrees_along_a_ring(spark):
     assert {r["nconst"]: r["degree"] for r in got} == {nm(i): min(i, 9 - i) for i in range(9)}
 
 
+def test_small_steps_of_a_search_do_not_shuffle_all_credits(spark, monkeypatch):
+    plans, limit = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return broadcast_if_small(df)
+
+    monkeypatch.setattr(graph, "broadcast_if_small", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chain = [(tt(i), nm(i + k)) for i in range(3) for k in (0, 1)]
+        got = bfs_degrees(spark.createDataFrame(chain, "tconst string, nconst string"), nm(0)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {r["nconst"]: r["degree"] for r in got} == {nm(i): i for i in range(4)}
+    semi_joins = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+
+
 def test_top_ranks_need_a_person_row(spark):
     ranks = spark.createDataFrame([(nm(1), 0.4), (nm(2), 0.3), (nm(3), 0.2), (nm(4), 0.2)], "nconst string, score double")
     people = names(spark, [(nm(2), "B"), (nm(2), "B"), (nm(3), "Z"), (nm(4), None)])
