@@ -9,7 +9,8 @@ not gather all of their credits in one task.
 
 Rounds run until a fixed point, tested with one small aggregate per round.
 Lineage is cut with reliable checkpoints to the shared checkpoint folder,
-so a lost executor recomputes at most a few rounds. Joins of the credits with
+so a lost executor recomputes at most a few rounds. Ranking, which needs many
+rounds over all credits, exchanges arrays of numbers instead (credit_blocks). Joins of the credits with
 per-person values go through a HotKeySplit: a person credited on a large
 share of all titles is joined by broadcast instead of landing in one task.
 """
@@ -18,14 +19,19 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.operators import credit_blocks
 from reelframe.operators.relational import HotKeySplit, broadcast_if_small
 
 # A person id is joined by broadcast once it holds this many credits (and
 # more than a thousandth of all credits); see HotKeySplit.
 HOT_MIN_ROWS = 1_000_000
+# After so many rounds of ranking the scores are stored, so that earlier rounds can be forgotten.
+CHECKPOINT_ROUNDS = 5
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -108,55 +114,52 @@ def weighted_pagerank(
     and the evenly spread mass of the isolated people themselves, so with m
     of them among n people each has exactly c = (1 - d) / (n - d * m), and
     every person gets the same base c. No global sum is needed per round.
-    Each round is checkpointed, so that plans don't grow, and ends the ranking
-    once no score changes by more than `tol`; `max_rounds` can stop it earlier,
-    with an error. The start is proportional to edge weight, the
+    The ranking ends once no score changes by more than `tol`; `max_rounds` can
+    stop it earlier, with an error. The start is proportional to edge weight, the
     solution of the walk without teleport.
 
     Links go both ways, so the walk has real eigenvalues between -1 and 1, and
     Chebyshev's weights for that range apply: each round steps on from the last
     but one. With damping 0.85 the error then falls by 0.56 a round, not 0.85.
+
+    Rounds exchange bare numbers between blocks of titles and people (see
+    credit_blocks). A block is sent a person's x once, however many titles they
+    have there, so busy people need no join of their own and `hot_min_rows`,
+    which the other searches take too, changes nothing here.
     """
-    credits = _checkpointed(credits.select("tconst", "nconst").distinct())
-    sizes = credits.groupBy("tconst").agg(F.count(F.lit(1)).alias("k"))
-    nodes = (
-        credits.join(sizes, "tconst")
-        .groupBy("nconst")
-        .agg(F.sum(F.col("k") - 1).cast("double").alias("W"), F.count(F.lit(1)).cast("double").alias("T"))
-    )
-    nodes = _checkpointed(nodes)
-    n, m, total_w = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("W") == 0, 1)), F.sum("W")).first()
+    spark = credits.sparkSession
+    titles, people = credit_blocks.cut(credits)
+    counts = people.map(lambda row: np.array([len(row[1].links), np.sum(row[1].links == 0), np.sum(row[1].links)]))
+    n, m, total_w = counts.fold(np.zeros(3), np.add).tolist()
     if n == 0:
-        return nodes.select("nconst", F.lit(0.0).alias("score"))
+        return spark.createDataFrame([], "nconst string, score double")
     base = (1.0 - damping) / (n - damping * m)
-    linked_mass = 1.0 - base * m
-    start = F.when(F.col("W") > 0, F.lit(linked_mass) * F.col("W") / F.lit(total_w or 1.0)).otherwise(F.lit(base))
-    state = _checkpointed(nodes.withColumn("s", start).withColumn("s_prev", F.col("s")))
-    linked = credits.join(nodes.where(F.col("W") > 0).select("nconst"), "nconst", "left_semi")
-    linked = _checkpointed(linked)
-    by_person = HotKeySplit(linked, "nconst", min_rows=hot_min_rows)
-    rounds, step = 0, 1.0
-    while max_rounds is None or rounds < max_rounds:
+    start = (1.0 - base * m) / (total_w or 1.0)
+    state = people.mapValues(lambda part: np.tile(np.where(part.links > 0, start, 0.0), (2, 1)))
+    rounds, step, worst = 0, 1.0, np.inf
+    while worst >= tol:
+        if rounds == max_rounds:
+            raise RuntimeError(f"ranking did not converge in {max_rounds} rounds")
         rounds += 1
-        x = state.where(F.col("W") > 0).select("nconst", (F.col("s") / F.col("W")).alias("x"))
-        per_title = by_person.join(x).groupBy("tconst").agg(F.sum("x").alias("S"))
-        incoming = linked.join(per_title, "tconst").groupBy("nconst").agg(F.sum("S").alias("sumS"))
-        received = F.coalesce("sumS", F.lit(0.0)) - F.col("T") * F.col("s") / F.col("W")
-        stepped = F.col("s_prev") + F.lit(step) * (F.lit(base) + F.lit(damping) * received - F.col("s_prev"))
-        state = _checkpointed(
-            state.join(incoming, "nconst", "left").select(
-                "nconst",
-                "W",
-                "T",
-                F.when(F.col("W") > 0, stepped).otherwise(F.lit(base)).alias("s"),
-                F.col("s").alias("s_prev"),
-            )
-        )
+
+        def stepped(found: tuple, step: float = step) -> np.ndarray:
+            part, (x, before), sums = found
+            target = (base + damping * (sums - part.titles * x)) / np.maximum(part.links, 1)
+            return np.stack([np.where(part.links > 0, before + step * (target - before), 0.0), x])
+
+        state = credit_blocks.sums_over_titles(titles, people, state).mapValues(stepped).persist(StorageLevel.MEMORY_AND_DISK)
+        if rounds % CHECKPOINT_ROUNDS == 0:
+            state.checkpoint()
+        worst = state.map(lambda row: np.max(np.abs(row[1][0] - row[1][1]) / np.where(row[1][0] > 0, row[1][0], 1.0))).max()
         step = 1 / (1 - damping**2 * (0.5 if rounds == 1 else step / 4))
-        worst = state.agg(F.max(F.abs(F.col("s") - F.col("s_prev")) / F.col("s"))).first()[0]
-        if worst is None or worst < tol:
-            return state.select("nconst", F.col("s").alias("score"))
-    raise RuntimeError(f"ranking did not converge in {max_rounds} rounds")
+
+    def scored(row: tuple) -> tuple[list, list]:
+        part, state = row[1]
+        return part.names.to_pylist(), np.where(part.links > 0, state[0] * part.links, base).tolist()
+
+    rows = credit_blocks.beside_people(people, state).map(scored)
+    lists = spark.createDataFrame(rows, "nconst array<string>, score array<double>", verifySchema=False)
+    return lists.select(F.inline(F.arrays_zip("nconst", "score")))
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
