@@ -35,7 +35,7 @@ def separation_degrees(crew: DataFrame, start: str = DEFAULT_START) -> DataFrame
 
 def person_rank(crew: DataFrame, damping: float = 0.85, tol: float = 1e-4) -> DataFrame:
     """(nconst, score): weighted PageRank of the shared-credit network; scores sum to 1."""
-    return G.weighted_pagerank(R.credits(crew), damping=damping, tol=tol)
+    return G.weighted_pagerank(R.listed_credits(crew), damping=damping, tol=tol)
 
 
 def person_rank_top(ranks: DataFrame, names: DataFrame, k: int = 100) -> DataFrame:

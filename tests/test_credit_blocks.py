@@ -7,7 +7,9 @@ from collections import defaultdict
 
 import numpy as np
 
-from reelframe.operators import credit_blocks
+from reelframe.operators import credit_blocks, relational
+
+from .builders import crew
 
 
 def test_everyone_gets_the_sums_of_their_titles(spark, monkeypatch):
@@ -26,13 +28,21 @@ def test_everyone_gets_the_sums_of_their_titles(spark, monkeypatch):
     for title, person in credits:
         crews[title].append(person)
     expected = defaultdict(lambda: (0.0, 0, 0))
-    for crew in crews.values():
-        total = sum(float(p[2:]) for p in crew)
-        for person in crew:
+    for members in crews.values():
+        total = sum(float(p[2:]) for p in members)
+        for person in members:
             s, t, w = expected[person]
-            expected[person] = (s + total, t + 1, w + len(crew) - 1)
+            expected[person] = (s + total, t + 1, w + len(members) - 1)
     assert got == expected
 
     # However many titles the busy person has in a block, the block gets one number of theirs.
     sent = sum(len(index) for part in people.values().collect() for index in part.sent.values())
     assert sent <= len(credits) - 900 + titles.getNumPartitions()
+
+
+def test_listed_credits_need_no_shuffle(spark):
+    rows = [("tt1", ["nm1", "", None], ["nm1", "nm2"]), ("tt1", None, ["nm2"]), ("tt2", [], None)]
+    listed = relational.listed_credits(crew(spark, rows))
+    assert "Exchange" not in listed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, listed.collect())) == [("tt1", "nm1"), ("tt1", "nm1"), ("tt1", "nm2"), ("tt1", "nm2")]
+    assert sorted(map(tuple, relational.credits(crew(spark, rows)).collect())) == [("tt1", "nm1"), ("tt1", "nm2")]
