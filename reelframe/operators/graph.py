@@ -17,6 +17,7 @@ share of all titles is joined by broadcast instead of landing in one task.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reelframe.operators import credit_blocks
 from reelframe.operators.relational import HotKeySplit, broadcast_if_small
+from reelframe.session import job_dir
 
 # A person id is joined by broadcast once it holds this many credits (and
 # more than a thousandth of all credits); see HotKeySplit.
@@ -45,31 +47,62 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return parts[0]
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read back, planned by their real size.
+
+    A checkpoint keeps the estimated size of its plan. Joins multiply estimates, so
+    over many rounds these become numbers that take minutes to multiply.
+    """
+    path = job_dir(df.sparkSession, "links", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """(id, root): one common node for all nodes that the stored `links` (a, b) connect.
+
+    Each node joins the smallest of its neighbours and itself. What is left are the
+    links between those, in which most nodes are gone. With numbers in random order,
+    long chains lose a part of their nodes in every round too. At the end the rounds
+    are followed backwards.
+    """
+    rounds = []
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lows = both.groupBy("a").agg(F.min("b").alias("low"))
+        # Stored, so that joins with it can split the links of a busy person.
+        near = _checkpointed(lows.select(F.col("a").alias("id"), F.least("a", "low").alias("root")))
+        rounds.append(near)
+        ends = links.join(near.toDF("a", "low_a"), "a").join(near.toDF("b", "low_b"), "b").where("low_a != low_b")
+        links = _stored(ends.select(F.least("low_a", "low_b").alias("a"), F.greatest("low_a", "low_b").alias("b")).distinct())
+    roots = links.toDF("id", "root")
+    for near in reversed(rounds):
+        roots = near.join(roots.toDF("root", "last"), "root", "left").select("id", F.coalesce("last", "root").alias("root"))
+    return roots
+
+
 def connected_components(credits: DataFrame, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """(nconst, component): the smallest person id reachable through shared titles.
+    """(nconst, component, size): the smallest person id reachable through shared titles, and how many people share it.
 
-    Min-label propagation over the bipartite graph, with label jumping (each
-    person adopts the label of its label) so long chains collapse in
-    logarithmically many rounds rather than one hop per round.
+    People are numbered by hashes, with another seed if two of them get the same
+    number. A title links each of its people to the one with the smallest number.
     """
-    credits = _checkpointed(credits.select("tconst", "nconst").distinct())
-    by_person = HotKeySplit(credits, "nconst", min_rows=hot_min_rows)
-    labels = _checkpointed(credits.select("nconst").distinct().withColumn("label", F.col("nconst")))
+    people = credits.select("nconst").distinct()
+    seed = 0
     while True:
-        title_min = by_person.join(labels).groupBy("tconst").agg(F.min("label").alias("tl"))
-        spread = credits.join(title_min, "tconst").groupBy("nconst").agg(F.min("tl").alias("spread"))
-        # Jumping reads the stored labels, so this round's joins stand in the plan once.
-        jumps = labels.select(F.col("nconst").alias("_label"), F.col("label").alias("_jump"))
-        merged = labels.join(spread, "nconst", "left").withColumn("near", F.least("label", F.coalesce("spread", "label")))
-        step = _checkpointed(
-            merged.join(jumps, F.col("near") == F.col("_label"), "left").select(
-                "nconst", "label", F.least("near", F.coalesce("_jump", "near")).alias("next")
-            )
-        )
-        changed = not step.where(F.col("next") != F.col("label")).isEmpty()
-        labels = step.select("nconst", F.col("next").alias("label"))
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
+        number = F.xxhash64(F.lit(seed), "nconst").alias("id")
+        numbered = _checkpointed(people.select("nconst", number))
+        if numbered.groupBy("id").count().where("count > 1").isEmpty():
+            break
+        seed += 1
+    lowest = F.min("a").over(Window.partitionBy("tconst")).alias("b")
+    links = _checkpointed(credits.select("tconst", number.alias("a")).select("a", lowest).where("a != b"))
+    roots = numbered.join(_contracted(links), "id", "left").select("nconst", F.coalesce("root", "id").alias("root"))
+    roots = _checkpointed(roots)
+    groups = _checkpointed(roots.groupBy("root").agg(F.min("nconst").alias("component"), F.count(F.lit(1)).alias("size")))
+    # A giant component is one hot key: its row is joined by broadcast.
+    split = HotKeySplit(roots, "root", min_rows=hot_min_rows, counts=groups.select("root", F.col("size").alias("_rows")))
+    return split.join(groups).select("nconst", "component", "size")
 
 
 def bfs_degrees(credits: DataFrame, start: str, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:

@@ -16,16 +16,8 @@ DEFAULT_START = "nm0000007"
 
 
 def collaboration_components(crew: DataFrame) -> DataFrame:
-    """(nconst, component, size): each person's component and its number of people.
-
-    The size is counted per component and joined back by component id; a
-    giant component is one aggregate row, not one task holding its members.
-    """
-    labels = G.connected_components(R.credits(crew))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint(eager=True)
-    # A giant component is one hot key: its size is joined by broadcast.
-    split = R.HotKeySplit(labels, "component", counts=sizes.withColumnRenamed("size", "_rows"))
-    return split.join(sizes).select("nconst", "component", "size")
+    """(nconst, component, size): each person's component and its number of people."""
+    return G.connected_components(R.listed_credits(crew))
 
 
 def separation_degrees(crew: DataFrame, start: str = DEFAULT_START) -> DataFrame:

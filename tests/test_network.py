@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from reelframe import jobs
+from reelframe.operators import graph
 from reelframe.plans import network
 from reelframe.sources.catalog import Catalog
 
-from .builders import crew
+from .builders import crew, nm, tt
 from .oracle import duckdb_rows
 
 CREDIT_PAIRS = """
@@ -66,6 +67,23 @@ def test_components_match_union_find(spark, data_root, scale):
     assert got == expected
 
 
+def test_components_come_with_their_sizes(spark, monkeypatch):
+    """A busy person, a chain and someone alone, where the first numbering gives all people the same number."""
+    numbering, seeds = graph.F.xxhash64, []
+
+    def clashing_at_first(*columns):
+        seeds.append(columns[0])
+        return graph.F.lit(7).cast("long") if len(seeds) == 1 else numbering(*columns)
+
+    monkeypatch.setattr(graph.F, "xxhash64", clashing_at_first)
+    star = [(tt(i), nm(p)) for i in range(40) for p in (50, 100 + i)]
+    chain = [(tt(200 + i), nm(300 + i + k)) for i in range(30) for k in (0, 1)]
+    credits = spark.createDataFrame([*star, *star[:9], *chain, (tt(900), nm(7))], "tconst string, nconst string")
+    got = {r.nconst: (r.component, r.size) for r in graph.connected_components(credits).collect()}
+    expected = {p: (nm(50), 41) for _, p in star} | {p: (nm(300), 31) for _, p in chain} | {nm(7): (nm(7), 1)}
+    assert got == expected and len(seeds) == 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_degrees_match_bfs(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
